@@ -1,0 +1,47 @@
+"""Joining a large table to a keyed lookup table without a hot task.
+
+The lookup side (per-key aggregates, model cells, file headers) is usually
+small, but its size grows with the number of keys, so it is measured before
+it is broadcast. Beyond the bound the join shuffles, and the large side's
+rows are spread over ``salt_buckets`` sub-keys while the lookup side is
+copied once per sub-key, so a key holding a third of all rows still lands
+in many tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_SALT_BUCKETS = 32
+_SALT = "__lookup_salt"
+
+
+def lookup_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``big`` to ``lookup`` on ``on``; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+
+    The lookup side is persisted, so measuring it does not recompute it for
+    the join.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type for a lookup join: {how}")
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    if lookup.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(lookup), keys, how)
+    # Every lookup row is copied to all sub-keys, so whichever sub-key a big
+    # row draws, it meets exactly the rows it would have met unsalted.
+    salted_big = big.withColumn(_SALT, (F.rand() * salt_buckets).cast("int"))
+    salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_big.join(salted_lookup, keys + [_SALT], how).drop(_SALT)
