@@ -8,3 +8,12 @@ Spark ML pipeline stage, so rows stay on the executors.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run inside Spark tasks (the
+# network kernel, the feed parser) travel with the task by value, so
+# executors need only PySpark, NumPy and PyArrow installed, not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
