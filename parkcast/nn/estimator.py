@@ -12,7 +12,8 @@ round-trips doubles exactly) and restored from the path alone.
 Training details
 ----------------
 * Rows with a null input or label are rejected before anything else.
-* Shards: rows are hash-partitioned into ``numShards`` partitions by a
+* Shards: rows are hash-partitioned into ``numShards`` partitions (by
+  default one per 100,000 rows, at most the default parallelism) by a
   seeded hash of ``keyCol`` (or of the whole row) and sorted by that hash,
   so shard contents and order, and therefore a seeded fit, repeat exactly on
   the same data. The shard table is persisted for the epochs.
@@ -47,6 +48,12 @@ from parkcast.nn import kernel, training
 from parkcast.nn.network import InvalidWeightsError, NetSpec, Weights, glorot_uniform, parameter_frame
 
 
+# Training rows per shard when the shard count is left to the estimator: enough
+# rows for many local steps per epoch, few enough that every core has a shard
+# once the data is large.
+ROWS_PER_SHARD = 100_000
+
+
 class _NetworkParams(HasInputCols, HasPredictionCol):
     layers = Param(
         Params._dummy(),
@@ -73,7 +80,7 @@ class _TrainingParams(_NetworkParams, HasLabelCol, HasSeed):
     beta2 = Param(Params._dummy(), "beta2", "Adam second-moment decay", TypeConverters.toFloat)
     epsilon = Param(Params._dummy(), "epsilon", "Adam denominator offset", TypeConverters.toFloat)
     numShards = Param(
-        Params._dummy(), "numShards", "partitions that train in parallel; 0 uses the default parallelism",
+        Params._dummy(), "numShards", "partitions that train in parallel; 0 sizes them from the row count",
         TypeConverters.toInt,
     )
     standardize = Param(Params._dummy(), "standardize", "train on standardised inputs", TypeConverters.toBoolean)
@@ -126,14 +133,20 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             raise ValueError(f"{len(self.getInputCols())} input columns for a network of {spec.inputs} inputs")
         return spec
 
-    def _start_weights(self, spec: NetSpec) -> Weights:
+    def _start_weights(self, spec: NetSpec, scaling: _Scaling) -> Weights:
+        """Starting weights in the space training runs in.
+
+        Given weights act on raw inputs and labels, so they are converted into
+        the scaled space (the network's function is unchanged); random
+        Glorot-uniform weights are drawn for the scaled space directly.
+        """
         if self.isDefined(self.initialWeights) and self.getOrDefault(self.initialWeights):
             w = Weights.from_json(self.getOrDefault(self.initialWeights))
             if w.spec.to_json() != spec.to_json():
                 raise InvalidWeightsError(
                     f"initial weights of shape {w.spec.to_json()} do not fit the network {spec.to_json()}"
                 )
-            return w
+            return scaling.to_scaled(w)
         return glorot_uniform(spec, int(self.getOrDefault(self.seed)))
 
     def _fit(self, dataset: DataFrame) -> MLPRegressionModel:
@@ -152,7 +165,9 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             self.getOrDefault(self.scaleLabel),
             spec.layers[-1].activation,
         )
-        n_shards = self.getOrDefault(self.numShards) or spark.sparkContext.defaultParallelism
+        n_shards = self.getOrDefault(self.numShards) or max(
+            1, min(spark.sparkContext.defaultParallelism, math.ceil(scaling.rows / ROWS_PER_SHARD))
+        )
         seed = int(self.getOrDefault(self.seed))
         order = F.xxhash64(F.lit(seed), F.col(key)) if key else F.xxhash64(F.lit(seed), *[F.col(c) for c in inputs + [label]])
         frame = training.training_frame(
@@ -182,7 +197,7 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             history = [tuple(h) for h in state["history"]]
             first_epoch = state["epoch"] + 1
         else:
-            theta = scaling.to_scaled(self._start_weights(spec)).flat()
+            theta = self._start_weights(spec, scaling).flat()
             adam = kernel.AdamState(theta.shape[0], g(self.stepSize), g(self.beta1), g(self.beta2), g(self.epsilon))
             history = []
             first_epoch = 1
@@ -247,7 +262,8 @@ class MLPRegressionModel(Model, _NetworkParams, DefaultParamsReadable, DefaultPa
 
 
 class _Scaling:
-    def __init__(self, mu, sd, y_mu, y_sd, standardize, scale_label, output_activation):
+    def __init__(self, rows, mu, sd, y_mu, y_sd, standardize, scale_label, output_activation):
+        self.rows = rows
         self.mu, self.sd = mu, sd
         self.y_mu, self.y_sd = y_mu, y_sd
         self.standardize, self.scale_label = standardize, scale_label
@@ -257,11 +273,11 @@ class _Scaling:
     def fit(rows: DataFrame, inputs, label, standardize, scale_label, output_activation) -> _Scaling:
         n = len(inputs)
         mu, sd, y_mu, y_sd = np.zeros(n), np.ones(n), 0.0, 1.0
+        aggs = [F.avg(F.col(c).cast("double")) for c in inputs + [label]]
+        aggs += [F.stddev_samp(F.col(c).cast("double")) for c in inputs + [label]]
+        r = rows.agg(F.count(F.lit(1)), *aggs).first()
+        count, means, sds = r[0], list(r[1 : n + 2]), list(r[n + 2 :])
         if standardize or scale_label:
-            aggs = [F.avg(F.col(c).cast("double")) for c in inputs + [label]]
-            aggs += [F.stddev_samp(F.col(c).cast("double")) for c in inputs + [label]]
-            r = rows.agg(*aggs).first()
-            means, sds = list(r[: n + 1]), list(r[n + 1 :])
 
             def fix(s):
                 return 1.0 if s is None or not math.isfinite(s) or s == 0.0 else float(s)
@@ -271,7 +287,7 @@ class _Scaling:
                 sd = np.array([fix(s) for s in sds[:n]], dtype=np.float64)
             if scale_label:
                 y_mu, y_sd = float(means[n] or 0.0), fix(sds[n])
-        return _Scaling(mu, sd, y_mu, y_sd, standardize, scale_label, output_activation)
+        return _Scaling(count, mu, sd, y_mu, y_sd, standardize, scale_label, output_activation)
 
     @property
     def loss_factor(self) -> float:
