@@ -16,7 +16,8 @@ Training details
   default one per 100,000 rows, at most the default parallelism) by a
   seeded hash of ``keyCol`` (or of the whole row) and sorted by that hash,
   so shard contents and order, and therefore a seeded fit, repeat exactly on
-  the same data. The shard table is persisted for the epochs.
+  the same data. Each shard is packed into float64 blocks and persisted, so
+  epochs read it without converting rows again.
 * Each epoch is one Spark job: every shard takes Adam steps on consecutive
   mini-batches of ``ceil(batchSize / numShards)`` rows, so one round of
   steps across all shards covers about ``batchSize`` rows; parameters and
@@ -174,12 +175,9 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             rows, scaling.input_exprs(inputs), scaling.label_expr(label), [order.alias("_order")]
         )
         x_names = [c for c in frame.columns if c.startswith("x")]
-        shards = (
-            frame.repartition(n_shards, "_order")
-            .sortWithinPartitions("_order", *x_names, "y")
-            .drop("_order")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        shards = training.pack_blocks(
+            frame.repartition(n_shards, "_order").sortWithinPartitions("_order", *x_names, "y").drop("_order")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             model = self._train(spark, spec, shards, scaling, n_shards)
         finally:

@@ -115,10 +115,13 @@ def local_adam_pass(
     for rb in batches:
         if rb.num_rows == 0:
             continue
-        X = np.column_stack([rb.column(i).to_numpy(zero_copy_only=False) for i in range(n_inputs)]).astype(
-            np.float64
-        )
-        y = rb.column(n_inputs).to_numpy(zero_copy_only=False).astype(np.float64)
+        if hasattr(rb, "matrix"):
+            X, y = rb.matrix[:, :n_inputs], rb.matrix[:, n_inputs]
+        else:
+            X = np.column_stack([rb.column(i).to_numpy(zero_copy_only=False) for i in range(n_inputs)]).astype(
+                np.float64
+            )
+            y = rb.column(n_inputs).to_numpy(zero_copy_only=False).astype(np.float64)
         pending_X.append(X)
         pending_y.append(y)
         pending += len(y)

@@ -145,6 +145,51 @@ class EpochResult:
     loss: float
 
 
+_BLOCK_SCHEMA = "rows int, block binary"
+
+
+def pack_blocks(shards: DataFrame) -> DataFrame:
+    """Each partition's rows as blocks of packed float64 ``[x0.. y]`` rows, in partition order.
+
+    A block holds one Arrow batch (``spark.sql.execution.arrow.maxRecordsPerBatch``
+    rows). Training passes read the blocks zero-copy instead of converting
+    every row to Arrow again in every epoch; partitioning and row order are
+    those of ``shards``.
+    """
+    names = _input_names(shards)
+    n_in = len(names)
+
+    def task(batches):
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            m = np.column_stack([rb.column(i).to_numpy(zero_copy_only=False) for i in range(n_in + 1)]).astype(
+                np.float64
+            )
+            yield pa.RecordBatch.from_pydict(
+                {"rows": [m.shape[0]], "block": [np.ascontiguousarray(m).tobytes()]},
+                schema=pa.schema([("rows", pa.int32()), ("block", pa.binary())]),
+            )
+
+    return shards.select(*names, "y").mapInArrow(task, _BLOCK_SCHEMA)
+
+
+class _Block:
+    """One packed block: a float64 matrix of ``[x0.. y]`` rows."""
+
+    def __init__(self, matrix: np.ndarray):
+        self.matrix = matrix
+        self.num_rows = matrix.shape[0]
+
+
+def _unpack(batches, width: int):
+    for rb in batches:
+        rows = rb.column(0).to_numpy(zero_copy_only=False)
+        blocks = rb.column(1).to_pylist()
+        for n, blob in zip(rows, blocks):
+            yield _Block(np.frombuffer(blob, dtype=np.float64).reshape(int(n), width))
+
+
 def local_adam_epoch(
     shards: DataFrame,
     spec: NetSpec,
@@ -152,10 +197,14 @@ def local_adam_epoch(
     adam: kernel.AdamState,
     local_batch: int,
 ) -> EpochResult:
-    """One pass in which every shard (partition) takes local Adam steps; results averaged by rows."""
-    names = _input_names(shards)
-    n_in = len(names)
-    frame = shards.select(*names, "y")
+    """One pass in which every shard (partition) takes local Adam steps; results averaged by rows.
+
+    ``shards`` is either a frame of ``x0.., y`` columns or its packed form
+    from ``pack_blocks``.
+    """
+    packed = shards.columns == ["rows", "block"]
+    n_in = spec.inputs
+    frame = shards if packed else shards.select(*_input_names(shards), "y")
     m0, v0, t0 = adam.m.copy(), adam.v.copy(), adam.t
     rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
     out_schema = pa.schema(
@@ -174,7 +223,8 @@ def local_adam_epoch(
         from pyspark import TaskContext
 
         state = kernel.AdamState(theta.shape[0], rate, b1, b2, eps, m=m0, v=v0, t=t0)
-        th, rows, loss, steps = kernel.local_adam_pass(spec, theta.copy(), state, batches, n_in, local_batch)
+        source = _unpack(batches, n_in + 1) if packed else batches
+        th, rows, loss, steps = kernel.local_adam_pass(spec, theta.copy(), state, source, n_in, local_batch)
         yield pa.RecordBatch.from_pydict(
             {
                 "shard": [TaskContext.get().partitionId()],

@@ -43,8 +43,13 @@ def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings that pass every sanity check, once per reading_id."""
-    return distinct_readings(spark, tables_dir).filter(is_clean())
+    """Readings that pass every sanity check, once per reading_id.
+
+    Repeats are exact copies, so checking before collapsing them keeps the
+    same readings while the checks reach the Parquet scan and fewer rows
+    are shuffled.
+    """
+    return distinct_by_key(tables.observations(spark, tables_dir).filter(is_clean()), "reading_id")
 
 
 def with_split(df: DataFrame, key: str = "reading_id", test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -191,11 +196,10 @@ FROM r
 def busiest_carparks_top20(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` car parks with the most readings, their rank and share of all readings."""
     readings = distinct_readings(spark, tables_dir).select("reading_id", "carpark_id")
-    total = readings.agg(F.count(F.lit(1)))
-    per_carpark = readings.filter(F.col("carpark_id").isNotNull()).groupBy("carpark_id").agg(
-        F.count(F.lit(1)).alias("readings")
-    )
-    top = per_carpark.orderBy(F.desc("readings"), F.asc("carpark_id")).limit(k)
+    # One aggregate gives both the per-car-park counts and, summed, the total.
+    per_carpark = readings.groupBy("carpark_id").agg(F.count(F.lit(1)).alias("readings"))
+    total = per_carpark.agg(F.sum("readings"))
+    top = per_carpark.filter(F.col("carpark_id").isNotNull()).orderBy(F.desc("readings"), F.asc("carpark_id")).limit(k)
     # Ranking the k surviving rows is one small task.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("readings"), F.asc("carpark_id"))))
     return ranked.select(
@@ -217,8 +221,11 @@ FROM r WHERE rank <= 20
 
 def daily_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings and clean readings per car park and UTC day, glitch dates included."""
-    readings = distinct_readings(spark, tables_dir).filter(
-        F.col("carpark_id").isNotNull() & F.col("processing_time").isNotNull()
+    readings = distinct_by_key(
+        tables.observations(spark, tables_dir).filter(
+            F.col("carpark_id").isNotNull() & F.col("processing_time").isNotNull()
+        ),
+        "reading_id",
     )
     return readings.groupBy("carpark_id", cal.utc_date("processing_time").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -398,7 +405,7 @@ def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
 
 def approx_arrival_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, 95th and 99th percentile of the delay between taking and receiving a reading."""
-    readings = distinct_readings(spark, tables_dir).filter(time_in_range())
+    readings = distinct_by_key(tables.observations(spark, tables_dir).filter(time_in_range()), "reading_id")
     delay = received_epoch() - F.col("processing_time")
     q = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
     return readings.agg(F.count(F.lit(1)).alias("readings"), q.alias("q")).select(
@@ -450,17 +457,12 @@ def mean_predictor_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test error of predicting the mean training label for every test reading."""
     split = with_split(clean_readings(spark, tables_dir)).select("is_test", "slot_occupancy")
     train = split.filter(~F.col("is_test"))
-    train_mean = train.agg(F.avg("slot_occupancy")).scalar()
+    stats = train.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("slot_occupancy").alias("mean"))).scalar()
     test = split.filter(F.col("is_test"))
     return test.agg(
         F.count(F.lit(1)).alias("test_rows"),
-        F.avg(F.pow(train_mean - F.col("slot_occupancy"), 2)).alias("test_mse"),
-    ).select(
-        train.agg(F.count(F.lit(1))).scalar().alias("train_rows"),
-        "test_rows",
-        train_mean.alias("train_mean"),
-        "test_mse",
-    )
+        F.avg(F.pow(stats["mean"] - F.col("slot_occupancy"), 2)).alias("test_mse"),
+    ).select(stats["n"].alias("train_rows"), "test_rows", stats["mean"].alias("train_mean"), "test_mse")
 
 
 MEAN_PREDICTOR_BASELINE_SQL = f"""
@@ -556,14 +558,14 @@ def requests_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = distinct_requests(spark, tables_dir)
     clean = clean_readings(spark, tables_dir).select("carpark_id", "processing_time")
     known = clean.select("carpark_id").distinct().withColumn("_known", F.lit(True))
-    span = clean.agg(F.min("processing_time").alias("lo"), F.max("processing_time").alias("hi"))
+    span = clean.agg(F.struct(F.min("processing_time").alias("lo"), F.max("processing_time").alias("hi"))).scalar()
     t = F.col("processing_time")
     flagged = lookup_join(requests, known, "carpark_id", "left")
     return flagged.select(
         "request_id",
         (t.isNotNull() & F.col("carpark_id").isNotNull()).alias("has_inputs"),
         F.coalesce(F.col("_known"), F.lit(False)).alias("known_carpark"),
-        F.coalesce(t.between(span.select("lo").scalar(), span.select("hi").scalar()), F.lit(False)).alias("in_span"),
+        F.coalesce(t.between(span["lo"], span["hi"]), F.lit(False)).alias("in_span"),
     )
 
 

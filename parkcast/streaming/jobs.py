@@ -209,7 +209,7 @@ def route_validated(batch: DataFrame) -> dict[str, DataFrame]:
 
 
 def route_feed(batch: DataFrame) -> dict[str, DataFrame]:
-    checked = feed.checked_lines(batch).persist()
+    checked = feed.checked_lines(batch)
     return {
         "readings": checked.filter(F.col("reason").isNull()).select(
             "file_name", "line_no", "processing_time", "carpark_id", "slot_occupancy"
