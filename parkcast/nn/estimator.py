@@ -14,7 +14,7 @@ Training details
 * Rows with a null input or label are rejected before anything else.
 * Shards: rows are hash-partitioned into ``numShards`` partitions (by
   default one per 100,000 rows, at most the default parallelism) by a
-  seeded hash of ``keyCol`` (or of the whole row) and sorted by that hash,
+  seeded hash of ``keyCol`` (or of the row's input position) and sorted by that hash,
   so shard contents and order, and therefore a seeded fit, repeat exactly on
   the same data. Each shard is packed into float64 blocks and persisted, so
   epochs read it without converting rows again.
@@ -86,7 +86,7 @@ class _TrainingParams(_NetworkParams, HasLabelCol, HasSeed):
     )
     standardize = Param(Params._dummy(), "standardize", "train on standardised inputs", TypeConverters.toBoolean)
     scaleLabel = Param(Params._dummy(), "scaleLabel", "train on a scaled label", TypeConverters.toBoolean)
-    keyCol = Param(Params._dummy(), "keyCol", "unique row key for shard assignment; empty hashes the row",
+    keyCol = Param(Params._dummy(), "keyCol", "unique row key for shard assignment; empty uses the row's input position",
                    TypeConverters.toString)
     checkpointPath = Param(
         Params._dummy(), "checkpointPath", "folder for per-epoch training state; empty disables resuming",
@@ -170,7 +170,9 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             1, min(spark.sparkContext.defaultParallelism, math.ceil(scaling.rows / ROWS_PER_SHARD))
         )
         seed = int(self.getOrDefault(self.seed))
-        order = F.xxhash64(F.lit(seed), F.col(key)) if key else F.xxhash64(F.lit(seed), *[F.col(c) for c in inputs + [label]])
+        # Without a key, the row's position in its input partition spreads even
+        # identical rows evenly; it repeats on the same input partitioning.
+        order = F.xxhash64(F.lit(seed), F.col(key) if key else F.monotonically_increasing_id())
         frame = training.training_frame(
             rows, scaling.input_exprs(inputs), scaling.label_expr(label), [order.alias("_order")]
         )

@@ -286,21 +286,17 @@ def write_calendar_base(readings: DataFrame, table_path: str) -> None:
     _calendar_rows(distinct_by_key(readings, "reading_id")).write.mode("overwrite").parquet(table_path)
 
 
-def merge_new_readings(spark: SparkSession, readings: DataFrame, table_path: str) -> int:
+def merge_new_readings(spark: SparkSession, readings: DataFrame, table_path: str) -> None:
     """Insert-only merge by reading_id: unknown ids are appended, known ids change nothing.
 
-    The anti-join reads only the key column of the table. Running the same
-    merge again finds every id known and appends nothing, so the merge is
-    idempotent. Returns the number of inserted rows.
+    The anti-join reads only the key column of the table (both sides are
+    keyed by the unique reading id, so the shuffle is even). Running the
+    same merge again finds every id known and appends no rows, so the merge
+    is idempotent.
     """
     known = spark.read.parquet(table_path).select("reading_id")
     fresh = distinct_by_key(readings, "reading_id").join(known, "reading_id", "left_anti")
-    inserts = _calendar_rows(fresh).cache()
-    n = inserts.count()
-    if n:
-        inserts.write.mode("append").parquet(table_path)
-    inserts.unpersist()
-    return n
+    _calendar_rows(fresh).write.mode("append").parquet(table_path)
 
 
 def late_reading_upsert(

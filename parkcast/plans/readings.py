@@ -13,7 +13,6 @@ result over the same Parquet tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,23 +144,29 @@ def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observation_validation(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Split readings into a clean table and a quarantine with reasons.
 
-    Writes ``clean/`` and ``quarantine/`` under ``output_path`` from one
-    persisted validation pass, then ``reason_counts/`` from the written
-    quarantine, and returns both written tables as one validated table.
+    One pass writes both tables, as ``status=clean/`` and
+    ``status=quarantine/`` under ``output_path`` (each readable on its own),
+    then ``reason_counts/`` from the quarantine; the validated table is
+    returned from what was written.
     """
     path = output_path or scratch_path(spark, "validated-readings")
-    validated = validate_readings(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    validated.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{path}/clean")
-    validated.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(f"{path}/quarantine")
-    validated.unpersist()
-    clean = spark.read.parquet(f"{path}/clean")
-    quarantine = spark.read.parquet(f"{path}/quarantine")
+    validated = validate_readings(spark, tables_dir).withColumn(
+        "status", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    validated.drop("valid").write.mode("overwrite").partitionBy("status").parquet(path)
+    written = spark.read.parquet(path)
+    quarantine = written.filter(F.col("status") == "quarantine")
     quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("readings")).write.mode("overwrite").parquet(
-        f"{path}/reason_counts"
+        f"{path}-reason-counts"
     )
-    columns = ["reading_id", "processing_time", "carpark_id", "slot_occupancy", "deliveries"]
-    return clean.select(*columns, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).unionByName(
-        quarantine.select(*columns, F.lit(False).alias("valid"), "reason")
+    return written.select(
+        "reading_id",
+        "processing_time",
+        "carpark_id",
+        "slot_occupancy",
+        "deliveries",
+        (F.col("status") == "clean").alias("valid"),
+        "reason",
     )
 
 
