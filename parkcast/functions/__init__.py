@@ -1 +1 @@
-"""Column expressions: calendar parts, reading checks, hold-out split, network forward pass."""
+"""Column functions: calendar parts, reading checks, hold-out split, network forward pass."""

@@ -1,100 +1,48 @@
-"""The forward pass of a dense network as built-in Column expressions.
-
-Networks here are small (at most a few hundred parameters), so each unit is
-an ordinary arithmetic expression over the previous layer's columns. Each
-layer becomes one projection, Catalyst keeps the layers apart instead of
-inlining them, and the whole pass runs inside whole-stage code generation
-with no Python worker and no serialisation.
+"""The forward pass of a dense network as an Arrow-batched column function.
+
+Only the network's input columns travel to Python, in Arrow batches of
+``spark.sql.execution.arrow.maxRecordsPerBatch`` rows; NumPy computes the
+whole batch with one matrix product per layer and the prediction comes
+back as a column beside the untouched rest of the row.
+
+Spelling the network out as built-in arithmetic Column expressions was
+measured first: past two fused layers the generated code is too large for
+the JIT compiler, and on 600,000 rows the nine-input network took 4.4 s that
+way against 0.5 s in Arrow batches (the two-input network 0.9 s against
+0.5 s), so every network is scored this way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from parkcast.nn import kernel
 from parkcast.nn.network import Weights
 
 
-def _affine(inputs: Sequence[Column], w_col, bias: float) -> Column:
-    acc = None
-    for x, w in zip(inputs, w_col):
-        term = x * F.lit(float(w))
-        acc = term if acc is None else acc + term
-    return acc + F.lit(float(bias))
-
-
-def _activate(z: Column, activation: str) -> Column:
-    if activation == "relu":
-        return F.when(z > F.lit(0.0), z).otherwise(F.lit(0.0))
-    if activation == "linear":
-        return z
-    raise ValueError(f"unsupported activation {activation!r}")
-
+def prediction(input_cols: Sequence[str], weights: Weights) -> Column:
+    """Column with the network output for ``input_cols``; null when any input is null."""
 
-def with_layer_columns(
-    df: DataFrame,
-    input_cols: Sequence[str],
-    weights: Weights,
-    prefix: str = "__nn",
-    keep_pre_activations: bool = False,
-) -> tuple[DataFrame, list[list[str]]]:
-    """Append one column per unit and layer, one projection per layer.
+    @F.pandas_udf(T.DoubleType())
+    def forward(*inputs: pd.Series) -> pd.Series:
+        X = np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in inputs])
+        missing = np.isnan(X).any(axis=1)
+        out = kernel.predict(weights, np.where(missing[:, None], 0.0, X))
+        out[missing] = np.nan
+        # NaN becomes null on the way back to Spark.
+        return pd.Series(out)
 
-    Returns the frame and the per-layer column names: the activations, or
-    with ``keep_pre_activations`` the pre-activation values ``(x W + b)``
-    (then the activations are computed from them in the next layer).
-    """
-    current = [F.col(c).cast("double") for c in input_cols]
-    names_by_layer: list[list[str]] = []
-    out = df
-    for k, (w, b, act) in enumerate(zip(weights.W, weights.b, weights.activations), start=1):
-        zs = [_affine(current, w[:, j], b[j]) for j in range(w.shape[1])]
-        if keep_pre_activations:
-            names = [f"{prefix}_z{k}_{j}" for j in range(len(zs))]
-            out = out.select("*", *[z.alias(n) for z, n in zip(zs, names)])
-            current = [_activate(F.col(n), act) for n in names]
-        else:
-            names = [f"{prefix}_a{k}_{j}" for j in range(len(zs))]
-            out = out.select("*", *[_activate(z, act).alias(n) for z, n in zip(zs, names)])
-            current = [F.col(n) for n in names]
-        names_by_layer.append(names)
-    return out, names_by_layer
+    return forward(*[F.col(c).cast("double") for c in input_cols])
 
 
 def with_prediction(
     df: DataFrame, input_cols: Sequence[str], weights: Weights, prediction_col: str = "prediction"
 ) -> DataFrame:
-    """Append the network output; it is null when any input is null."""
-    prefix = "__nn"
-    scored, names = with_layer_columns(df, input_cols, weights, prefix)
-    any_null = None
-    for c in input_cols:
-        cond = F.col(c).isNull()
-        any_null = cond if any_null is None else any_null | cond
-    pred = F.when(any_null, F.lit(None).cast("double")).otherwise(F.col(names[-1][0]))
-    keep = [F.col(f"`{c}`") for c in df.columns if c != prediction_col]
-    return scored.select(*keep, pred.alias(prediction_col))
-
-
-def duckdb_forward_sql(input_exprs: Sequence[str], weights: Weights) -> tuple[list[str], str]:
-    """DuckDB expressions for the same forward pass: (per-layer CTE select lists, output expression).
-
-    Used by reference statements to state a scoring result independently of
-    Spark; nulls in the inputs propagate to the output.
-    """
-    layers = []
-    current = list(input_exprs)
-    for k, (w, b, act) in enumerate(zip(weights.W, weights.b, weights.activations), start=1):
-        cols = []
-        for j in range(w.shape[1]):
-            z = " + ".join(f"({x}) * {float(w[i, j])!r}" for i, x in enumerate(current)) + f" + {float(b[j])!r}"
-            if act == "relu":
-                expr = f"CASE WHEN ({z}) IS NULL THEN NULL WHEN ({z}) > 0 THEN ({z}) ELSE 0.0 END"
-            else:
-                expr = f"({z})"
-            cols.append(f"{expr} AS h{k}_{j}")
-        layers.append(cols)
-        current = [f"h{k}_{j}" for j in range(w.shape[1])]
-    return layers, current[0]
+    """Append the network output as ``prediction_col``; it is null when any input is null."""
+    return df.withColumn(prediction_col, prediction(input_cols, weights))

@@ -3,8 +3,8 @@
 ``MLPRegressor`` is an Estimator: ``fit`` trains a dense network of any
 shape by mini-batch Adam on the mean squared error, with the rows spread
 over shards (partitions) and the NumPy kernel running inside the tasks.
-``MLPRegressionModel`` is the fitted Transformer: its forward pass is a
-chain of built-in Column expressions, so scoring never leaves the JVM. Both
+``MLPRegressionModel`` is the fitted Transformer: its forward pass runs on
+Arrow batches of the input columns only, one matrix product per layer. Both
 are ``DefaultParamsWritable`` / ``DefaultParamsReadable``: the architecture,
 the input column list and every weight are Params, saved as JSON (which
 round-trips doubles exactly) and restored from the path alone.

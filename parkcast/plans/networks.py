@@ -5,8 +5,9 @@ Architectures come from ``net_layers`` and starting weights from
 network or weight set is read into the driver as Params, never the data.
 The calendar network (9 inputs) takes ``carpark_id`` and the eight UTC
 calendar parts; the two-input networks take ``[processing_time,
-carpark_id]``. Scoring compiles the forward pass to Column expressions;
-gradients and training run the NumPy kernel inside ``mapInArrow`` tasks.
+carpark_id]``. Scoring runs the forward pass on Arrow batches of the input
+columns; gradients and training run the NumPy kernel inside ``mapInArrow``
+tasks.
 """
 
 from __future__ import annotations
