@@ -46,7 +46,14 @@ from pyspark.sql import functions as F
 
 from parkcast.functions.network import with_prediction
 from parkcast.nn import kernel, training
-from parkcast.nn.network import InvalidWeightsError, NetSpec, Weights, glorot_uniform, parameter_frame
+from parkcast.nn.network import (
+    ACTIVATIONS,
+    InvalidWeightsError,
+    NetSpec,
+    Weights,
+    glorot_uniform,
+    parameter_frame,
+)
 
 
 # Training rows per shard when the shard count is left to the estimator: enough
@@ -125,6 +132,9 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
 
     def _spec(self) -> NetSpec:
         spec = NetSpec.from_json("", self.getLayers())
+        unknown = sorted({a for a in spec.activations if a not in ACTIVATIONS})
+        if unknown:
+            raise ValueError(f"unsupported activations {unknown}; use {list(ACTIVATIONS)}")
         for a, b in zip(spec.layers[:-1], spec.layers[1:]):
             if a.fan_out != b.fan_in:
                 raise ValueError("layer widths do not chain")

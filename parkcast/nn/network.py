@@ -4,8 +4,9 @@ A network is a chain of dense layers; layer ``l`` computes
 ``activation(x W + b)`` with ``W`` laid out ``W[input][output]`` and the
 activation either ``relu`` (``max(v, 0)``) or ``linear``. Architectures and
 starting weights live in small tables (one row per layer); these helpers
-read one network or one weight set at a time, check shapes and convert
-between the table form, NumPy arrays and one flat parameter vector.
+read both tables into a catalog, check weight sets against their network
+and convert between the table form, NumPy arrays and one flat parameter
+vector.
 """
 
 from __future__ import annotations

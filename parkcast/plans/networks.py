@@ -16,10 +16,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.functions import calendar as cal
 from parkcast.functions.network import with_prediction
 from parkcast.functions.split import is_test, split_digest
 from parkcast.nn import kernel, training
@@ -45,6 +45,7 @@ from parkcast.plans.readings import (
 )
 from parkcast.session import scratch_path
 from parkcast.sources import tables
+from parkcast.stages import CalendarFeatures
 
 log = logging.getLogger(__name__)
 
@@ -228,6 +229,13 @@ def save_and_load(spark: SparkSession, model: MLPRegressionModel, path: str) ->
     return MLPRegressionModel.load(path)
 
 
+def calendar_pipeline(weights: Weights) -> PipelineModel:
+    """A pipeline model that derives the calendar inputs from ``processing_time`` and applies the network."""
+    return PipelineModel(
+        stages=[CalendarFeatures(inputCol="processing_time"), MLPRegressionModel.from_weights(weights, list(CALENDAR_FEATURES))]
+    )
+
+
 def saved_model_batch_scoring(
     spark: SparkSession,
     tables_dir: str,
@@ -235,11 +243,18 @@ def saved_model_batch_scoring(
     model_path: str | None = None,
     output_path: str | None = None,
 ) -> DataFrame:
-    """Save weight set ``a_start`` as a model, load it by path and score every reading's calendar inputs."""
+    """Save weight set ``a_start`` as a model, load it by path and score every reading.
+
+    The saved model is a pipeline of the calendar feature stage and the
+    network, so the feature derivation and the input order travel with it
+    and the loaded model scores raw readings. Predictions are written with
+    their reading id.
+    """
     _, weights = start_weights(spark, tables_dir, weight_set)
     path = model_path or scratch_path(spark, f"model-{weight_set}")
-    model = save_and_load(spark, MLPRegressionModel.from_weights(weights, list(CALENDAR_FEATURES)), path)
-    rows = model_rows(distinct_readings(spark, tables_dir)).select("reading_id", *model.getInputCols())
+    calendar_pipeline(weights).write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    rows = distinct_readings(spark, tables_dir).select("reading_id", "carpark_id", "processing_time")
     out = output_path or scratch_path(spark, "reading-predictions")
     model.transform(rows).select("reading_id", "prediction").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -13,6 +13,7 @@ result over the same Parquet tables; the tests compare the two.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -482,17 +483,24 @@ FROM m
 def profile_predictions(train: DataFrame, rows: DataFrame, label: str = "slot_occupancy") -> DataFrame:
     """Predict each row by the training mean of its (car park, weekday, hour) cell, else car park, else overall.
 
-    Adds ``prediction`` and ``from_cell`` to ``rows``; both lookup tables are
-    per-key aggregates joined through a size-checked lookup join.
+    Adds ``prediction`` and ``from_cell`` to ``rows``. One pass over the
+    training rows builds per-cell sums and counts; the car-park and overall
+    means are rolled up from those cells, so the training rows are read
+    once. Both lookup tables are joined through a size-checked lookup join.
     """
 
     def keyed(df: DataFrame) -> DataFrame:
         return df.withColumns({"_dow": cal.day_of_week("processing_time"), "_hour": cal.hour("processing_time")})
 
-    t = keyed(train)
-    cells = t.groupBy("carpark_id", "_dow", "_hour").agg(F.avg(label).alias("_cell_mean"))
-    carparks = t.groupBy("carpark_id").agg(F.avg(label).alias("_carpark_mean"))
-    overall = t.agg(F.avg(label)).scalar()
+    sums = (
+        keyed(train)
+        .groupBy("carpark_id", "_dow", "_hour")
+        .agg(F.sum(label).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    cells = sums.select("carpark_id", "_dow", "_hour", (F.col("_sum") / F.col("_n")).alias("_cell_mean"))
+    carparks = sums.groupBy("carpark_id").agg((F.sum("_sum") / F.sum("_n")).alias("_carpark_mean"))
+    overall = sums.agg(F.sum("_sum") / F.sum("_n")).scalar()
     joined = lookup_join(keyed(rows), cells, ["carpark_id", "_dow", "_hour"], "left")
     joined = lookup_join(joined, carparks, "carpark_id", "left")
     return joined.withColumns(

@@ -125,3 +125,20 @@ def test_invalid_weight_sets_are_refused(spark):
     report = {r.weight_set: r.reason for r in networks.start_weight_validation(spark, folder).collect()}
     assert report["c_from_b"] == "layer_count" and report["a_bad_width"] == "shape"
     assert sorted(k for k, v in report.items() if v is None) == cat.valid_sets()
+
+
+def test_pipeline_with_calendar_stage_round_trips(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from parkcast.plans.networks import calendar_pipeline
+
+    weights = glorot_uniform(NetSpec.dense("A", [9, 9, 1]), 4)
+    pipeline = calendar_pipeline(weights)
+    path = str(tmp_path / "pipeline")
+    pipeline.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    # Made-up requests: a car park and a time, one with the time missing.
+    rows = spark.createDataFrame([(1, 1000, 1596240000), (2, 1001, None)], "id long, carpark_id int, processing_time long")
+    before = {r.id: r.prediction for r in pipeline.transform(rows).collect()}
+    after = {r.id: r.prediction for r in loaded.transform(rows).collect()}
+    assert before == after and after[2] is None and after[1] is not None
