@@ -9,9 +9,10 @@ commit log, or ``foreachBatch`` writes keyed by batch id that a replay
 overwrites).
 
 Repeated deliveries are dropped with streaming dedupe state keyed by the
-id. Repeats can arrive at any time, so the state keeps every id; at scale
-it belongs in the RocksDB state store (``use_rocksdb_state``), which keeps
-it on local disk and in the checkpoint instead of the executor heap.
+id. Repeats can arrive at any time, so the state keeps every id; the jobs
+that hold such state put it in the RocksDB state store by default
+(``use_rocksdb_state``), which keeps it on local disk and in the checkpoint
+instead of the executor heap.
 """
 
 from __future__ import annotations
@@ -223,42 +224,62 @@ def route_feed(batch: DataFrame) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------------------
 
 
-def start_calendar_features(spark, landing, table_path, checkpoint_path, available_now=True) -> StreamingQuery:
+def _stateful(spark: SparkSession, rocksdb_state: bool) -> None:
+    if rocksdb_state:
+        use_rocksdb_state(spark)
+
+
+def start_calendar_features(
+    spark, landing, table_path, checkpoint_path, available_now=True, rocksdb_state=True
+) -> StreamingQuery:
+    """Append each reading's calendar features once, however late or often it arrives."""
+    _stateful(spark, rocksdb_state)
     return append_to_table(calendar_feature_stream(reading_stream(spark, landing)), table_path, checkpoint_path, available_now)
 
 
-def start_dedupe(spark, landing, table_path, checkpoint_path, available_now=True) -> StreamingQuery:
+def start_dedupe(spark, landing, table_path, checkpoint_path, available_now=True, rocksdb_state=True) -> StreamingQuery:
+    """Append each reading once, copied from its first delivery."""
+    _stateful(spark, rocksdb_state)
     stream = distinct_arrivals(reading_stream(spark, landing), "reading_id")
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
-def start_validation(spark, landing, tables_root, checkpoint_path, available_now=True) -> StreamingQuery:
+def start_validation(spark, landing, tables_root, checkpoint_path, available_now=True, rocksdb_state=True) -> StreamingQuery:
+    """Route each reading once to ``clean`` or ``quarantine`` (with its reason) under ``tables_root``."""
+    _stateful(spark, rocksdb_state)
     stream = validated_stream(reading_stream(spark, landing)).drop("received_at")
     return split_to_tables(stream, route_validated, tables_root, checkpoint_path, available_now)
 
 
-def start_reading_scoring(spark, landing, model_path, table_path, checkpoint_path, available_now=True) -> StreamingQuery:
-    """Load the calendar model once by path and score readings as they land."""
+def start_reading_scoring(
+    spark, landing, model_path, table_path, checkpoint_path, available_now=True, rocksdb_state=True
+) -> StreamingQuery:
+    """Load the calendar model once by path and score each reading once as it lands."""
     model = MLPRegressionModel.load(model_path)
     if tuple(model.getInputCols()) != CALENDAR_FEATURES:
         raise ValueError(f"model at {model_path} takes {model.getInputCols()}, not the calendar inputs")
+    _stateful(spark, rocksdb_state)
     stream = scored_reading_stream(reading_stream(spark, landing), model)
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
-def start_request_scoring(spark, landing, model_path, table_path, checkpoint_path, available_now=True) -> StreamingQuery:
-    """Load a two-input model once by path and score requests as they land."""
+def start_request_scoring(
+    spark, landing, model_path, table_path, checkpoint_path, available_now=True, rocksdb_state=True
+) -> StreamingQuery:
+    """Load a two-input model once by path and score each request once as it lands."""
     model = MLPRegressionModel.load(model_path)
+    _stateful(spark, rocksdb_state)
     stream = scored_request_stream(request_stream(spark, landing), model)
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
 def start_feed_ingest(spark, landing, tables_root, checkpoint_path, available_now=True) -> StreamingQuery:
-    """Parse export files as they land into ``readings`` and ``quarantine`` tables."""
+    """Parse export files as they land into ``readings`` and ``quarantine`` tables, each file exactly once."""
     return split_to_tables(export_file_stream(spark, landing), route_feed, tables_root, checkpoint_path, available_now)
 
 
 def start_hourly_windows(spark, landing, table_path, checkpoint_path, available_now=True, lateness="3 days"):
+    """Append hourly per-car-park windows as the watermark on reading time closes them."""
     stream = hourly_occupancy_windows(reading_stream(spark, landing), lateness)
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
