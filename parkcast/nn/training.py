@@ -7,10 +7,10 @@ records, which number at most the partitions of the table.
 
 Two ways to run mini-batch Adam:
 
-* ``synchronous_adam``: the exact sequential algorithm, one job per
-  mini-batch, each job computing that batch's gradient in parallel. The
-  batch table is written once, sorted by batch number, so each step's
-  filter prunes Parquet row groups instead of rescanning everything.
+* ``synchronous_adam``: the exact sequential algorithm, one step per
+  mini-batch in a fixed order. The batch table is written once in chunks of
+  consecutive batches; each job walks one bounded chunk in order inside one
+  task and hands the optimiser state to the next job.
 * ``local_adam_epoch``: one job per epoch (or per sync); every shard takes
   local Adam steps on ``batch_size / shards`` rows at a time and the driver
   averages parameters and moments by row count (local SGD / model
@@ -107,31 +107,90 @@ def full_batch_adam(
     return theta
 
 
+# Consecutive mini-batches walked by one job of ``synchronous_adam``: a
+# bounded slice of the epoch (32 batches of 2,048 rows is 65,536 rows).
+BATCHES_PER_CHUNK = 32
+
+
+def write_batch_table(frame: DataFrame, path: str, batches_per_chunk: int = BATCHES_PER_CHUNK) -> None:
+    """Write a batch-numbered table (``x0.., y, batch``) for ``synchronous_adam``.
+
+    Consecutive batches are grouped into chunk directories of
+    ``batches_per_chunk`` batches, one file each, sorted by batch, so one
+    job reads exactly one chunk.
+    """
+    (
+        frame.withColumn("chunk", F.floor(F.col("batch") / batches_per_chunk).cast("long"))
+        .repartition("chunk")
+        .sortWithinPartitions("batch")
+        .write.mode("overwrite")
+        .partitionBy("chunk")
+        .parquet(path)
+    )
+
+
 def synchronous_adam(
     batches_path: str,
     spark,
     spec: NetSpec,
     theta: np.ndarray,
     adam: kernel.AdamState,
-    batch_col: str = "batch",
+    batches: int,
+    batches_per_chunk: int = BATCHES_PER_CHUNK,
 ) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
-    """One Adam step per mini-batch, in batch-number order, from a written batch table.
+    """Exact sequential mini-batch Adam: one step per batch, in batch-number order.
 
-    ``batches_path`` holds rows ``x0.., y, batch``, written sorted by batch, so
-    reading one batch prunes row groups by their statistics. Returns the
-    parameters and per-batch ``(batch, rows, loss before the step)``.
+    Each job reads one chunk of consecutive batches (a bounded slice, read
+    by a single task in batch order) and takes that chunk's steps, starting
+    from the parameters and moments the previous job returned; the next
+    chunk's job continues from there. Returns the parameters and per-batch
+    ``(batch, rows, loss before the step)``.
     """
     table = spark.read.parquet(batches_path)
-    bounds = table.agg(F.min(batch_col), F.max(batch_col)).first()
-    history = []
-    if bounds[0] is None:
-        return theta, history
-    for k in range(int(bounds[0]), int(bounds[1]) + 1):
-        grad, sse, rows = gradient_pass(table.filter(F.col(batch_col) == k), spec, theta)
-        if rows == 0:
+    names = _input_names(table)
+    n_in = len(names)
+    history: list[tuple[int, int, float]] = []
+    rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
+    out_schema = pa.schema(
+        [
+            ("theta", pa.list_(pa.float64())),
+            ("m", pa.list_(pa.float64())),
+            ("v", pa.list_(pa.float64())),
+            ("t", pa.int64()),
+            ("history", pa.list_(pa.list_(pa.float64()))),
+        ]
+    )
+    for chunk in range(-(-batches // batches_per_chunk)):
+        start_theta, m0, v0, t0 = theta.copy(), adam.m.copy(), adam.v.copy(), adam.t
+
+        def task(record_batches, start_theta=start_theta, m0=m0, v0=v0, t0=t0):
+            state = kernel.AdamState(start_theta.shape[0], rate, b1, b2, eps, m=m0, v=v0, t=t0)
+            th, steps = kernel.batch_ordered_adam(spec, start_theta, state, record_batches, n_in)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "theta": [th.tolist()],
+                    "m": [state.m.tolist()],
+                    "v": [state.v.tolist()],
+                    "t": [state.t],
+                    "history": [[list(h) for h in steps]],
+                },
+                schema=out_schema,
+            )
+
+        part = (
+            table.filter(F.col("chunk") == chunk)
+            .select(*names, "y", "batch")
+            .coalesce(1)
+            .sortWithinPartitions("batch")
+        )
+        result = part.mapInArrow(task, "theta array<double>, m array<double>, v array<double>, t long, "
+                                 "history array<array<double>>").collect()
+        if not result:
             continue
-        theta = adam.step(theta, grad / rows)
-        history.append((k, rows, sse / rows))
+        r = result[0]
+        theta = np.array(r.theta)
+        adam.m, adam.v, adam.t = np.array(r.m), np.array(r.v), int(r.t)
+        history += [(int(k), int(n), float(loss)) for k, n, loss in r.history]
     return theta, history
 
 

@@ -552,13 +552,18 @@ def adam_full_batch_steps(spark: SparkSession, tables_dir: str, steps: int = 2)
 
 
 def adam_minibatch_epoch(
-    spark: SparkSession, tables_dir: str, weight_set: str = "b_start", batch_size: int = 2048
+    spark: SparkSession,
+    tables_dir: str,
+    weight_set: str = "b_start",
+    batch_size: int = 2048,
+    batches_per_chunk: int = training.BATCHES_PER_CHUNK,
 ) -> DataFrame:
     """One epoch of synchronous mini-batch Adam from a weight set, batches in a fixed row order.
 
     Training rows are ordered by the split digest text (ties by reading id),
     numbered gap-free in parallel, cut into batches of ``batch_size`` and
-    written once sorted by batch; each Adam step then reads one batch.
+    written once in chunks of consecutive batches; the steps then walk the
+    chunks in order.
     """
     spec, weights = start_weights(spark, tables_dir, weight_set)
     inputs = network_inputs(spec)
@@ -568,9 +573,13 @@ def adam_minibatch_epoch(
         indexed, [F.col(c) for c in inputs], F.col("label"), [F.floor(F.col("_idx") / batch_size).cast("long").alias("batch")]
     )
     path = scratch_path(spark, "adam-batches")
-    frame.repartitionByRange("batch").sortWithinPartitions("batch").write.mode("overwrite").parquet(path)
+    training.write_batch_table(frame, path, batches_per_chunk)
+    batches = spark.read.parquet(path).agg(F.max("batch")).first()[0]
     theta = weights.flat()
-    theta, _ = training.synchronous_adam(path, spark, spec, theta, kernel.AdamState(theta.shape[0]))
+    if batches is not None:
+        theta, _ = training.synchronous_adam(
+            path, spark, spec, theta, kernel.AdamState(theta.shape[0]), batches + 1, batches_per_chunk
+        )
     return parameter_frame(spark, Weights.from_flat(spec, theta))
 
 
