@@ -21,7 +21,8 @@ Training details
 * Each epoch is one Spark job: every shard takes Adam steps on consecutive
   mini-batches of ``ceil(batchSize / numShards)`` rows, so one round of
   steps across all shards covers about ``batchSize`` rows; parameters and
-  Adam moments are then averaged by row count.
+  Adam moments are then averaged by row count. A single small shard has
+  nothing to average, so its epochs all run in one job.
 * ``standardize`` trains on inputs scaled by the training rows' mean and
   sample deviation and ``scaleLabel`` on a scaled label; both are folded
   back into the first and last layer afterwards, so the fitted model
@@ -212,8 +213,14 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             history = []
             first_epoch = 1
         local_batch = max(1, math.ceil(g(self.batchSize) / n_shards))
-        for epoch in range(first_epoch, g(self.maxEpoch) + 1):
-            res = training.local_adam_epoch(shards, spec, theta, adam, local_batch)
+        epochs = list(range(first_epoch, g(self.maxEpoch) + 1))
+        if epochs and n_shards == 1 and not ckpt and scaling.rows <= training.MAX_BUFFERED_ROWS:
+            # One small shard: nothing to average, so every epoch runs in one job.
+            results = training.local_adam_epochs(shards, spec, theta, adam, local_batch, len(epochs))
+        else:
+            results = None
+        for n, epoch in enumerate(epochs):
+            res = results[n] if results else training.local_adam_epoch(shards, spec, theta, adam, local_batch)
             theta = res.theta
             adam.m, adam.v, adam.t = res.m, res.v, res.t
             history.append((epoch, res.rows, res.loss * scaling.loss_factor))

@@ -412,3 +412,64 @@ def evaluation_pass(
             out[n].append(NetStats(int(block[0]), float(block[1]), inactive, grad))
             pos += width
     return out
+
+
+# Largest shard (rows) a task keeps in memory to run several epochs in one job.
+MAX_BUFFERED_ROWS = 2_000_000
+
+
+def local_adam_epochs(
+    shards: DataFrame,
+    spec: NetSpec,
+    theta: np.ndarray,
+    adam: kernel.AdamState,
+    local_batch: int,
+    epochs: int,
+) -> list[EpochResult]:
+    """Several epochs over a single packed shard in one job; one result per epoch.
+
+    With one shard there is nothing to average between epochs, so this is
+    the same computation as one job per epoch. The task keeps the shard's
+    packed blocks in memory, so callers use it only for shards of at most
+    ``MAX_BUFFERED_ROWS`` rows.
+    """
+    n_in = spec.inputs
+    m0, v0, t0 = adam.m.copy(), adam.v.copy(), adam.t
+    rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
+    out_schema = pa.schema(
+        [
+            ("rows", pa.int64()),
+            ("loss", pa.float64()),
+            ("t", pa.int64()),
+            ("theta", pa.list_(pa.float64())),
+            ("m", pa.list_(pa.float64())),
+            ("v", pa.list_(pa.float64())),
+        ]
+    )
+
+    def task(batches):
+        blocks = list(_unpack(batches, n_in + 1))
+        if not blocks:
+            return
+        state = kernel.AdamState(theta.shape[0], rate, b1, b2, eps, m=m0, v=v0, t=t0)
+        th = theta.copy()
+        for _ in range(epochs):
+            th, rows, loss, _steps = kernel.local_adam_pass(spec, th, state, iter(blocks), n_in, local_batch)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "rows": [rows],
+                    "loss": [loss],
+                    "t": [state.t],
+                    "theta": [th.tolist()],
+                    "m": [state.m.tolist()],
+                    "v": [state.v.tolist()],
+                },
+                schema=out_schema,
+            )
+
+    parts = shards.mapInArrow(
+        task, "rows long, loss double, t long, theta array<double>, m array<double>, v array<double>"
+    ).collect()
+    if not parts:
+        raise ValueError("no training rows")
+    return [EpochResult(np.array(p.theta), np.array(p.m), np.array(p.v), p.t, p.rows, p.loss / p.rows) for p in parts]

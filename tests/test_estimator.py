@@ -78,3 +78,10 @@ def test_start_weights_are_kept_and_shape_checked(learnable):
 def test_relu_output_never_negative(learnable):
     model = _regressor(layers=NetSpec.dense("C", [2, 2, 1], output="relu").to_json(), maxEpoch=2).fit(learnable)
     assert model.transform(learnable).agg(F.min("prediction")).first()[0] >= 0.0
+
+
+def test_single_shard_epochs_in_one_job_match_one_job_per_epoch(learnable, tmp_path):
+    fused = _regressor(numShards=1, maxEpoch=4).fit(learnable)
+    stepwise = _regressor(numShards=1, maxEpoch=4, checkpointPath=str(tmp_path / "state")).fit(learnable)
+    assert np.array_equal(_params(fused), _params(stepwise))
+    assert fused.history() == stepwise.history()
