@@ -56,7 +56,7 @@ def with_split(df: DataFrame, key: str = "reading_id", test_share: float = 0.2,
     return df.withColumn("is_test", is_test(key, test_share, seed))
 
 
-# DuckDB building blocks for the reference statements.
+# DuckDB building blocks for the DuckDB statements.
 DISTINCT_OBS_CTE = "obs AS (SELECT DISTINCT ON (reading_id) * FROM observations)"
 CLEAN_PREDICATE = (
     "carpark_id IS NOT NULL AND processing_time IS NOT NULL "
