@@ -1,0 +1,77 @@
+"""Heavy hitters in one pass with mergeable Misra-Gries summaries.
+
+Each task keeps at most ``counters`` keys with counts. When a batch pushes
+it past that, every count drops by the (counters+1)-th largest and keys at
+zero leave; each such drop removes at least counters+1 rows' worth of
+counts, so a key's count is undercounted by at most n / (counters + 1) in a
+task of n rows. Summaries merge by adding counts (Agarwal et al.,
+"Mergeable Summaries", PODS 2012), so the whole table's estimate is low by
+at most N / (counters + 1). Only ``counters`` rows per task are shuffled,
+whatever the number of distinct keys.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "key long, count long, slack long, is_total boolean"
+
+
+def _summaries(df: DataFrame, col: str, counters: int) -> DataFrame:
+    """Per partition: up to ``counters`` (key, undercounted count) rows and one total row.
+
+    The total row carries the partition's size and ``slack``, the sum of the
+    decrements applied, which bounds how far any key's count is low.
+    """
+
+    def task(batches):
+        keys = np.empty(0, dtype=np.int64)
+        counts = np.empty(0, dtype=np.int64)
+        rows, slack = 0, 0
+        for rb in batches:
+            rows += rb.num_rows
+            column = rb.column(0).drop_null()
+            if len(column) == 0:
+                continue
+            vc = pc.value_counts(column)
+            keys = np.concatenate([keys, vc.field("values").to_numpy(zero_copy_only=False).astype(np.int64)])
+            counts = np.concatenate([counts, vc.field("counts").to_numpy(zero_copy_only=False).astype(np.int64)])
+            uniq, inverse = np.unique(keys, return_inverse=True)
+            keys, counts = uniq, np.bincount(inverse, weights=counts).astype(np.int64)
+            if len(keys) > counters:
+                cut = np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1]
+                keep = counts > cut
+                keys, counts = keys[keep], counts[keep] - cut
+                slack += int(cut)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "key": list(keys) + [None],
+                "count": list(counts) + [rows],
+                "slack": [0] * len(keys) + [slack],
+                "is_total": [False] * len(keys) + [True],
+            },
+            schema=pa.schema(
+                [("key", pa.int64()), ("count", pa.int64()), ("slack", pa.int64()), ("is_total", pa.bool_())]
+            ),
+        )
+
+    return df.select(F.col(col).cast("long")).mapInArrow(task, _SUMMARY_SCHEMA)
+
+
+def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int = 1000) -> DataFrame:
+    """Keys of ``col`` holding at least ``min_share`` of all rows (nulls count in the total), in one scan.
+
+    Returns ``(key, count)`` with ``count`` at most ``D`` below the true
+    count, where ``D``, the decrements the summaries applied, never exceeds
+    ``N / (counters + 1)`` (and is 0 when no summary had to prune, making the
+    counts exact). Every key at or above the share is returned; a returned
+    key holds at least ``min_share * N - D`` rows.
+    """
+    summaries = _summaries(df, col, counters)
+    totals = summaries.filter("is_total").agg(F.struct(F.sum("count").alias("n"), F.sum("slack").alias("d"))).scalar()
+    merged = summaries.filter(~F.col("is_total")).groupBy("key").agg(F.sum("count").alias("count"))
+    return merged.filter(F.col("count") >= totals["n"] * F.lit(min_share) - totals["d"])

@@ -29,6 +29,7 @@ from parkcast.functions.quality import (
 from parkcast.functions.split import is_test
 from parkcast.operators.dedupe import distinct_by_key, with_delivery_count
 from parkcast.operators.joins import lookup_join
+from parkcast.operators.sketches import heavy_hitters
 from parkcast.session import scratch_path
 from parkcast.sources import tables
 
@@ -438,20 +439,20 @@ def approx_distinct_carparks_per_day(spark: SparkSession, tables_dir: str, lg_co
     )
 
 
-def approx_busiest_carparks(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_busiest_carparks(
+    spark: SparkSession, tables_dir: str, min_share: float = 0.01, counters: int = 1000
+) -> DataFrame:
     """Car parks holding at least ``min_share`` of all rows (repeats included), in one scan.
 
-    Per-car-park counts are combined on the map side, so each task ships at
-    most one partial count per car park it saw; the total row count is a
-    scalar over the same aggregate, and only car parks at or above the share
-    are kept.
+    Each task keeps a Misra-Gries summary of ``counters`` car parks; the
+    summaries merge by key, so only ``counters`` rows per task are shuffled
+    and each count is at most ``N / (counters + 1)`` low (0.1% of the rows
+    with the default).
     """
     obs = tables.observations(spark, tables_dir).select("carpark_id")
-    counts = obs.groupBy("carpark_id").agg(F.count(F.lit(1)).alias("readings"))
-    total = counts.agg(F.sum("readings"))
-    return counts.filter(
-        F.col("carpark_id").isNotNull() & (F.col("readings") >= F.lit(min_share) * total.scalar())
-    ).select("carpark_id", "readings")
+    return heavy_hitters(obs, "carpark_id", min_share, counters).select(
+        F.col("key").cast("int").alias("carpark_id"), F.col("count").alias("readings")
+    )
 
 
 # ---------------------------------------------------------------------------

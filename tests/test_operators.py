@@ -61,3 +61,24 @@ def test_lookup_join_same_result_broadcast_or_salted(spark):
     salted = lookup_join(big, small, "k", "left", max_broadcast_rows=0, salt_buckets=4).orderBy("id").collect()
     assert broadcast == salted
     assert sum(1 for r in salted if r.v is None) == sum(1 for i in range(5000) if i % 7 >= 5)
+
+
+def test_heavy_hitters_bounds_hold_when_summaries_prune(spark):
+    from collections import Counter
+
+    from parkcast.operators.sketches import heavy_hitters
+
+    obs = _obs(spark).select("carpark_id").repartition(4)
+    exact = Counter(r.carpark_id for r in obs.collect())
+    total = sum(exact.values())
+    counters, share = 5, 0.2
+    got = {r.key: r["count"] for r in heavy_hitters(obs, "carpark_id", share, counters).collect()}
+    slack = total / (counters + 1)
+    for key, count in exact.items():
+        if key is None:
+            continue
+        if count >= share * total:
+            assert key in got
+        if key in got:
+            assert count - slack <= got[key] <= count
+            assert count >= (share - 1 / (counters + 1)) * total
