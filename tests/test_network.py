@@ -166,3 +166,51 @@ def test_minibatch_epoch_equals_a_local_sequential_run(spark):
     for (layer, kind, i, j), value in got.items():
         want = expected.W[layer - 1][i, j] if kind == "W" else expected.b[layer - 1][j]
         assert value == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def _collected(spark, folder, train_only):
+    rows = networks._training_rows(spark, folder) if train_only else networks._clean_model_rows(spark, folder)
+    got = rows.select(*networks.ALL_FEATURES, "label").collect()
+    X = np.array([[r[c] for c in networks.ALL_FEATURES] for r in got], dtype=float)
+    return X, np.array([r.label for r in got])
+
+
+def test_two_full_batch_adam_steps_match_local_steps(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    got = {(r.weight_set, r.layer, r.kind, r.i, r.j): r.value for r in networks.adam_full_batch_steps(spark, folder).collect()}
+    X_all, y = _collected(spark, folder, train_only=True)
+    cat = networks.catalog(spark, folder)
+    for ws in cat.valid_sets():
+        spec, weights = cat.weights(ws)
+        X = X_all[:, [networks.ALL_FEATURES.index(c) for c in networks.network_inputs(spec)]]
+        theta, adam = weights.flat(), kernel.AdamState(spec.parameter_count)
+        for _ in range(2):
+            grad, _ = kernel.sse_gradient(spec, theta, X, y)
+            theta = adam.step(theta, grad / len(y))
+        expected = Weights.from_flat(spec, theta)
+        for layer in range(1, len(spec.layers) + 1):
+            W, b = expected.W[layer - 1], expected.b[layer - 1]
+            for i in range(W.shape[0]):
+                for j in range(W.shape[1]):
+                    assert got[(ws, layer, "W", i, j)] == pytest.approx(W[i, j], rel=1e-9, abs=1e-12)
+            for j in range(b.shape[0]):
+                assert got[(ws, layer, "b", 0, j)] == pytest.approx(b[j], rel=1e-9, abs=1e-12)
+
+
+def test_dead_unit_counts_match_local_forward_pass(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    got = {(r.weight_set, r.layer, r.j): (r.rows, r.inactive) for r in networks.relu_dead_units(spark, folder).collect()}
+    X_all, y = _collected(spark, folder, train_only=False)
+    cat = networks.catalog(spark, folder)
+    expected_keys = set()
+    for ws in cat.valid_sets():
+        spec, weights = cat.weights(ws)
+        X = X_all[:, [networks.ALL_FEATURES.index(c) for c in networks.network_inputs(spec)]]
+        zs, _ = kernel.forward(weights, X)
+        for layer, (z, act) in enumerate(zip(zs, weights.activations), start=1):
+            if act != "relu":
+                continue
+            for j in range(z.shape[1]):
+                expected_keys.add((ws, layer, j))
+                assert got[(ws, layer, j)] == (len(y), int((z[:, j] <= 0).sum()))
+    assert set(got) == expected_keys
