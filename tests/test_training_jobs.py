@@ -72,3 +72,28 @@ def test_raw_model_scores_every_request(spark, folder):
     assert scored.count() == requests.count()
     missing = requests.filter(F.col("processing_time").isNull() | F.col("carpark_id").isNull()).count()
     assert scored.filter(F.col("prediction").isNull()).count() == missing
+
+
+@pytest.mark.parametrize("weight_set", ["a_start", "d_start"])
+def test_fit_from_start_weights_never_ends_above_the_start_loss(spark, folder, weight_set):
+    import numpy as np
+
+    from parkcast.functions.network import with_prediction
+    from parkcast.nn.network import Weights
+
+    spec, start = networks.start_weights(spark, folder, weight_set)
+    fitted = Weights.from_flat(spec, np.zeros(spec.parameter_count))
+    for p in networks.fit_from_start_weights(spark, folder, weight_set=weight_set).collect():
+        target = fitted.W[p.layer - 1] if p.kind == "W" else fitted.b[p.layer - 1]
+        if p.kind == "W":
+            target[p.i, p.j] = p.value
+        else:
+            target[p.j] = p.value
+    rows = networks._clean_model_rows(spark, folder)
+    inputs = networks.network_inputs(spec)
+
+    def mse(weights):
+        scored = with_prediction(rows, inputs, weights)
+        return scored.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
+
+    assert mse(fitted) <= mse(start)
