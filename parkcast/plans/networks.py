@@ -33,7 +33,13 @@ from parkcast.nn.network import (
     parameter_records,
 )
 from parkcast.operators.row_index import with_row_index
-from parkcast.plans.features import CALENDAR_FEATURES, calendar_inputs, read_feature_export, calendar_feature_export
+from parkcast.plans.features import (
+    CALENDAR_FEATURES,
+    calendar_feature_export,
+    calendar_inputs,
+    read_feature_export,
+    utc_instant,
+)
 from parkcast.plans.readings import (
     CLEAN_CTE,
     SPLIT_EXPR,
@@ -341,8 +347,6 @@ def forecast_grid_scoring(
     hour list is a fixed-size array exploded per car park, so the grid grows
     with the car parks and never pairs rows of a large table.
     """
-    from parkcast.plans.features import utc_instant
-
     _, weights = start_weights(spark, tables_dir, weight_set)
     carparks = clean_readings(spark, tables_dir).select("carpark_id").distinct()
     first = utc_instant(start)
@@ -771,8 +775,6 @@ def warm_start_retrain(
     spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-01 00:00:00", extra_epochs: int = 5
 ) -> DataFrame:
     """Train on readings received before ``cutoff``, save, reload, continue on later readings, save again."""
-    from parkcast.plans.features import utc_instant
-
     cut = utc_instant(cutoff)
     rows = model_rows(clean_readings(spark, tables_dir)).select(
         "reading_id", *CALENDAR_FEATURES, F.col("slot_occupancy").alias("label"), "received_at"
