@@ -46,3 +46,33 @@ def with_prediction(
 ) -> DataFrame:
     """Append the network output as ``prediction_col``; it is null when any input is null."""
     return df.withColumn(prediction_col, prediction(input_cols, weights))
+
+
+def with_predictions(
+    df: DataFrame, input_cols: Sequence[str], networks: dict[str, Weights], prefix: str = "prediction_"
+) -> DataFrame:
+    """Append one output column per named network, all computed in one pass over the inputs.
+
+    The networks share their inputs, so the input columns travel to Python
+    once and every network runs on the same Arrow batch.
+    """
+    names = list(networks)
+    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+
+    @F.pandas_udf(schema)
+    def forward(*inputs: pd.Series) -> pd.DataFrame:
+        X = np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in inputs])
+        missing = np.isnan(X).any(axis=1)
+        X = np.where(missing[:, None], 0.0, X)
+        out = {}
+        for n in names:
+            values = kernel.predict(networks[n], X)
+            values[missing] = np.nan
+            out[n] = values
+        return pd.DataFrame(out)
+
+    packed = "__predictions"
+    scored = df.withColumn(packed, forward(*[F.col(c).cast("double") for c in input_cols]))
+    return scored.select(
+        *[F.col(f"`{c}`") for c in df.columns], *[F.col(packed)[n].alias(f"{prefix}{n}") for n in names]
+    )

@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.functions.network import with_prediction
+from parkcast.functions.network import with_prediction, with_predictions
 from parkcast.functions.split import is_test, split_digest
 from parkcast.nn import kernel, training
 from parkcast.nn.estimator import MLPRegressionModel, MLPRegressor
@@ -308,13 +308,12 @@ def two_input_nets_scoring(
 ) -> DataFrame:
     """Every request scored under each two-input weight set, one row per (request, set).
 
-    All sets are evaluated in one projection over one scan, then unpivoted.
+    The sets share their inputs, so all of them run on the same Arrow batch
+    in one pass over the requests; the result is then unpivoted.
     """
     requests = distinct_requests(spark, tables_dir).select("request_id", "processing_time", "carpark_id")
-    scored = requests
-    for ws in weight_sets:
-        _, weights = start_weights(spark, tables_dir, ws)
-        scored = with_prediction(scored, RAW_FEATURES, weights, f"pred_{ws}")
+    cat = catalog(spark, tables_dir)
+    scored = with_predictions(requests, RAW_FEATURES, {ws: cat.weights(ws)[1] for ws in weight_sets}, "pred_")
     return scored.unpivot(
         ["request_id"], [f"pred_{ws}" for ws in weight_sets], "weight_set", "prediction"
     ).withColumn("weight_set", F.regexp_replace("weight_set", "^pred_", ""))
