@@ -693,19 +693,26 @@ def occupancy_raw_model(spark: SparkSession, tables_dir: str, model_path: str |
     return loaded.transform(requests).select("request_id", "prediction")
 
 
-def occupancy_holdout_fit(spark: SparkSession, tables_dir: str, epochs: int = 2) -> DataFrame:
+def occupancy_holdout_fit(
+    spark: SparkSession, tables_dir: str, epochs: int = 2, counts_path: str | None = None
+) -> DataFrame:
     """Split clean readings 80/20, size network C from the feature columns and train it on the 80%.
 
     The features are every column but the label, the row key and the arrival
-    time. The split sizes are logged with the fit.
+    time. The train and test row counts are written to ``counts_path`` (a
+    table of ``split, rows``) and logged with the fit.
     """
     clean = clean_readings(spark, tables_dir).withColumn("is_test", is_test("reading_id"))
     features = [c for c in clean.columns if c not in ("slot_occupancy", "reading_id", "received_at", "is_test")]
     spec = net_spec(spark, tables_dir, "C")
     if spec.inputs != len(features):
         raise ValueError(f"network C takes {spec.inputs} inputs but the table has features {features}")
-    counts = {r.is_test: r["count"] for r in clean.groupBy("is_test").count().collect()}
-    log.info("hold-out split: %d train rows, %d test rows", counts.get(False, 0), counts.get(True, 0))
+    path = counts_path or scratch_path(spark, "holdout-split-counts")
+    clean.groupBy(F.when(F.col("is_test"), F.lit("test")).otherwise(F.lit("train")).alias("split")).agg(
+        F.count(F.lit(1)).alias("rows")
+    ).write.mode("overwrite").parquet(path)
+    counts = {r.split: r.rows for r in spark.read.parquet(path).collect()}
+    log.info("hold-out split: %d train rows, %d test rows (%s)", counts.get("train", 0), counts.get("test", 0), path)
     train = clean.filter(~F.col("is_test")).withColumnRenamed("slot_occupancy", "label")
     model = regressor(spec, features, epochs=epochs).fit(train)
     return model.parameters(spark)

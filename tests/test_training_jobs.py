@@ -97,3 +97,13 @@ def test_fit_from_start_weights_never_ends_above_the_start_loss(spark, folder, w
         return scored.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
 
     assert mse(fitted) <= mse(start)
+
+
+def test_holdout_fit_records_split_counts(spark, folder, tmp_path):
+    path = str(tmp_path / "counts")
+    params = networks.occupancy_holdout_fit(spark, folder, counts_path=path).collect()
+    assert len(params) == 9 and all(math.isfinite(p.value) for p in params)
+    counts = {r.split: r.rows for r in spark.read.parquet(path).collect()}
+    clean = networks._clean_model_rows(spark, folder)
+    assert counts["train"] + counts["test"] == clean.count()
+    assert counts["test"] == clean.filter(networks.is_test("reading_id")).count()
