@@ -230,21 +230,40 @@ def _stateful(spark: SparkSession, rocksdb_state: bool) -> None:
 
 
 def start_calendar_features(
-    spark, landing, table_path, checkpoint_path, available_now=True, rocksdb_state=True
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Append each reading's calendar features once, however late or often it arrives."""
     _stateful(spark, rocksdb_state)
     return append_to_table(calendar_feature_stream(reading_stream(spark, landing)), table_path, checkpoint_path, available_now)
 
 
-def start_dedupe(spark, landing, table_path, checkpoint_path, available_now=True, rocksdb_state=True) -> StreamingQuery:
+def start_dedupe(
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    rocksdb_state: bool = True,
+) -> StreamingQuery:
     """Append each reading once, copied from its first delivery."""
     _stateful(spark, rocksdb_state)
     stream = distinct_arrivals(reading_stream(spark, landing), "reading_id")
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
-def start_validation(spark, landing, tables_root, checkpoint_path, available_now=True, rocksdb_state=True) -> StreamingQuery:
+def start_validation(
+    spark: SparkSession,
+    landing: str,
+    tables_root: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    rocksdb_state: bool = True,
+) -> StreamingQuery:
     """Route each reading once to ``clean`` or ``quarantine`` (with its reason) under ``tables_root``."""
     _stateful(spark, rocksdb_state)
     stream = validated_stream(reading_stream(spark, landing)).drop("received_at")
@@ -252,7 +271,13 @@ def start_validation(spark, landing, tables_root, checkpoint_path, available_now
 
 
 def start_reading_scoring(
-    spark, landing, model_path, table_path, checkpoint_path, available_now=True, rocksdb_state=True
+    spark: SparkSession,
+    landing: str,
+    model_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Load the calendar model once by path and score each reading once as it lands."""
     model = MLPRegressionModel.load(model_path)
@@ -264,7 +289,13 @@ def start_reading_scoring(
 
 
 def start_request_scoring(
-    spark, landing, model_path, table_path, checkpoint_path, available_now=True, rocksdb_state=True
+    spark: SparkSession,
+    landing: str,
+    model_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Load a two-input model once by path and score each request once as it lands."""
     model = MLPRegressionModel.load(model_path)
@@ -273,12 +304,21 @@ def start_request_scoring(
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
-def start_feed_ingest(spark, landing, tables_root, checkpoint_path, available_now=True) -> StreamingQuery:
+def start_feed_ingest(
+    spark: SparkSession, landing: str, tables_root: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
     """Parse export files as they land into ``readings`` and ``quarantine`` tables, each file exactly once."""
     return split_to_tables(export_file_stream(spark, landing), route_feed, tables_root, checkpoint_path, available_now)
 
 
-def start_hourly_windows(spark, landing, table_path, checkpoint_path, available_now=True, lateness="3 days"):
+def start_hourly_windows(
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    lateness: str = "3 days",
+) -> StreamingQuery:
     """Append hourly per-car-park windows as the watermark on reading time closes them."""
     stream = hourly_occupancy_windows(reading_stream(spark, landing), lateness)
     return append_to_table(stream, table_path, checkpoint_path, available_now)
