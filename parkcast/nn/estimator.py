@@ -22,7 +22,9 @@ Training details
   mini-batches of ``ceil(batchSize / numShards)`` rows, so one round of
   steps across all shards covers about ``batchSize`` rows; parameters and
   Adam moments are then averaged by row count. A single small shard has
-  nothing to average, so its epochs all run in one job.
+  nothing to average, so its epochs all run in one job; with
+  ``epochsPerSync`` > 1, shards that fit in task memory take that many
+  local epochs per job between averagings (fewer jobs, looser sync).
 * ``standardize`` trains on inputs scaled by the training rows' mean and
   sample deviation and ``scaleLabel`` on a scaled label; both are folded
   back into the first and last layer afterwards, so the fitted model
@@ -96,6 +98,12 @@ class _TrainingParams(_NetworkParams, HasLabelCol, HasSeed):
     scaleLabel = Param(Params._dummy(), "scaleLabel", "train on a scaled label", TypeConverters.toBoolean)
     keyCol = Param(Params._dummy(), "keyCol", "unique row key for shard assignment; empty uses the row's input position",
                    TypeConverters.toString)
+    epochsPerSync = Param(
+        Params._dummy(),
+        "epochsPerSync",
+        "local epochs each shard takes between averagings, in one job (shards must fit in task memory)",
+        TypeConverters.toInt,
+    )
     checkpointPath = Param(
         Params._dummy(), "checkpointPath", "folder for per-epoch training state; empty disables resuming",
         TypeConverters.toString,
@@ -120,6 +128,7 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             standardize=False,
             scaleLabel=False,
             keyCol="",
+            epochsPerSync=1,
             checkpointPath="",
             seed=42,
         )
@@ -214,18 +223,31 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             first_epoch = 1
         local_batch = max(1, math.ceil(g(self.batchSize) / n_shards))
         epochs = list(range(first_epoch, g(self.maxEpoch) + 1))
-        if epochs and n_shards == 1 and not ckpt and scaling.rows <= training.MAX_BUFFERED_ROWS:
+        fits = scaling.rows / n_shards <= training.MAX_BUFFERED_ROWS
+        if ckpt or not fits:
+            per_job = 1
+        elif n_shards == 1:
             # One small shard: nothing to average, so every epoch runs in one job.
-            results = training.local_adam_epochs(shards, spec, theta, adam, local_batch, len(epochs))
+            per_job = max(1, len(epochs))
         else:
-            results = None
-        for n, epoch in enumerate(epochs):
-            res = results[n] if results else training.local_adam_epoch(shards, spec, theta, adam, local_batch)
-            theta = res.theta
-            adam.m, adam.v, adam.t = res.m, res.v, res.t
-            history.append((epoch, res.rows, res.loss * scaling.loss_factor))
+            per_job = max(1, g(self.epochsPerSync))
+        done = 0
+        while done < len(epochs):
+            count = min(per_job, len(epochs) - done)
+            if count == 1:
+                results = [training.local_adam_epoch(shards, spec, theta, adam, local_batch)]
+            else:
+                results = training.local_adam_epochs(shards, spec, theta, adam, local_batch, count)
+            # Between averagings the shards train apart; the last epoch's
+            # average becomes the shared state the next job starts from.
+            for res in results:
+                history.append((epochs[done], res.rows, res.loss * scaling.loss_factor))
+                done += 1
+            last = results[-1]
+            theta = last.theta
+            adam.m, adam.v, adam.t = last.m, last.v, last.t
             if ckpt:
-                _save_checkpoint(spark, ckpt, epoch, theta, adam, history)
+                _save_checkpoint(spark, ckpt, epochs[done - 1], theta, adam, history)
         fitted = scaling.to_raw(Weights.from_flat(spec, theta))
         model = MLPRegressionModel(
             inputCols=list(self.getInputCols()),

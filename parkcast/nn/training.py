@@ -426,21 +426,23 @@ def local_adam_epochs(
     local_batch: int,
     epochs: int,
 ) -> list[EpochResult]:
-    """Several epochs over a single packed shard in one job; one result per epoch.
+    """Several epochs in one job, every shard starting from the same state; one result per epoch.
 
-    With one shard there is nothing to average between epochs, so this is
-    the same computation as one job per epoch. The task keeps the shard's
-    packed blocks in memory, so callers use it only for shards of at most
-    ``MAX_BUFFERED_ROWS`` rows.
+    Each task keeps its shard's packed blocks in memory and takes ``epochs``
+    local passes; per epoch, the shards' parameters and moments are averaged
+    by row count (with one shard this is exactly one job per epoch). Callers
+    use it only for shards of at most ``MAX_BUFFERED_ROWS`` rows.
     """
     n_in = spec.inputs
     m0, v0, t0 = adam.m.copy(), adam.v.copy(), adam.t
     rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
     out_schema = pa.schema(
         [
+            ("shard", pa.int32()),
+            ("epoch", pa.int32()),
             ("rows", pa.int64()),
             ("loss", pa.float64()),
-            ("t", pa.int64()),
+            ("steps", pa.int64()),
             ("theta", pa.list_(pa.float64())),
             ("m", pa.list_(pa.float64())),
             ("v", pa.list_(pa.float64())),
@@ -448,18 +450,22 @@ def local_adam_epochs(
     )
 
     def task(batches):
+        from pyspark import TaskContext
+
         blocks = list(_unpack(batches, n_in + 1))
         if not blocks:
             return
         state = kernel.AdamState(theta.shape[0], rate, b1, b2, eps, m=m0, v=v0, t=t0)
         th = theta.copy()
-        for _ in range(epochs):
-            th, rows, loss, _steps = kernel.local_adam_pass(spec, th, state, iter(blocks), n_in, local_batch)
+        for e in range(epochs):
+            th, rows, loss, steps = kernel.local_adam_pass(spec, th, state, iter(blocks), n_in, local_batch)
             yield pa.RecordBatch.from_pydict(
                 {
+                    "shard": [TaskContext.get().partitionId()],
+                    "epoch": [e],
                     "rows": [rows],
                     "loss": [loss],
-                    "t": [state.t],
+                    "steps": [state.t - t0],
                     "theta": [th.tolist()],
                     "m": [state.m.tolist()],
                     "v": [state.v.tolist()],
@@ -468,8 +474,25 @@ def local_adam_epochs(
             )
 
     parts = shards.mapInArrow(
-        task, "rows long, loss double, t long, theta array<double>, m array<double>, v array<double>"
+        task,
+        "shard int, epoch int, rows long, loss double, steps long, theta array<double>, m array<double>, "
+        "v array<double>",
     ).collect()
     if not parts:
         raise ValueError("no training rows")
-    return [EpochResult(np.array(p.theta), np.array(p.m), np.array(p.v), p.t, p.rows, p.loss / p.rows) for p in parts]
+    results = []
+    for e in range(epochs):
+        group = sorted((p for p in parts if p.epoch == e and p.rows > 0), key=lambda p: p.shard)
+        total = sum(p.rows for p in group)
+        w = [p.rows / total for p in group]
+        results.append(
+            EpochResult(
+                sum(wi * np.array(p.theta) for wi, p in zip(w, group)),
+                sum(wi * np.array(p.m) for wi, p in zip(w, group)),
+                sum(wi * np.array(p.v) for wi, p in zip(w, group)),
+                t0 + int(round(sum(wi * p.steps for wi, p in zip(w, group)))),
+                total,
+                sum(p.loss for p in group) / total,
+            )
+        )
+    return results

@@ -85,3 +85,13 @@ def test_single_shard_epochs_in_one_job_match_one_job_per_epoch(learnable, tmp_p
     stepwise = _regressor(numShards=1, maxEpoch=4, checkpointPath=str(tmp_path / "state")).fit(learnable)
     assert np.array_equal(_params(fused), _params(stepwise))
     assert fused.history() == stepwise.history()
+
+
+def test_several_epochs_per_sync_train_and_keep_a_history(learnable):
+    model = _regressor(numShards=4, maxEpoch=6, epochsPerSync=3).fit(learnable)
+    assert [e for e, _, _ in model.history()] == list(range(1, 7))
+    assert all(rows == 6000 for _, rows, _ in model.history())
+    assert np.isfinite(_params(model)).all()
+    scored = model.transform(learnable)
+    mse = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
+    assert mse < learnable.agg(F.var_pop("label")).first()[0]
