@@ -54,3 +54,17 @@ def test_no_python_in_the_plan(spark):
     df = spark.range(5).select(*cal.calendar_columns(F.col("id")).values())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_calendar_stage_parts_and_drop_survive_save_and_load(spark, tmp_path):
+    from parkcast.stages import CalendarFeatures
+
+    stage = CalendarFeatures(inputCol="t", parts=list(cal.REFINED_PARTS), dropInput=True)
+    path = str(tmp_path / "stage")
+    stage.write().overwrite().save(path)
+    loaded = CalendarFeatures.load(path)
+    # Made-up epoch: 2020-02-29 12:34:56 UTC, a Saturday.
+    df = spark.createDataFrame([(1, 1582979696)], "id long, t long")
+    row = loaded.transform(df).first()
+    assert loaded.transform(df).columns == ["id", *cal.REFINED_PARTS]
+    assert (row.dayOfWeek, row.year, row.month, row.timeOfDay) == (7, 2020, 2, 1234)
