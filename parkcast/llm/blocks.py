@@ -12,16 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.llm.text import slices
+from parkcast.llm.text import mix, slices
 from parkcast.session import scratch_path
 
 #: Bytes of text in a block; a longer text makes a block of its own.
 BLOCK_BYTES = 8 << 20
+#: Bytes of a hash that are sent to its bucket.
+HASH_BYTES = 7
 #: A side of a join with at most this many keys may be broadcast (about 100 MB as a hash table).
 BROADCAST_KEYS = 2_000_000
 
@@ -74,6 +77,36 @@ def pack(docs: DataFrame, order: str = "doc_id") -> DataFrame:
     return spark.read.schema("block long, rows binary").parquet(path)
 
 
+class Routed:
+    """Distinct hashes dealt to buckets; ``spans`` lists those of each bucket, in the order of ``within``."""
+
+    def __init__(self, hashes: np.ndarray, buckets: int, within: np.ndarray | None = None):
+        # Other bits than those that travel pick the bucket, so that both together tell hashes apart.
+        bucket = (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable") if within is None else np.lexsort((within, bucket))
+        numbers, starts = np.unique(bucket[order], return_index=True)
+        self.hashes, self.spans = hashes, dict(zip(numbers.tolist(), np.split(order, starts[1:])))
+
+    def gather(self, replies: dict[int, bytes], read: Callable[[bytes, int], np.ndarray], kind) -> np.ndarray:
+        """One value for each hash, read from the buckets' replies."""
+        values = np.zeros(len(self.hashes), kind)
+        for number, span in self.spans.items():
+            values[span] = read(replies[number], len(span))
+        return values
+
+
+def short_hashes(hashes: np.ndarray) -> bytes:
+    """The bytes of each hash that travel to its bucket."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def wide_hashes(payload: bytes, offset: int = 0) -> np.ndarray:
+    short = np.frombuffer(payload, np.uint8, offset=offset).reshape(-1, HASH_BYTES)
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :HASH_BYTES] = short
+    return wide.view(np.uint64).ravel()
+
+
 def ask(blocks: DataFrame, questions: Callable[[pa.RecordBatch], Iterator[tuple[int, bytes]]]) -> DataFrame:
     """Let every block send one payload to each bucket that it has questions for."""
 

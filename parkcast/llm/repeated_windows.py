@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parkcast.llm import blocks as B
-from parkcast.llm.text import covered, mix, slices, split_words, texts_of, word_hashes, word_windows
+from parkcast.llm.text import covered, slices, split_words, texts_of, word_hashes, word_windows
 from parkcast.session import table_path
 
-#: Bytes of a window's hash that travel; with the bucket number, which comes from other bits, they tell windows apart.
-HASH_BYTES = 7
 #: Stands for a missing document id, which counts as the largest.
 NO_ID = np.iinfo(np.int64).max
 
@@ -45,22 +43,18 @@ class _Windows:
         # Rows are sorted by id, so a hash is first met in the smallest document of the block.
         self.distinct, first, self.inverse = np.unique(every, return_index=True, return_inverse=True)
         self.first_owner = self.owner[first]
-        bucket = (mix(self.distinct ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(buckets)).astype(np.int64)
-        self.order = np.lexsort((self.first_owner, bucket))
-        self.bucket = bucket[self.order]
-        self.numbers, self.starts = np.unique(self.bucket, return_index=True)
+        self.routed = B.Routed(self.distinct, buckets, self.first_owner)
 
     def sent(self) -> Iterator[tuple[int, bytes]]:
-        for number, span in zip(self.numbers, np.split(self.order, self.starts[1:])):
+        for number, span in self.routed.spans.items():
             owners, counts = np.unique(self.first_owner[span], return_counts=True)
-            short = self.distinct[span].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-            yield int(number), np.int64(len(owners)).tobytes() + self.ids[owners].tobytes() + counts.astype(np.int32).tobytes() + short.tobytes()
+            head = np.int64(len(owners)).tobytes() + self.ids[owners].tobytes() + counts.astype(np.int32).tobytes()
+            yield number, head + B.short_hashes(self.distinct[span])
 
     def repeats(self, replies: dict[int, bytes]) -> np.ndarray:
         """For each window, whether a document with a smaller id has it."""
-        earlier = np.zeros(len(self.distinct), bool)
-        for number, span in zip(self.numbers, np.split(self.order, self.starts[1:])):
-            earlier[span] = np.unpackbits(np.frombuffer(replies[int(number)], np.uint8), count=len(span)).astype(bool)
+        read = lambda reply, n: np.unpackbits(np.frombuffer(reply, np.uint8), count=n)
+        earlier = self.routed.gather(replies, read, bool)
         return earlier[self.inverse] | (self.ids[self.owner] > self.ids[self.first_owner][self.inverse])
 
 
@@ -71,10 +65,7 @@ def _earlier(payloads: list[bytes]) -> list[bytes]:
         n = int(np.frombuffer(payload, np.int64, 1)[0])
         owners = np.frombuffer(payload, np.int64, n, 8)
         counts = np.frombuffer(payload, np.int32, n, 8 + 8 * n)
-        short = np.frombuffer(payload, np.uint8, offset=8 + 12 * n).reshape(-1, HASH_BYTES)
-        wide = np.zeros((len(short), 8), np.uint8)
-        wide[:, :HASH_BYTES] = short
-        hashes.append(wide.view(np.uint64).ravel())
+        hashes.append(B.wide_hashes(payload, 8 + 12 * n))
         ids.append(np.repeat(owners, counts))
     every, owner = np.concatenate(hashes), np.concatenate(ids)
     order = np.argsort(every)
