@@ -135,18 +135,23 @@ def answer(asked: DataFrame, answers: Callable[[list[bytes]], list[bytes]]) -> D
 def conclude(
     blocks: DataFrame,
     replies: DataFrame,
-    work: Callable[[pa.RecordBatch, dict[int, bytes]], Iterator[pa.RecordBatch]],
+    work: Callable[..., Iterator[pa.RecordBatch]],
     schema,
+    with_block: bool = False,
 ) -> DataFrame:
-    """Bring the replies back to their blocks and let ``work`` finish the rows."""
+    """Bring the replies back to their blocks and let ``work(rows, replies)`` finish the rows.
+
+    ``with_block`` gives ``work`` the block's number as well.
+    """
     back = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "reply")).alias("replies"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, got in zip(batch["rows"], batch["replies"]):
-                yield from work(_unpack(rows.as_py()), {x["bucket"]: x["reply"] for x in got.as_py() or ()})
+            for block, rows, got in zip(batch["block"].to_pylist(), batch["rows"], batch["replies"]):
+                replies = {x["bucket"]: x["reply"] for x in got.as_py() or ()}
+                yield from work(_unpack(rows.as_py()), replies, *[block] * with_block)
 
-    return blocks.join(back, "block", "left").select("rows", "replies").mapInArrow(run, schema)
+    return blocks.join(back, "block", "left").select("block", "rows", "replies").mapInArrow(run, schema)
 
 
 def bucket_count(spark: SparkSession, blocks: DataFrame, per_block: int = 1) -> int:

@@ -40,10 +40,10 @@ ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     values = values ^ (values >> np.uint64(33))
-    values = values * np.uint64(0xFF51AFD7ED558CCD)
-    values ^= values >> np.uint64(33)
-    values *= np.uint64(0xC4CEB9FE1A85EC53)
-    return values ^ (values >> np.uint64(33))
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        values *= np.uint64(factor)
+        values ^= values >> np.uint64(33)
+    return values
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -81,8 +81,11 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` consecutive values."""
     if len(values) < width:
         return np.zeros(0, np.uint64)
-    starts = np.arange(len(values) - width + 1)
-    return span_hash(prefix_sums(values), starts, starts + width)
+    sums = prefix_sums(values)
+    spans = sums[width:] - sums[:-width]
+    spans *= powers(len(spans))[1]
+    spans += np.uint64(width)
+    return mix(spans)
 
 
 class Texts(NamedTuple):
