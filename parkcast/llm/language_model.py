@@ -33,6 +33,8 @@ SHARD_ROWS = 2_000_000
 GATHERED = 2_000_000
 #: Share of held-out trusted documents of a language that pass its limit.
 QUANTILE = 0.998
+#: A limit is widened by this many usual spreads over the root of the number of texts that it rests on.
+MARGIN = 4
 #: Bytes at a language's usual rate that are added to each document, so that a few words can't decide.
 PRIOR_BYTES = 300
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -206,8 +208,9 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     loss = lambda rate: -(F.col("log_p") + PRIOR_BYTES * rate) / (F.col("size") + PRIOR_BYTES)
     held = held.join(rates, "language").withColumn("loss", loss(F.col("rate")))
     highest = F.percentile("loss", F.lit(QUANTILE))
-    limits = stored(held.groupBy("language").agg(F.first("rate").alias("rate"), highest.alias("highest")), "limits")
-    limit_of_all = held.agg(highest).first()[0]
+    spread, limit_of_all = held.agg(F.percentile(F.col("loss") + F.col("rate"), F.lit(QUANTILE)), highest).first()
+    margin = F.lit(spread).cast("double") * MARGIN / F.sqrt(F.count("*"))
+    limits = stored(held.groupBy("language").agg(F.first("rate").alias("rate"), (highest + margin).alias("highest")), "limits")
 
     judged = by_keys(score(docs, model).withColumn("language", language), limits, "language", "left").withColumn("size", size)
     own = loss(F.coalesce("rate", F.lit(usual).cast("double")))

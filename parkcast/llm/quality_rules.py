@@ -25,6 +25,8 @@ from parkcast.session import table_path
 SLOTS = 1 << 14
 #: Share of held-out trusted documents that fall below the limit on the score.
 QUANTILE = 0.002
+#: The limit is lowered by this many usual spreads over the root of the number of texts that it rests on.
+MARGIN = 4
 #: N-grams of average score that are added to each document, so that a few words can't decide.
 PRIOR_NGRAMS = 60
 #: Fewest words, and highest percentage of words in repeated windows, that a text may have.
@@ -134,7 +136,8 @@ def judge_by_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     inputs = with_role(docs.select("doc_id", "text"), trusted)
     ratios = likelihood_ratios(inputs)
     held = stored(measure(inputs.filter("role = 'held'").select("text"), ratios).select("n_words", "score"), "held-out-scores")
-    limit = held.filter(F.col("n_words") >= MIN_WORDS).agg(F.percentile("score", F.lit(QUANTILE))).first()[0]
+    low, middle = F.percentile("score", F.lit(QUANTILE)), F.percentile("score", F.lit(0.5))
+    limit = held.filter(F.col("n_words") >= MIN_WORDS).agg(low - (middle - low) * MARGIN / F.sqrt(F.count("*"))).first()[0]
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     judged = measure(docs, ratios).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated)
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.lit(limit).cast("double"), F.lit(True)))
