@@ -12,25 +12,21 @@ round-trips doubles exactly) and restored from the path alone.
 Training details
 ----------------
 * Rows with a null input or label are rejected before anything else.
-* Shards: rows are hash-partitioned into ``numShards`` partitions (by
-  default one per 100,000 rows, at most the default parallelism) by a
-  seeded hash of ``keyCol`` (or of the row's input position) and sorted by that hash,
-  so shard contents and order, and therefore a seeded fit, repeat exactly on
-  the same data. Each shard is packed into float64 blocks and persisted, so
-  epochs read it without converting rows again.
+* Shards: rows are hash-partitioned by a seeded hash of ``keyCol`` (or of the
+  row's input position) and sorted by it, one shard for each ``rowsPerShard``
+  rows whatever the cluster, so a seeded fit repeats on the same data. The
+  table is read once and packed into float64 blocks, which are persisted.
 * Each epoch is one Spark job: every shard takes Adam steps on consecutive
-  mini-batches of ``ceil(batchSize / numShards)`` rows, so one round of
-  steps across all shards covers about ``batchSize`` rows; parameters and
-  Adam moments are then averaged by row count. A single small shard has
-  nothing to average, so its epochs all run in one job; with
-  ``epochsPerSync`` > 1, shards that fit in task memory take that many
-  local epochs per job between averagings (fewer jobs, looser sync).
+  mini-batches of ``batchSize`` rows; parameters and Adam moments are then
+  averaged by row count. A single shard has nothing to average, so its epochs
+  run in one job.
 * ``standardize`` trains on inputs scaled by the training rows' mean and
   sample deviation and ``scaleLabel`` on a scaled label; both are folded
   back into the first and last layer afterwards, so the fitted model
   always takes raw inputs and predicts raw labels.
 * ``checkpointPath`` saves the training state after every epoch; a later
-  ``fit`` with the same path resumes after the last saved epoch.
+  ``fit`` with the same path resumes after the last saved epoch. A state of
+  another network, other settings or other data is refused.
 """
 
 from __future__ import annotations
@@ -59,12 +55,6 @@ from parkcast.nn.network import (
 )
 
 
-# Training rows per shard when the shard count is left to the estimator: enough
-# rows for many local steps per epoch, few enough that every core has a shard
-# once the data is large.
-ROWS_PER_SHARD = 100_000
-
-
 class _NetworkParams(HasInputCols, HasPredictionCol):
     layers = Param(
         Params._dummy(),
@@ -85,25 +75,18 @@ class _TrainingParams(_NetworkParams, HasLabelCol, HasSeed):
         typeConverter=TypeConverters.identity,
     )
     maxEpoch = Param(Params._dummy(), "maxEpoch", "passes over the training rows", TypeConverters.toInt)
-    batchSize = Param(Params._dummy(), "batchSize", "rows per Adam step across all shards", TypeConverters.toInt)
+    batchSize = Param(Params._dummy(), "batchSize", "rows per Adam step", TypeConverters.toInt)
     stepSize = Param(Params._dummy(), "stepSize", "Adam learning rate", TypeConverters.toFloat)
     beta1 = Param(Params._dummy(), "beta1", "Adam first-moment decay", TypeConverters.toFloat)
     beta2 = Param(Params._dummy(), "beta2", "Adam second-moment decay", TypeConverters.toFloat)
     epsilon = Param(Params._dummy(), "epsilon", "Adam denominator offset", TypeConverters.toFloat)
-    numShards = Param(
-        Params._dummy(), "numShards", "partitions that train in parallel; 0 sizes them from the row count",
-        TypeConverters.toInt,
+    rowsPerShard = Param(
+        Params._dummy(), "rowsPerShard", "training rows that take their steps in one task", TypeConverters.toInt
     )
     standardize = Param(Params._dummy(), "standardize", "train on standardised inputs", TypeConverters.toBoolean)
     scaleLabel = Param(Params._dummy(), "scaleLabel", "train on a scaled label", TypeConverters.toBoolean)
     keyCol = Param(Params._dummy(), "keyCol", "unique row key for shard assignment; empty uses the row's input position",
                    TypeConverters.toString)
-    epochsPerSync = Param(
-        Params._dummy(),
-        "epochsPerSync",
-        "local epochs each shard takes between averagings, in one job (shards must fit in task memory)",
-        TypeConverters.toInt,
-    )
     checkpointPath = Param(
         Params._dummy(), "checkpointPath", "folder for per-epoch training state; empty disables resuming",
         TypeConverters.toString,
@@ -124,11 +107,10 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             beta1=0.9,
             beta2=0.999,
             epsilon=1e-8,
-            numShards=0,
+            rowsPerShard=100_000,
             standardize=False,
             scaleLabel=False,
             keyCol="",
-            epochsPerSync=1,
             checkpointPath="",
             seed=42,
         )
@@ -178,76 +160,68 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
         key = self.getOrDefault(self.keyCol)
         keep = inputs + [label] + ([key] if key and key not in inputs + [label] else [])
         rows = dataset.select(*keep).dropna(subset=inputs + [label])
-        scaling = _Scaling.fit(
-            rows,
-            inputs,
-            label,
-            self.getOrDefault(self.standardize),
-            self.getOrDefault(self.scaleLabel),
-            spec.layers[-1].activation,
-        )
-        n_shards = self.getOrDefault(self.numShards) or max(
-            1, min(spark.sparkContext.defaultParallelism, math.ceil(scaling.rows / ROWS_PER_SHARD))
-        )
-        seed = int(self.getOrDefault(self.seed))
         # Without a key, the row's position in its input partition spreads even
         # identical rows evenly; it repeats on the same input partitioning.
+        seed = int(self.getOrDefault(self.seed))
         order = F.xxhash64(F.lit(seed), F.col(key) if key else F.monotonically_increasing_id())
-        frame = training.training_frame(
-            rows, scaling.input_exprs(inputs), scaling.label_expr(label), [order.alias("_order")]
-        )
+        frame = training.training_frame(rows, [F.col(c) for c in inputs], F.col(label), [order.alias("_order")])
+        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        n_shards = max(1, math.ceil(frame.count() / self.getOrDefault(self.rowsPerShard)))
         x_names = [c for c in frame.columns if c.startswith("x")]
         shards = training.pack_blocks(
             frame.repartition(n_shards, "_order").sortWithinPartitions("_order", *x_names, "y").drop("_order")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            model = self._train(spark, spec, shards, scaling, n_shards)
+            count, means, deviations = training.column_moments(shards, len(inputs) + 1, n_shards)
+            frame.unpersist()
+            scaling = _Scaling(
+                count,
+                means,
+                deviations,
+                self.getOrDefault(self.standardize),
+                self.getOrDefault(self.scaleLabel),
+                spec.layers[-1].activation,
+            )
+            return self._train(spark, spec, shards, scaling, n_shards)
         finally:
+            frame.unpersist()
             shards.unpersist()
-        return model
+
+    def _identity(self, spec: NetSpec, scaling: _Scaling) -> dict:
+        """What a saved training state must agree with to be resumed."""
+        g = self.getOrDefault
+        names = ("inputCols", "labelCol", "seed", "batchSize", "rowsPerShard", "stepSize", "standardize", "scaleLabel")
+        data = {"rows": scaling.rows, "means": scaling.means.tolist(), "deviations": scaling.deviations.tolist()}
+        return {"layers": spec.to_json()} | {name: g(getattr(self, name)) for name in names} | data
 
     def _train(self, spark, spec, shards, scaling, n_shards) -> MLPRegressionModel:
         g = self.getOrDefault
         ckpt = g(self.checkpointPath)
+        identity = self._identity(spec, scaling)
         state = _load_checkpoint(spark, ckpt) if ckpt else None
         if state is not None:
+            _check_identity(state["identity"], identity)
+            scaling.means, scaling.deviations = (np.array(state["identity"][k]) for k in ("means", "deviations"))
             theta = np.array(state["theta"])
-            adam = kernel.AdamState(theta.shape[0], g(self.stepSize), g(self.beta1), g(self.beta2), g(self.epsilon),
-                                    m=state["m"], v=state["v"], t=state["t"])
+            moments = {k: state[k] for k in ("m", "v", "t")}
             history = [tuple(h) for h in state["history"]]
-            first_epoch = state["epoch"] + 1
+            done = state["epoch"]
         else:
             theta = self._start_weights(spec, scaling).flat()
-            adam = kernel.AdamState(theta.shape[0], g(self.stepSize), g(self.beta1), g(self.beta2), g(self.epsilon))
-            history = []
-            first_epoch = 1
-        local_batch = max(1, math.ceil(g(self.batchSize) / n_shards))
-        epochs = list(range(first_epoch, g(self.maxEpoch) + 1))
-        fits = scaling.rows / n_shards <= training.MAX_BUFFERED_ROWS
-        if ckpt or not fits:
-            per_job = 1
-        elif n_shards == 1:
-            # One small shard: nothing to average, so every epoch runs in one job.
-            per_job = max(1, len(epochs))
-        else:
-            per_job = max(1, g(self.epochsPerSync))
-        done = 0
-        while done < len(epochs):
-            count = min(per_job, len(epochs) - done)
-            if count == 1:
-                results = [training.local_adam_epoch(shards, spec, theta, adam, local_batch)]
-            else:
-                results = training.local_adam_epochs(shards, spec, theta, adam, local_batch, count)
-            # Between averagings the shards train apart; the last epoch's
-            # average becomes the shared state the next job starts from.
+            moments, history, done = {}, [], 0
+        adam = kernel.AdamState(theta.shape[0], g(self.stepSize), g(self.beta1), g(self.beta2), g(self.epsilon), **moments)
+        while done < g(self.maxEpoch):
+            count = g(self.maxEpoch) - done if n_shards == 1 and not ckpt else 1
+            results = training.adam_epochs(
+                shards, n_shards, spec, theta, adam, g(self.batchSize), scaling.shift, scaling.scale, count
+            )
             for res in results:
-                history.append((epochs[done], res.rows, res.loss * scaling.loss_factor))
                 done += 1
-            last = results[-1]
-            theta = last.theta
-            adam.m, adam.v, adam.t = last.m, last.v, last.t
+                history.append((done, res.rows, res.loss * scaling.loss_factor))
+            theta = results[-1].theta
+            adam.m, adam.v, adam.t = results[-1].m, results[-1].v, results[-1].t
             if ckpt:
-                _save_checkpoint(spark, ckpt, epochs[done - 1], theta, adam, history)
+                _save_checkpoint(spark, ckpt, done, theta, adam, history, identity)
         fitted = scaling.to_raw(Weights.from_flat(spec, theta))
         model = MLPRegressionModel(
             inputCols=list(self.getInputCols()),
@@ -301,68 +275,46 @@ class MLPRegressionModel(Model, _NetworkParams, DefaultParamsReadable, DefaultPa
 
 
 class _Scaling:
-    def __init__(self, rows, mu, sd, y_mu, y_sd, standardize, scale_label, output_activation):
-        self.rows = rows
-        self.mu, self.sd = mu, sd
-        self.y_mu, self.y_sd = y_mu, y_sd
+    """Shift and scale of the input columns and the label, from their moments."""
+
+    def __init__(self, rows, means, deviations, standardize, scale_label, output_activation):
+        self.rows, self.means, self.deviations = rows, means, deviations
         self.standardize, self.scale_label = standardize, scale_label
         self.center_label = scale_label and output_activation == "linear"
 
-    @staticmethod
-    def fit(rows: DataFrame, inputs, label, standardize, scale_label, output_activation) -> _Scaling:
-        n = len(inputs)
-        mu, sd, y_mu, y_sd = np.zeros(n), np.ones(n), 0.0, 1.0
-        aggs = [F.avg(F.col(c).cast("double")) for c in inputs + [label]]
-        aggs += [F.stddev_samp(F.col(c).cast("double")) for c in inputs + [label]]
-        r = rows.agg(F.count(F.lit(1)), *aggs).first()
-        count, means, sds = r[0], list(r[1 : n + 2]), list(r[n + 2 :])
-        if standardize or scale_label:
-
-            def fix(s):
-                return 1.0 if s is None or not math.isfinite(s) or s == 0.0 else float(s)
-
-            if standardize:
-                mu = np.array([m or 0.0 for m in means[:n]], dtype=np.float64)
-                sd = np.array([fix(s) for s in sds[:n]], dtype=np.float64)
-            if scale_label:
-                y_mu, y_sd = float(means[n] or 0.0), fix(sds[n])
-        return _Scaling(count, mu, sd, y_mu, y_sd, standardize, scale_label, output_activation)
+    @property
+    def _used(self) -> np.ndarray:
+        return np.array([self.standardize] * (len(self.means) - 1) + [self.scale_label])
 
     @property
-    def loss_factor(self) -> float:
-        return self.y_sd**2 if self.scale_label else 1.0
+    def shift(self) -> np.ndarray:
+        centered = self._used
+        centered[-1] = self.center_label
+        return np.where(centered, self.means, 0.0)
 
-    def input_exprs(self, inputs):
-        if not self.standardize:
-            return [F.col(c) for c in inputs]
-        return [(F.col(c).cast("double") - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(inputs, self.mu, self.sd)]
+    @property
+    def scale(self) -> np.ndarray:
+        usable = self._used & np.isfinite(self.deviations) & (self.deviations > 0)
+        return np.where(usable, self.deviations, 1.0)
 
-    def label_expr(self, label):
-        y = F.col(label).cast("double")
-        if not self.scale_label:
-            return y
-        return (y - F.lit(self.y_mu if self.center_label else 0.0)) / F.lit(self.y_sd)
+    @property
+    def loss_factor(self) -> float:
+        return float(self.scale[-1] ** 2)
 
     def to_scaled(self, w: Weights) -> Weights:
-        w = w.copy()
-        if self.standardize:
-            w.b[0] = w.b[0] + self.mu @ w.W[0]
-            w.W[0] = w.W[0] * self.sd[:, None]
-        if self.scale_label:
-            shift = self.y_mu if self.center_label else 0.0
-            w.W[-1] = w.W[-1] / self.y_sd
-            w.b[-1] = (w.b[-1] - shift) / self.y_sd
+        w, shift, scale = w.copy(), self.shift, self.scale
+        w.b[0] = w.b[0] + shift[:-1] @ w.W[0]
+        w.W[0] = w.W[0] * scale[:-1, None]
+        w.W[-1] = w.W[-1] / scale[-1]
+        w.b[-1] = (w.b[-1] - shift[-1]) / scale[-1]
         return w
 
     def to_raw(self, w: Weights) -> Weights:
-        w = w.copy()
-        if self.scale_label:
-            shift = self.y_mu if self.center_label else 0.0
-            w.W[-1] = w.W[-1] * self.y_sd
-            w.b[-1] = w.b[-1] * self.y_sd + shift
-        if self.standardize:
-            w.W[0] = w.W[0] / self.sd[:, None]
-            w.b[0] = w.b[0] - self.mu @ w.W[0]
+        w, shift, scale = w.copy(), self.shift, self.scale
+        w.W[-1] = w.W[-1] * scale[-1]
+        w.b[-1] = w.b[-1] * scale[-1] + shift[-1]
+        w.W[0] = w.W[0] / scale[:-1, None]
+        w.b[0] = w.b[0] - shift[:-1] @ w.W[0]
         return w
 
 
@@ -371,8 +323,9 @@ class _Scaling:
 # ---------------------------------------------------------------------------
 
 
-def _save_checkpoint(spark: SparkSession, path: str, epoch: int, theta, adam, history) -> None:
+def _save_checkpoint(spark: SparkSession, path: str, epoch: int, theta, adam, history, identity) -> None:
     state = {
+        "identity": identity,
         "epoch": epoch,
         "theta": np.asarray(theta).tolist(),
         "m": adam.m.tolist(),
@@ -385,6 +338,19 @@ def _save_checkpoint(spark: SparkSession, path: str, epoch: int, theta, adam, hi
     )
 
 
+def _check_identity(saved: dict, own: dict) -> None:
+    """Refuse to resume a state that another network, other settings or other data left."""
+
+    def same(a, b) -> bool:
+        if isinstance(a, list) and isinstance(b, list | tuple):
+            return len(a) == len(b) and all(map(same, a, b))
+        return math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) else a == b
+
+    other = [name for name, value in own.items() if not same(saved.get(name), value)]
+    if other:
+        raise ValueError(f"the saved training state differs in {', '.join(other)}; choose another checkpointPath")
+
+
 def _load_checkpoint(spark: SparkSession, path: str) -> dict | None:
     try:
         saved = spark.read.text(path.rstrip("/"))

@@ -137,40 +137,3 @@ def local_adam_pass(
     if pending:
         run(np.concatenate(pending_X), np.concatenate(pending_y))
     return theta, rows, loss_sum, steps
-
-
-def batch_ordered_adam(spec: NetSpec, theta: np.ndarray, adam: AdamState, record_batches, n_inputs: int):
-    """One Adam step per mini-batch over rows ``[x0.., y, batch]`` sorted by batch.
-
-    Rows of a batch are gathered until the batch number changes, so only
-    one mini-batch is held at a time. Returns the parameters and per-batch
-    ``(batch, rows, mean squared error before the step)``.
-    """
-    history = []
-    current, pending = None, []
-
-    def step():
-        nonlocal theta
-        m = np.concatenate(pending)
-        grad, sse = sse_gradient(spec, theta, m[:, :n_inputs], m[:, n_inputs])
-        theta = adam.step(theta, grad / m.shape[0])
-        history.append((current, m.shape[0], sse / m.shape[0]))
-
-    for rb in record_batches:
-        if rb.num_rows == 0:
-            continue
-        m = np.column_stack([rb.column(i).to_numpy(zero_copy_only=False) for i in range(n_inputs + 2)]).astype(
-            np.float64
-        )
-        ids = m[:, n_inputs + 1]
-        starts = np.concatenate([[0], np.flatnonzero(np.diff(ids)) + 1])
-        for s0, piece in zip(starts, np.split(m[:, : n_inputs + 1], starts[1:])):
-            k = int(ids[s0])
-            if current is not None and k != current:
-                step()
-                pending = []
-            current = k
-            pending.append(piece)
-    if pending:
-        step()
-    return theta, history

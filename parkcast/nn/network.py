@@ -121,22 +121,6 @@ def glorot_uniform(spec: NetSpec, seed: int) -> Weights:
 # ---------------------------------------------------------------------------
 
 
-def load_net_spec(net_layers: DataFrame, net: str) -> NetSpec:
-    """The architecture of ``net``; the table holds one row per layer, so this reads a handful of rows."""
-    rows = (
-        net_layers.filter(F.col("net") == net)
-        .select("layer", "fan_in", "fan_out", "activation")
-        .dropDuplicates(["layer"])
-        .orderBy("layer")
-        .collect()
-    )
-    if not rows:
-        raise ValueError(f"network {net!r} is not defined")
-    if [r.layer for r in rows] != list(range(1, len(rows) + 1)):
-        raise ValueError(f"network {net!r} has layers {[r.layer for r in rows]}, expected 1..{len(rows)}")
-    return NetSpec(net, tuple(LayerSpec(r.fan_in, r.fan_out, r.activation) for r in rows))
-
-
 def weight_rows_problem(spec: NetSpec | None, rows: list) -> str | None:
     """First reason the layer rows do not fit ``spec``, or None; same checks and order as the table report."""
     if spec is None:

@@ -1,20 +1,12 @@
-"""Distributed passes over a training table: gradients, Adam steps and epochs.
+"""Distributed passes over a training table: column moments, gradients and Adam epochs.
 
 The training rows never leave the executors. Each pass is one Spark job in
-which every task runs the NumPy kernel over its own rows and returns one
-small record (parameter-sized, not row-sized); the driver combines the
-records, which number at most the partitions of the table.
-
-Two ways to run mini-batch Adam:
-
-* ``synchronous_adam``: the exact sequential algorithm, one step per
-  mini-batch in a fixed order. The batch table is written once in chunks of
-  consecutive batches; each job walks one bounded chunk in order inside one
-  task and hands the optimiser state to the next job.
-* ``local_adam_epoch``: one job per epoch (or per sync); every shard takes
-  local Adam steps on ``batch_size / shards`` rows at a time and the driver
-  averages parameters and moments by row count (local SGD / model
-  averaging). It is far cheaper in jobs and is what the estimator uses.
+which every task runs the NumPy kernel over its own rows and makes one vector
+of sums, as long as the network has parameters. The vectors are added up on the
+executors in the order of their partitions, so the driver gets a single row.
+
+In ``adam_epochs`` every shard takes mini-batch Adam steps of its own from the
+same start, and the resulting parameters and moments are averaged by row count.
 """
 
 from __future__ import annotations
@@ -24,17 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkcast.nn import kernel
 from parkcast.nn.network import NetSpec
 
-_GRAD_SCHEMA = "rows long, sse double, grad array<double>"
-_EPOCH_SCHEMA = (
-    "shard int, rows long, loss double, steps long, theta array<double>, m array<double>, v array<double>"
-)
+_SUMS_SCHEMA = "part int, sums array<double>"
+# Vectors that one task adds up; more of them are added in several levels.
+FAN_IN = 256
 
 
 def training_frame(
@@ -52,146 +43,34 @@ def _input_names(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("x") and c[1:].isdigit()]
 
 
-def gradient_pass(data: DataFrame, spec: NetSpec, theta: np.ndarray) -> tuple[np.ndarray, float, int]:
-    """Gradient of the summed squared error over every row of ``data``, that sum and the row count."""
-    names = _input_names(data)
-    n_in = len(names)
-    frame = data.select(*names, "y")
-
-    def task(batches):
-        grad = np.zeros(theta.shape[0])
-        sse, rows = 0.0, 0
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            X = np.column_stack([rb.column(i).to_numpy(zero_copy_only=False) for i in range(n_in)]).astype(
-                np.float64
-            )
-            y = rb.column(n_in).to_numpy(zero_copy_only=False).astype(np.float64)
-            g, s = kernel.sse_gradient(spec, theta, X, y)
-            grad += g
-            sse += s
-            rows += len(y)
-        yield pa.RecordBatch.from_pydict(
-            {"rows": [rows], "sse": [sse], "grad": [grad.tolist()]},
-            schema=pa.schema([("rows", pa.int64()), ("sse", pa.float64()), ("grad", pa.list_(pa.float64()))]),
-        )
-
-    parts = frame.mapInArrow(task, _GRAD_SCHEMA).collect()
-    grad = np.zeros(theta.shape[0])
-    sse, rows = 0.0, 0
-    for p in parts:
-        grad += np.array(p.grad)
-        sse += p.sse
-        rows += p.rows
-    return grad, sse, rows
-
-
-def mean_gradient(data: DataFrame, spec: NetSpec, theta: np.ndarray) -> tuple[np.ndarray, float, int]:
-    """Gradient of the mean squared error, the mean squared error and the row count."""
-    grad, sse, rows = gradient_pass(data, spec, theta)
-    if rows == 0:
-        raise ValueError("no training rows")
-    return grad / rows, sse / rows, rows
-
-
-def full_batch_adam(
-    data: DataFrame, spec: NetSpec, theta: np.ndarray, steps: int, adam: kernel.AdamState
-) -> np.ndarray:
-    """``steps`` Adam steps, each on the gradient over all rows at the current parameters."""
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(steps):
-        grad, _, _ = mean_gradient(data, spec, theta)
-        theta = adam.step(theta, grad)
-    data.unpersist()
-    return theta
+def _sums(values: np.ndarray, part: int | None = None) -> pa.RecordBatch:
+    """One task's vector, numbered by its partition unless ``part`` is given."""
+    part = TaskContext.get().partitionId() if part is None else part
+    schema = pa.schema([("part", pa.int32()), ("sums", pa.list_(pa.float64()))])
+    return pa.RecordBatch.from_pydict({"part": [part], "sums": [values.tolist()]}, schema=schema)
 
 
-# Consecutive mini-batches walked by one job of ``synchronous_adam``: a
-# bounded slice of the epoch (32 batches of 2,048 rows is 65,536 rows).
-BATCHES_PER_CHUNK = 32
+def _add_up(parts: DataFrame, size: int, tasks: int = FAN_IN**2) -> np.ndarray:
+    """Sum of the tasks' vectors, added on the executors in partition order."""
 
+    def add(table: pa.Table) -> pa.Table:
+        ordered = table.sort_by("part")
+        total = np.zeros(len(ordered["sums"][0]))
+        for sums in ordered["sums"]:
+            total += sums.values.to_numpy()
+        return pa.Table.from_batches([_sums(total, ordered["part"][0].as_py() // FAN_IN)])
 
-def write_batch_table(frame: DataFrame, path: str, batches_per_chunk: int = BATCHES_PER_CHUNK) -> None:
-    """Write a batch-numbered table (``x0.., y, batch``) for ``synchronous_adam``.
+    while tasks > 1:
+        parts = parts.groupBy(F.floor(F.col("part") / FAN_IN).alias("group")).applyInArrow(add, _SUMS_SCHEMA)
+        tasks = -(-tasks // FAN_IN)
+    row = parts.first()
+    return np.array(row["sums"]) if row else np.zeros(size)
 
-    Consecutive batches are grouped into chunk directories of
-    ``batches_per_chunk`` batches, one file each, sorted by batch, so one
-    job reads exactly one chunk.
-    """
-    (
-        frame.withColumn("chunk", F.floor(F.col("batch") / batches_per_chunk).cast("long"))
-        .repartition("chunk")
-        .sortWithinPartitions("batch")
-        .write.mode("overwrite")
-        .partitionBy("chunk")
-        .parquet(path)
-    )
-
-
-def synchronous_adam(
-    batches_path: str,
-    spark,
-    spec: NetSpec,
-    theta: np.ndarray,
-    adam: kernel.AdamState,
-    batches: int,
-    batches_per_chunk: int = BATCHES_PER_CHUNK,
-) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
-    """Exact sequential mini-batch Adam: one step per batch, in batch-number order.
-
-    Each job reads one chunk of consecutive batches (a bounded slice, read
-    by a single task in batch order) and takes that chunk's steps, starting
-    from the parameters and moments the previous job returned; the next
-    chunk's job continues from there. Returns the parameters and per-batch
-    ``(batch, rows, loss before the step)``.
-    """
-    table = spark.read.parquet(batches_path)
-    names = _input_names(table)
-    n_in = len(names)
-    history: list[tuple[int, int, float]] = []
-    rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
-    out_schema = pa.schema(
-        [
-            ("theta", pa.list_(pa.float64())),
-            ("m", pa.list_(pa.float64())),
-            ("v", pa.list_(pa.float64())),
-            ("t", pa.int64()),
-            ("history", pa.list_(pa.list_(pa.float64()))),
-        ]
-    )
-    for chunk in range(-(-batches // batches_per_chunk)):
-        start_theta, m0, v0, t0 = theta.copy(), adam.m.copy(), adam.v.copy(), adam.t
-
-        def task(record_batches, start_theta=start_theta, m0=m0, v0=v0, t0=t0):
-            state = kernel.AdamState(start_theta.shape[0], rate, b1, b2, eps, m=m0, v=v0, t=t0)
-            th, steps = kernel.batch_ordered_adam(spec, start_theta, state, record_batches, n_in)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "theta": [th.tolist()],
-                    "m": [state.m.tolist()],
-                    "v": [state.v.tolist()],
-                    "t": [state.t],
-                    "history": [[list(h) for h in steps]],
-                },
-                schema=out_schema,
-            )
 
-        part = (
-            table.filter(F.col("chunk") == chunk)
-            .select(*names, "y", "batch")
-            .coalesce(1)
-            .sortWithinPartitions("batch")
-        )
-        result = part.mapInArrow(task, "theta array<double>, m array<double>, v array<double>, t long, "
-                                 "history array<array<double>>").collect()
-        if not result:
-            continue
-        r = result[0]
-        theta = np.array(r.theta)
-        adam.m, adam.v, adam.t = np.array(r.m), np.array(r.v), int(r.t)
-        history += [(int(k), int(n), float(loss)) for k, n, loss in r.history]
-    return theta, history
+def gradient_pass(data: DataFrame, spec: NetSpec, theta: np.ndarray) -> tuple[np.ndarray, float, int]:
+    """Gradient of the summed squared error over every row of ``data``, that sum and the row count."""
+    stats = evaluation_pass(data, [NetToEvaluate(spec, theta, list(range(spec.inputs)))], gradients=True)[0][0]
+    return stats.grad, stats.sse, stats.rows
 
 
 @dataclass
@@ -249,66 +128,69 @@ def _unpack(batches, width: int):
             yield _Block(np.frombuffer(blob, dtype=np.float64).reshape(int(n), width))
 
 
-def local_adam_epoch(
+def column_moments(shards: DataFrame, width: int, tasks: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and sample deviations of the packed columns."""
+
+    def moments(center: np.ndarray) -> np.ndarray:
+        def task(batches):
+            total = np.zeros(1 + 2 * width)
+            for block in _unpack(batches, width):
+                apart = block.matrix - center
+                total += np.concatenate([[len(apart)], apart.sum(axis=0), (apart**2).sum(axis=0)])
+            yield _sums(total)
+
+        return _add_up(shards.mapInArrow(task, _SUMS_SCHEMA), 1 + 2 * width, tasks)
+
+    total = moments(np.zeros(width))
+    rows = int(total[0])
+    if rows == 0:
+        return 0, np.zeros(width), np.zeros(width)
+    means = total[1 : width + 1] / rows
+    # A second pass around the means keeps the digits that large values would lose.
+    return rows, means, np.sqrt(moments(means)[width + 1 :] / max(1, rows - 1))
+
+
+def adam_epochs(
     shards: DataFrame,
+    tasks: int,
     spec: NetSpec,
     theta: np.ndarray,
     adam: kernel.AdamState,
-    local_batch: int,
-) -> EpochResult:
-    """One pass in which every shard (partition) takes local Adam steps; results averaged by rows.
+    batch_size: int,
+    shift: np.ndarray,
+    scale: np.ndarray,
+    epochs: int = 1,
+) -> list[EpochResult]:
+    """Epochs of Adam steps on ``batch_size`` rows in every packed shard, averaged by rows after each.
 
-    ``shards`` is either a frame of ``x0.., y`` columns or its packed form
-    from ``pack_blocks``.
+    Columns are shifted and scaled on the way into the network. Several epochs
+    in one job keep the shard in memory and don't exchange parameters between
+    them, which leaves a single shard's result the same.
     """
-    packed = shards.columns == ["rows", "block"]
-    n_in = spec.inputs
-    frame = shards if packed else shards.select(*_input_names(shards), "y")
+    size, n_in = len(theta), spec.inputs
     m0, v0, t0 = adam.m.copy(), adam.v.copy(), adam.t
     rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
-    out_schema = pa.schema(
-        [
-            ("shard", pa.int32()),
-            ("rows", pa.int64()),
-            ("loss", pa.float64()),
-            ("steps", pa.int64()),
-            ("theta", pa.list_(pa.float64())),
-            ("m", pa.list_(pa.float64())),
-            ("v", pa.list_(pa.float64())),
-        ]
-    )
 
     def task(batches):
-        from pyspark import TaskContext
-
-        state = kernel.AdamState(theta.shape[0], rate, b1, b2, eps, m=m0, v=v0, t=t0)
-        source = _unpack(batches, n_in + 1) if packed else batches
-        th, rows, loss, steps = kernel.local_adam_pass(spec, theta.copy(), state, source, n_in, local_batch)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "shard": [TaskContext.get().partitionId()],
-                "rows": [rows],
-                "loss": [loss],
-                "steps": [steps],
-                "theta": [th.tolist()],
-                "m": [state.m.tolist()],
-                "v": [state.v.tolist()],
-            },
-            schema=out_schema,
-        )
-
-    parts = sorted(frame.mapInArrow(task, _EPOCH_SCHEMA).collect(), key=lambda r: r.shard)
-    parts = [p for p in parts if p.rows > 0]
-    if not parts:
-        raise ValueError("no training rows")
-    total = sum(p.rows for p in parts)
-    weights = np.array([p.rows / total for p in parts])
-    theta_new = sum(w * np.array(p.theta) for w, p in zip(weights, parts))
-    m_new = sum(w * np.array(p.m) for w, p in zip(weights, parts))
-    v_new = sum(w * np.array(p.v) for w, p in zip(weights, parts))
-    steps = int(round(sum(w * p.steps for w, p in zip(weights, parts))))
-    loss = sum(p.loss for p in parts) / total
-    return EpochResult(theta_new, m_new, v_new, t0 + steps, total, loss)
+        state = kernel.AdamState(size, rate, b1, b2, eps, m=m0, v=v0, t=t0)
+        blocks = (_Block((x.matrix - shift) / scale) for x in _unpack(batches, n_in + 1))
+        blocks = list(blocks) if epochs > 1 else blocks
+        th, total = theta.copy(), []
+        for _ in range(epochs):
+            th, rows, loss, _ = kernel.local_adam_pass(spec, th, state, blocks, n_in, batch_size)
+            share = rows if tasks > 1 else 1.0
+            total += [[rows, loss, share * state.t], share * th, share * state.m, share * state.v]
+        yield _sums(np.concatenate(total))
+
+    total = _add_up(shards.mapInArrow(task, _SUMS_SCHEMA), epochs * (3 + 3 * size), tasks).reshape(epochs, -1)
+    results = []
+    for rows, loss, steps, *rest in total:
+        if rows == 0:
+            raise ValueError("no training rows")
+        share = rows if tasks > 1 else 1.0
+        th, m, v = np.array(rest).reshape(3, size) / share
+        results.append(EpochResult(th, m, v, round(steps / share), int(rows), float(loss / rows)))
+    return results
 
 
 @dataclass
@@ -388,14 +270,9 @@ def evaluation_pass(
                         grad, _ = kernel.sse_gradient(net.spec, net.theta, X, y)
                         acc[k : k + grad.shape[0]] += grad
                     pos += width
-        yield pa.RecordBatch.from_pydict(
-            {"stats": [acc.tolist()]}, schema=pa.schema([("stats", pa.list_(pa.float64()))])
-        )
-
-    parts = frame.select(*cols).mapInArrow(task, "stats array<double>").collect()
-    acc = np.zeros(total)
-    for p in parts:
-        acc += np.array(p.stats)
+        yield _sums(acc)
+
+    acc = _add_up(frame.select(*cols).mapInArrow(task, _SUMS_SCHEMA), total)
     out: list[list[NetStats]] = [[] for _ in nets]
     for g in range(groups):
         pos = sum(widths) * g
@@ -412,87 +289,3 @@ def evaluation_pass(
             out[n].append(NetStats(int(block[0]), float(block[1]), inactive, grad))
             pos += width
     return out
-
-
-# Largest shard (rows) a task keeps in memory to run several epochs in one job.
-MAX_BUFFERED_ROWS = 2_000_000
-
-
-def local_adam_epochs(
-    shards: DataFrame,
-    spec: NetSpec,
-    theta: np.ndarray,
-    adam: kernel.AdamState,
-    local_batch: int,
-    epochs: int,
-) -> list[EpochResult]:
-    """Several epochs in one job, every shard starting from the same state; one result per epoch.
-
-    Each task keeps its shard's packed blocks in memory and takes ``epochs``
-    local passes; per epoch, the shards' parameters and moments are averaged
-    by row count (with one shard this is exactly one job per epoch). Callers
-    use it only for shards of at most ``MAX_BUFFERED_ROWS`` rows.
-    """
-    n_in = spec.inputs
-    m0, v0, t0 = adam.m.copy(), adam.v.copy(), adam.t
-    rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
-    out_schema = pa.schema(
-        [
-            ("shard", pa.int32()),
-            ("epoch", pa.int32()),
-            ("rows", pa.int64()),
-            ("loss", pa.float64()),
-            ("steps", pa.int64()),
-            ("theta", pa.list_(pa.float64())),
-            ("m", pa.list_(pa.float64())),
-            ("v", pa.list_(pa.float64())),
-        ]
-    )
-
-    def task(batches):
-        from pyspark import TaskContext
-
-        blocks = list(_unpack(batches, n_in + 1))
-        if not blocks:
-            return
-        state = kernel.AdamState(theta.shape[0], rate, b1, b2, eps, m=m0, v=v0, t=t0)
-        th = theta.copy()
-        for e in range(epochs):
-            th, rows, loss, steps = kernel.local_adam_pass(spec, th, state, iter(blocks), n_in, local_batch)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "shard": [TaskContext.get().partitionId()],
-                    "epoch": [e],
-                    "rows": [rows],
-                    "loss": [loss],
-                    "steps": [state.t - t0],
-                    "theta": [th.tolist()],
-                    "m": [state.m.tolist()],
-                    "v": [state.v.tolist()],
-                },
-                schema=out_schema,
-            )
-
-    parts = shards.mapInArrow(
-        task,
-        "shard int, epoch int, rows long, loss double, steps long, theta array<double>, m array<double>, "
-        "v array<double>",
-    ).collect()
-    if not parts:
-        raise ValueError("no training rows")
-    results = []
-    for e in range(epochs):
-        group = sorted((p for p in parts if p.epoch == e and p.rows > 0), key=lambda p: p.shard)
-        total = sum(p.rows for p in group)
-        w = [p.rows / total for p in group]
-        results.append(
-            EpochResult(
-                sum(wi * np.array(p.theta) for wi, p in zip(w, group)),
-                sum(wi * np.array(p.m) for wi, p in zip(w, group)),
-                sum(wi * np.array(p.v) for wi, p in zip(w, group)),
-                t0 + int(round(sum(wi * p.steps for wi, p in zip(w, group)))),
-                total,
-                sum(p.loss for p in group) / total,
-            )
-        )
-    return results

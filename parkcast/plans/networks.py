@@ -20,7 +20,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkcast.functions import calendar as cal
 from parkcast.functions.network import with_prediction, with_predictions
+from parkcast.functions.quality import is_clean
 from parkcast.functions.split import is_test, split_digest
 from parkcast.nn import kernel, training
 from parkcast.nn.estimator import MLPRegressionModel, MLPRegressor
@@ -38,7 +40,6 @@ from parkcast.plans.features import (
     calendar_feature_export,
     calendar_inputs,
     read_feature_export,
-    utc_instant,
 )
 from parkcast.plans.readings import (
     CLEAN_CTE,
@@ -347,8 +348,8 @@ def forecast_grid_scoring(
     with the car parks and never pairs rows of a large table.
     """
     _, weights = start_weights(spark, tables_dir, weight_set)
-    carparks = clean_readings(spark, tables_dir).select("carpark_id").distinct()
-    first = utc_instant(start)
+    carparks = tables.observations(spark, tables_dir).filter(is_clean()).select("carpark_id").distinct()
+    first = cal.utc_instant(start)
     grid = carparks.withColumn(
         "processing_time",
         F.explode(F.sequence(F.unix_seconds(first), F.unix_seconds(first) + F.lit((hours - 1) * 3600), F.lit(3600))),
@@ -554,38 +555,6 @@ def adam_full_batch_steps(spark: SparkSession, tables_dir: str, steps: int = 2)
     return spark.createDataFrame(records, "weight_set string, layer int, kind string, i int, j int, value double")
 
 
-def adam_minibatch_epoch(
-    spark: SparkSession,
-    tables_dir: str,
-    weight_set: str = "b_start",
-    batch_size: int = 2048,
-    batches_per_chunk: int = training.BATCHES_PER_CHUNK,
-) -> DataFrame:
-    """One epoch of synchronous mini-batch Adam from a weight set, batches in a fixed row order.
-
-    Training rows are ordered by the split digest text (ties by reading id),
-    numbered gap-free in parallel, cut into batches of ``batch_size`` and
-    written once in chunks of consecutive batches; the steps then walk the
-    chunks in order.
-    """
-    spec, weights = start_weights(spark, tables_dir, weight_set)
-    inputs = network_inputs(spec)
-    rows = _training_rows(spark, tables_dir).withColumn("_digest", split_digest("reading_id"))
-    indexed = with_row_index(rows, ["_digest", "reading_id"], index_col="_idx")
-    frame = training.training_frame(
-        indexed, [F.col(c) for c in inputs], F.col("label"), [F.floor(F.col("_idx") / batch_size).cast("long").alias("batch")]
-    )
-    path = scratch_path(spark, "adam-batches")
-    training.write_batch_table(frame, path, batches_per_chunk)
-    batches = spark.read.parquet(path).agg(F.max("batch")).first()[0]
-    theta = weights.flat()
-    if batches is not None:
-        theta, _ = training.synchronous_adam(
-            path, spark, spec, theta, kernel.AdamState(theta.shape[0]), batches + 1, batches_per_chunk
-        )
-    return parameter_frame(spark, Weights.from_flat(spec, theta))
-
-
 # ---------------------------------------------------------------------------
 # Training jobs
 # ---------------------------------------------------------------------------
@@ -602,8 +571,9 @@ def regressor(
     initial: Weights | None = None,
     scaled: bool = True,
     checkpoint_path: str = "",
+    key: str = "reading_id",
 ) -> MLPRegressor:
-    """The estimator the jobs use: reading-id shards, scaled inputs and label folded back afterwards."""
+    """The estimator the jobs use: shards by row key, scaled inputs and label folded back afterwards."""
     est = MLPRegressor(
         inputCols=list(inputs),
         labelCol=label,
@@ -614,7 +584,7 @@ def regressor(
         seed=seed,
         standardize=scaled,
         scaleLabel=scaled,
-        keyCol="reading_id",
+        keyCol=key,
         checkpointPath=checkpoint_path,
     )
     if initial is not None:
@@ -644,7 +614,7 @@ def fit_from_start_weights(spark: SparkSession, tables_dir: str, weight_set: str
     """Continue training from a stored weight set; a set that does not fit its network is refused."""
     spec, weights = start_weights(spark, tables_dir, weight_set)
     rows = _clean_model_rows(spark, tables_dir)
-    model = regressor(spec, network_inputs(spec), epochs=epochs, initial=weights).fit(rows)
+    model = regressor(spec, network_inputs(spec), epochs=epochs, initial=weights, scaled=False).fit(rows)
     return model.parameters(spark)
 
 
@@ -781,7 +751,7 @@ def warm_start_retrain(
     spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-01 00:00:00", extra_epochs: int = 5
 ) -> DataFrame:
     """Train on readings received before ``cutoff``, save, reload, continue on later readings, save again."""
-    cut = utc_instant(cutoff)
+    cut = cal.utc_instant(cutoff)
     rows = model_rows(clean_readings(spark, tables_dir)).select(
         "reading_id", *CALENDAR_FEATURES, F.col("slot_occupancy").alias("label"), "received_at"
     )

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parkcast.nn import training
 from parkcast.nn.estimator import MLPRegressor
 from parkcast.nn.network import InvalidWeightsError, NetSpec, glorot_uniform
 
@@ -29,7 +30,7 @@ def _regressor(**kw):
         standardize=True,
         scaleLabel=True,
         keyCol="reading_id",
-        numShards=4,
+        rowsPerShard=1500,
     )
     base.update(kw)
     return MLPRegressor(**base)
@@ -81,17 +82,50 @@ def test_relu_output_never_negative(learnable):
 
 
 def test_single_shard_epochs_in_one_job_match_one_job_per_epoch(learnable, tmp_path):
-    fused = _regressor(numShards=1, maxEpoch=4).fit(learnable)
-    stepwise = _regressor(numShards=1, maxEpoch=4, checkpointPath=str(tmp_path / "state")).fit(learnable)
+    fused = _regressor(rowsPerShard=10_000, maxEpoch=4).fit(learnable)
+    stepwise = _regressor(rowsPerShard=10_000, maxEpoch=4, checkpointPath=str(tmp_path / "state")).fit(learnable)
     assert np.array_equal(_params(fused), _params(stepwise))
     assert fused.history() == stepwise.history()
 
 
-def test_several_epochs_per_sync_train_and_keep_a_history(learnable):
-    model = _regressor(numShards=4, maxEpoch=6, epochsPerSync=3).fit(learnable)
-    assert [e for e, _, _ in model.history()] == list(range(1, 7))
-    assert all(rows == 6000 for _, rows, _ in model.history())
-    assert np.isfinite(_params(model)).all()
-    scored = model.transform(learnable)
-    mse = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
-    assert mse < learnable.agg(F.var_pop("label")).first()[0]
+def test_shards_follow_the_rows_and_not_the_cluster(spark, learnable):
+    # 6,000 rows make four shards, however many partitions and cores there are.
+    got = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", partitions)
+        got.append(_regressor(maxEpoch=4).fit(learnable.repartition(int(partitions))))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    np.testing.assert_allclose(_params(got[0]), _params(got[1]), rtol=1e-9)
+    one = _params(_regressor(maxEpoch=4, rowsPerShard=6000).fit(learnable))
+    assert not np.allclose(one, _params(got[0]))
+
+
+def test_sums_of_many_tasks_add_up_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(training, "FAN_IN", 3)
+    data = spark.range(0, 400, 1, 25).selectExpr("double(id % 7) as x0", "double(id) as y")
+    spec = NetSpec.dense("one", [1, 1])
+    grad, sse, rows = training.gradient_pass(data, spec, np.array([1.0, 0.0]))
+    x = np.arange(400) % 7
+    assert rows == 400 and np.isclose(sse, ((x - np.arange(400)) ** 2).sum()) and np.isclose(grad[1], 2 * (x - np.arange(400)).sum())
+
+
+@pytest.mark.parametrize(
+    "change, named",
+    [
+        (dict(layers=NetSpec.dense("B", [2, 4, 1]).to_json()), "layers"),
+        (dict(inputCols=["x1", "x0"]), "inputCols"),
+        (dict(seed=4), "seed"),
+        (dict(labelCol="x0"), "labelCol"),
+        ("other labels", "means"),
+        ("fewer rows", "rows"),
+    ],
+)
+def test_a_state_of_another_fit_is_refused(learnable, tmp_path, change, named):
+    path = str(tmp_path / "state")
+    _regressor(maxEpoch=1, checkpointPath=path).fit(learnable)
+    rows = {"other labels": learnable.withColumn("label", F.col("label") + 1), "fewer rows": learnable.limit(5000)}
+    settings = change if isinstance(change, dict) else {}
+    with pytest.raises(ValueError, match=named):
+        _regressor(maxEpoch=2, checkpointPath=path, **settings).fit(rows.get(change, learnable) if isinstance(change, str) else learnable)

@@ -144,30 +144,6 @@ def test_pipeline_with_calendar_stage_round_trips(spark, tmp_path):
     assert before == after and after[2] is None and after[1] is not None
 
 
-def test_minibatch_epoch_equals_a_local_sequential_run(spark):
-    import hashlib
-
-    folder = os.path.join(data_root(), "sf0.01")
-    # Chunks of five batches make the optimiser state cross several jobs.
-    epoch = networks.adam_minibatch_epoch(spark, folder, batches_per_chunk=5)
-    got = {(r.layer, r.kind, r.i, r.j): r.value for r in epoch.collect()}
-    spec, weights = networks.start_weights(spark, folder, "b_start")
-    rows = networks._training_rows(spark, folder).select("reading_id", "processing_time", "carpark_id", "label").collect()
-    rows.sort(key=lambda r: (hashlib.md5(f"42:{r.reading_id}".encode()).hexdigest(), r.reading_id))
-    X = np.array([[r.processing_time, r.carpark_id] for r in rows], dtype=float)
-    y = np.array([r.label for r in rows])
-    theta = weights.flat()
-    adam = kernel.AdamState(theta.shape[0])
-    for start in range(0, len(y), 2048):
-        grad, _ = kernel.sse_gradient(spec, theta, X[start : start + 2048], y[start : start + 2048])
-        theta = adam.step(theta, grad / len(y[start : start + 2048]))
-    expected = Weights.from_flat(spec, theta)
-    assert len(y) > 2048 * 20
-    for (layer, kind, i, j), value in got.items():
-        want = expected.W[layer - 1][i, j] if kind == "W" else expected.b[layer - 1][j]
-        assert value == pytest.approx(want, rel=1e-9, abs=1e-12)
-
-
 def _collected(spark, folder, train_only):
     rows = networks._training_rows(spark, folder) if train_only else networks._clean_model_rows(spark, folder)
     got = rows.select(*networks.ALL_FEATURES, "label").collect()

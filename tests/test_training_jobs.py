@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from parkcast.nn.estimator import MLPRegressionModel
 from parkcast.plans import networks
 from tests.support import data_root
 
@@ -66,6 +67,27 @@ def test_resumed_run_continues_the_first(spark, folder):
     assert [(r.epoch, r.run) for r in curve] == [(e, "first" if e <= 3 else "resumed") for e in range(1, 7)]
 
 
+def test_calendar_model_beats_the_mean(spark):
+    scored = networks.occupancy_calendar_model(spark, os.path.join(data_root(), "sf0.01"))
+    y, missed = F.col("slot_occupancy"), F.pow(F.col("prediction") - F.col("slot_occupancy"), 2)
+    row = scored.filter("is_test").agg(F.avg(missed).alias("mse"), F.var_pop(y).alias("variance")).first()
+    assert 0 < row.mse < row.variance
+
+
+def test_raw_model_is_no_worse_than_the_mean(spark, tmp_path):
+    folder, path = os.path.join(data_root(), "sf0.01"), str(tmp_path / "model")
+    networks.occupancy_raw_model(spark, folder, path)
+    scored = MLPRegressionModel.load(path).transform(networks._clean_model_rows(spark, folder))
+    row = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("mse"), F.var_pop("label").alias("variance")).first()
+    assert row.mse <= 1.01 * row.variance
+
+
+def test_reloaded_models_predict_the_same(spark, folder):
+    rows = {r.weight_set: r for r in networks.model_save_reload_roundtrip(spark, folder).collect()}
+    assert {"b_start", "c_start", "d_start", "e_start"} <= set(rows)
+    assert all(r.rows_scored > 0 and r.max_abs_diff == 0.0 for r in rows.values())
+
+
 def test_raw_model_scores_every_request(spark, folder):
     scored = networks.occupancy_raw_model(spark, folder)
     requests = networks.distinct_requests(spark, folder)
