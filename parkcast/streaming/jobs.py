@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving readings, scoring requests and export files.
 
 Sources are folders that files land in; each file is read whole, in the
-order the files arrive (oldest modification time first), a bounded number
-per micro-batch. Progress lives in a checkpoint folder, so a stopped query
+order the files arrive (oldest modification time first), about
+``batch_bytes`` of them per micro-batch. Progress lives in a checkpoint folder, so a stopped query
 restarts after the last committed micro-batch: the file source remembers
 which files it has read and the sinks are exactly-once (the file sink's
 commit log, or ``foreachBatch`` writes keyed by batch id that a replay
@@ -29,11 +29,14 @@ from parkcast.functions.quality import is_clean, rejection_reason
 from parkcast.nn.estimator import MLPRegressionModel
 from parkcast.plans.features import CALENDAR_FEATURES
 from parkcast.sources import feed
-from parkcast.sources.tables import OBSERVATIONS_SCHEMA, SCORING_REQUESTS_SCHEMA
+from parkcast.sources.tables import FEED_LINES_SCHEMA, OBSERVATIONS_SCHEMA, SCORING_REQUESTS_SCHEMA
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Bytes of files in a micro-batch unless the caller sets another bound.
+BATCH_BYTES = 10 << 30
+
 STREAM_CALENDAR_COLUMNS = ("reading_id", "carpark_id", "slot_occupancy") + cal.CALENDAR_PARTS
 
 
@@ -54,25 +57,25 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 # ---------------------------------------------------------------------------
 
 
-def reading_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def reading_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Readings landing as Parquet files, read with the declared schema."""
     return (
         spark.readStream.schema(OBSERVATIONS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 
 
-def request_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Scoring requests landing as Parquet files."""
     return (
         spark.readStream.schema(SCORING_REQUESTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 
 
-def export_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def export_file_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Export CSV files landing under ``landing`` as raw lines ``(file_name, line_no, line)``.
 
     Each file is read whole (one record per file) and split into its lines
@@ -85,7 +88,7 @@ def export_file_stream(spark: SparkSession, landing: str, files_per_trigger: int
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(landing)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
@@ -95,6 +98,11 @@ def export_file_stream(spark: SparkSession, landing: str, files_per_trigger: int
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def export_line_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Lines of export files landing as Parquet, all lines of an export file in one of them."""
+    return spark.readStream.schema(FEED_LINES_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(landing).drop("line_id")
+
+
 # ---------------------------------------------------------------------------
 # Transformations
 # ---------------------------------------------------------------------------
@@ -236,10 +244,11 @@ def start_calendar_features(
     checkpoint_path: str,
     available_now: bool = True,
     rocksdb_state: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append each reading's calendar features once, however late or often it arrives."""
     _stateful(spark, rocksdb_state)
-    return append_to_table(calendar_feature_stream(reading_stream(spark, landing)), table_path, checkpoint_path, available_now)
+    return append_to_table(calendar_feature_stream(reading_stream(spark, landing, batch_bytes)), table_path, checkpoint_path, available_now)
 
 
 def start_dedupe(
@@ -249,10 +258,11 @@ def start_dedupe(
     checkpoint_path: str,
     available_now: bool = True,
     rocksdb_state: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append each reading once, copied from its first delivery."""
     _stateful(spark, rocksdb_state)
-    stream = distinct_arrivals(reading_stream(spark, landing), "reading_id")
+    stream = distinct_arrivals(reading_stream(spark, landing, batch_bytes), "reading_id")
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
@@ -263,10 +273,11 @@ def start_validation(
     checkpoint_path: str,
     available_now: bool = True,
     rocksdb_state: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Route each reading once to ``clean`` or ``quarantine`` (with its reason) under ``tables_root``."""
     _stateful(spark, rocksdb_state)
-    stream = validated_stream(reading_stream(spark, landing)).drop("received_at")
+    stream = validated_stream(reading_stream(spark, landing, batch_bytes)).drop("received_at")
     return split_to_tables(stream, route_validated, tables_root, checkpoint_path, available_now)
 
 
@@ -278,13 +289,14 @@ def start_reading_scoring(
     checkpoint_path: str,
     available_now: bool = True,
     rocksdb_state: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Load the calendar model once by path and score each reading once as it lands."""
     model = MLPRegressionModel.load(model_path)
     if tuple(model.getInputCols()) != CALENDAR_FEATURES:
         raise ValueError(f"model at {model_path} takes {model.getInputCols()}, not the calendar inputs")
     _stateful(spark, rocksdb_state)
-    stream = scored_reading_stream(reading_stream(spark, landing), model)
+    stream = scored_reading_stream(reading_stream(spark, landing, batch_bytes), model)
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
@@ -296,19 +308,30 @@ def start_request_scoring(
     checkpoint_path: str,
     available_now: bool = True,
     rocksdb_state: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Load a two-input model once by path and score each request once as it lands."""
     model = MLPRegressionModel.load(model_path)
     _stateful(spark, rocksdb_state)
-    stream = scored_request_stream(request_stream(spark, landing), model)
+    stream = scored_request_stream(request_stream(spark, landing, batch_bytes), model)
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 
 def start_feed_ingest(
-    spark: SparkSession, landing: str, tables_root: str, checkpoint_path: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    tables_root: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
+    landed_as_lines: bool = False,
 ) -> StreamingQuery:
-    """Parse export files as they land into ``readings`` and ``quarantine`` tables, each file exactly once."""
-    return split_to_tables(export_file_stream(spark, landing), route_feed, tables_root, checkpoint_path, available_now)
+    """Parse export files as they land into ``readings`` and ``quarantine`` tables, each file exactly once.
+
+    ``landed_as_lines``: the files' lines land in Parquet tables instead of the files themselves.
+    """
+    source = export_line_stream if landed_as_lines else export_file_stream
+    return split_to_tables(source(spark, landing, batch_bytes), route_feed, tables_root, checkpoint_path, available_now)
 
 
 def start_hourly_windows(
@@ -318,9 +341,14 @@ def start_hourly_windows(
     checkpoint_path: str,
     available_now: bool = True,
     lateness: str = "3 days",
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Append hourly per-car-park windows as the watermark on reading time closes them."""
-    stream = hourly_occupancy_windows(reading_stream(spark, landing), lateness)
+    """Append hourly per-car-park windows as the watermark on reading time closes them.
+
+    Windows that are still open when the stream ends, about the last
+    ``lateness`` of it, are kept in the state and not in the table.
+    """
+    stream = hourly_occupancy_windows(reading_stream(spark, landing, batch_bytes), lateness)
     return append_to_table(stream, table_path, checkpoint_path, available_now)
 
 

@@ -57,3 +57,13 @@ def test_feed_files_are_ingested_once(spark, tmp_path):
 def test_calendar_columns_match_batch(spark):
     df = spark.createDataFrame([(1596326400,)], "processing_time long")
     assert cal.with_calendar(df, "processing_time").first().weekOfMonth == 2
+
+
+def test_hourly_windows_have_known_means(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    # Made-up readings: two in one hour and one in the next; a much later one closes both windows but not its own.
+    rows = [(1, 1596240000, 1000, 10.0), (2, 1596243599, 1000, 20.0), (2, 1596243599, 1000, 20.0), (3, 1596243600, 1000, 7.0), (4, 1597240000, 1000, 1.0)]
+    _land(spark, [(*r, "2021-01-01 00:00:00") for r in rows], landing)
+    jobs.run_to_end(jobs.start_hourly_windows(spark, landing, out, ckpt))
+    got = spark.read.parquet(out).select(F.unix_seconds("window_start"), "readings", "mean_occupancy").collect()
+    assert sorted(map(tuple, got)) == [(1596240000, 2, 15.0), (1596243600, 1, 7.0)]
