@@ -8,6 +8,8 @@ inside whole-stage code generation. A null epoch gives null in every part.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +44,7 @@ def utc_date(epoch: Column | str) -> Column:
 
 def epoch_to_timestamp(c: Column | str) -> Column:
     """Epoch seconds to a timestamp instant; timestamps pass through unchanged."""
-    return F.timestamp_seconds(_col(c))
+    return _col(c).cast("timestamp")
 
 
 def day_of_week(epoch: Column | str) -> Column:
@@ -111,3 +113,9 @@ def with_calendar(df: DataFrame, epoch_col: str, parts: Sequence[str] = CALENDAR
     """Append calendar parts of ``epoch_col`` in one projection, optionally dropping the time column."""
     out = df.withColumns(calendar_columns(epoch_col, parts))
     return out.drop(epoch_col) if drop else out
+
+
+def utc_instant(text: str):
+    """A timestamp literal for ``text`` read as UTC wall-clock time, whatever the session zone."""
+    moment = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    return F.timestamp_seconds(F.lit(int(moment.timestamp())))

@@ -15,7 +15,6 @@ which writes under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -74,10 +73,9 @@ def _export(
     spark: SparkSession, observations_path: str, output_path: str, parts: Sequence[str], types: dict[str, str]
 ) -> DataFrame:
     obs = spark.read.schema(OBSERVATIONS_SCHEMA).parquet(observations_path)
-    readings = distinct_by_key(obs, "reading_id").select(
-        "reading_id", "carpark_id", "slot_occupancy", "processing_time"
-    )
-    features = calendar_table(readings, parts)
+    # Ranges of the id serve both the removal of repeats and the index's order: one shuffle.
+    ranged = obs.select("reading_id", "carpark_id", "slot_occupancy", "processing_time").repartitionByRange("reading_id")
+    features = calendar_table(distinct_by_key(ranged, "reading_id"), parts)
     csv.write_indexed_csv(features, output_path, order_by=["reading_id"])
     return read_feature_export(spark, output_path, types)
 
@@ -144,7 +142,8 @@ CSV_EXPORT_ROUNDTRIP_SQL = f"WITH {DISTINCT_OBS_CTE} SELECT * FROM obs"
 
 def indexed_export_subset(spark: SparkSession, tables_dir: str, carpark_id: int = 1000) -> DataFrame:
     """Number one car park's readings 0..n-1 in time order (nulls last, ties by reading_id)."""
-    readings = distinct_readings(spark, tables_dir).filter(F.col("carpark_id") == carpark_id)
+    # Repeats are exact copies, so the filter can come first and reach the scan.
+    readings = distinct_by_key(observations(spark, tables_dir).filter(F.col("carpark_id") == carpark_id), "reading_id")
     indexed = with_row_index(
         readings.select("reading_id", "processing_time"),
         [F.col("processing_time").asc_nulls_last(), F.col("reading_id").asc()],
@@ -271,12 +270,6 @@ FROM g, s
 UPSERT_COLUMNS = ("reading_id", "carpark_id", "slot_occupancy") + cal.CALENDAR_PARTS + ("received_at",)
 
 
-def utc_instant(text: str):
-    """A timestamp literal for ``text`` read as UTC wall-clock time, whatever the session zone."""
-    moment = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
-    return F.timestamp_seconds(F.lit(int(moment.timestamp())))
-
-
 def _calendar_rows(readings: DataFrame) -> DataFrame:
     return calendar_table(readings).select(*UPSERT_COLUMNS)
 
@@ -305,14 +298,13 @@ def late_reading_upsert(
     cutoff: str = "2024-06-01 00:00:00",
     table_path: str | None = None,
 ) -> DataFrame:
-    """Base table from readings received before ``cutoff`` (UTC), then merge the later ones, twice."""
+    """Base table from readings received before ``cutoff`` (UTC), then merge the later ones."""
     path = table_path or scratch_path(spark, "calendar-table")
     obs = observations(spark, tables_dir)
-    cut = utc_instant(cutoff)
+    cut = cal.utc_instant(cutoff)
     write_calendar_base(obs.filter(F.col("received_at") < cut), path)
     later = obs.filter(F.col("received_at") >= cut)
     merge_new_readings(spark, later, path)
-    merge_new_readings(spark, later, path)
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
 

@@ -13,8 +13,7 @@ result over the same Parquet tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkcast.functions import calendar as cal
@@ -28,8 +27,6 @@ from parkcast.functions.quality import (
 )
 from parkcast.functions.split import is_test
 from parkcast.operators.dedupe import distinct_by_key, with_delivery_count
-from parkcast.operators.joins import lookup_join
-from parkcast.operators.sketches import heavy_hitters
 from parkcast.session import scratch_path
 from parkcast.sources import tables
 
@@ -89,10 +86,12 @@ def duckdb_calendar(t: str) -> str:
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` smallest reading ids with all columns: a repeatable first look.
 
-    ``orderBy().limit()`` plans as a per-partition top-k followed by a merge
-    of ``n`` rows per partition, never a full sort.
+    The smallest ids are found from the id column alone; the largest of them
+    then bounds the scan of all columns.
     """
-    return distinct_readings(spark, tables_dir).orderBy("reading_id").limit(n)
+    obs = tables.observations(spark, tables_dir)
+    last = obs.select("reading_id").distinct().orderBy("reading_id").limit(n).agg(F.max("reading_id")).first()[0]
+    return distinct_by_key(obs.filter(F.col("reading_id") <= F.lit(last)), "reading_id").orderBy("reading_id")
 
 
 PREVIEW_ROWS_SQL = f"WITH {DISTINCT_OBS_CTE} SELECT * FROM obs ORDER BY reading_id LIMIT 20"
@@ -440,19 +439,20 @@ def approx_distinct_carparks_per_day(spark: SparkSession, tables_dir: str, lg_co
 
 
 def approx_busiest_carparks(
-    spark: SparkSession, tables_dir: str, min_share: float = 0.01, counters: int = 1000
+    spark: SparkSession, tables_dir: str, min_share: float = 0.01, counters: int = 10_000
 ) -> DataFrame:
     """Car parks holding at least ``min_share`` of all rows (repeats included), in one scan.
 
-    Each task keeps a Misra-Gries summary of ``counters`` car parks; the
-    summaries merge by key, so only ``counters`` rows per task are shuffled
-    and each count is at most ``N / (counters + 1)`` low (0.1% of the rows
-    with the default).
+    A frequent-items sketch and the row count come from the same aggregate.
+    At most ``1 / min_share`` car parks can qualify; with up to ``counters``
+    car parks the counts are exact.
     """
-    obs = tables.observations(spark, tables_dir).select("carpark_id")
-    return heavy_hitters(obs, "carpark_id", min_share, counters).select(
-        F.col("key").cast("int").alias("carpark_id"), F.col("count").alias("readings")
+    most = int(1 / min_share)
+    found = tables.observations(spark, tables_dir).agg(
+        F.expr(f"approx_top_k(carpark_id, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("total")
     )
+    rows = found.select("total", F.inline("top")).filter(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("total")))
+    return rows.select(F.col("item").alias("carpark_id"), F.col("count").alias("readings"))
 
 
 # ---------------------------------------------------------------------------
@@ -460,16 +460,29 @@ def approx_busiest_carparks(
 # ---------------------------------------------------------------------------
 
 
+def _side_sums(split: DataFrame, *cells: str) -> DataFrame:
+    """Per cell: rows and label sum of the training side; rows, sum and sum of squares of the test side."""
+    y, test = F.col("slot_occupancy"), F.col("is_test")
+    zero = F.lit(0.0)
+    return split.groupBy(*cells).agg(
+        F.count_if(~test).alias("train_rows"),
+        F.coalesce(F.sum(F.when(~test, y)), zero).alias("train_sum"),
+        F.count_if(test).alias("test_rows"),
+        F.coalesce(F.sum(F.when(test, y)), zero).alias("test_sum"),
+        F.coalesce(F.sum(F.when(test, y * y)), zero).alias("test_squares"),
+    )
+
+
+def _test_error(prediction: Column) -> Column:
+    """Summed squared error of one prediction for all test rows of a cell."""
+    return F.col("test_squares") - 2 * prediction * F.col("test_sum") + F.col("test_rows") * prediction * prediction
+
+
 def mean_predictor_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test error of predicting the mean training label for every test reading."""
-    split = with_split(clean_readings(spark, tables_dir)).select("is_test", "slot_occupancy")
-    train = split.filter(~F.col("is_test"))
-    stats = train.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("slot_occupancy").alias("mean"))).scalar()
-    test = split.filter(F.col("is_test"))
-    return test.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg(F.pow(stats["mean"] - F.col("slot_occupancy"), 2)).alias("test_mse"),
-    ).select(stats["n"].alias("train_rows"), "test_rows", stats["mean"].alias("train_mean"), "test_mse")
+    sums = _side_sums(with_split(clean_readings(spark, tables_dir)))
+    mean = F.try_divide("train_sum", "train_rows")
+    return sums.select("train_rows", "test_rows", mean.alias("train_mean"), F.try_divide(_test_error(mean), "test_rows").alias("test_mse"))
 
 
 MEAN_PREDICTOR_BASELINE_SQL = f"""
@@ -486,8 +499,7 @@ def profile_predictions(train: DataFrame, rows: DataFrame, label: str = "slot_oc
 
     Adds ``prediction`` and ``from_cell`` to ``rows``. One pass over the
     training rows builds per-cell sums and counts; the car-park and overall
-    means are rolled up from those cells, so the training rows are read
-    once. Both lookup tables are joined through a size-checked lookup join.
+    means are rolled up from those cells.
     """
 
     def keyed(df: DataFrame) -> DataFrame:
@@ -497,13 +509,12 @@ def profile_predictions(train: DataFrame, rows: DataFrame, label: str = "slot_oc
         keyed(train)
         .groupBy("carpark_id", "_dow", "_hour")
         .agg(F.sum(label).alias("_sum"), F.count(F.lit(1)).alias("_n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     cells = sums.select("carpark_id", "_dow", "_hour", (F.col("_sum") / F.col("_n")).alias("_cell_mean"))
     carparks = sums.groupBy("carpark_id").agg((F.sum("_sum") / F.sum("_n")).alias("_carpark_mean"))
     overall = sums.agg(F.sum("_sum") / F.sum("_n")).scalar()
-    joined = lookup_join(keyed(rows), cells, ["carpark_id", "_dow", "_hour"], "left")
-    joined = lookup_join(joined, carparks, "carpark_id", "left")
+    joined = keyed(rows).join(cells, ["carpark_id", "_dow", "_hour"], "left")
+    joined = joined.join(carparks, "carpark_id", "left")
     return joined.withColumns(
         {
             "prediction": F.coalesce("_cell_mean", "_carpark_mean", overall),
@@ -513,15 +524,23 @@ def profile_predictions(train: DataFrame, rows: DataFrame, label: str = "slot_oc
 
 
 def profile_baseline_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test error of the hour-of-week profile baseline and how many test rows fell back."""
-    split = with_split(clean_readings(spark, tables_dir)).select(
-        "reading_id", "carpark_id", "processing_time", "slot_occupancy", "is_test"
+    """Test error of the hour-of-week profile baseline and how many test rows fell back.
+
+    All test rows of a cell get the same prediction, so the error follows from
+    the cells' sums and no row is joined with the profile.
+    """
+    split = with_split(clean_readings(spark, tables_dir)).withColumns(
+        {"_dow": cal.day_of_week("processing_time"), "_hour": cal.hour("processing_time")}
     )
-    scored = profile_predictions(split.filter(~F.col("is_test")), split.filter(F.col("is_test")))
+    cells = _side_sums(split, "carpark_id", "_dow", "_hour")
+    carparks = cells.groupBy("carpark_id").agg(F.try_divide(F.sum("train_sum"), F.sum("train_rows")).alias("carpark_mean"))
+    overall = cells.agg(F.try_divide(F.sum("train_sum"), F.sum("train_rows"))).scalar()
+    prediction = F.coalesce(F.try_divide("train_sum", "train_rows"), "carpark_mean", overall)
+    scored = cells.join(carparks, "carpark_id").withColumn("prediction", prediction)
     return scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg(F.pow(F.col("prediction") - F.col("slot_occupancy"), 2)).alias("test_mse"),
-        F.count(F.when(~F.col("from_cell"), F.lit(1))).alias("fallback_rows"),
+        F.sum("test_rows").alias("test_rows"),
+        F.try_divide(F.sum(_test_error(F.col("prediction"))), F.sum("test_rows")).alias("test_mse"),
+        F.coalesce(F.sum(F.when(F.col("train_rows") == 0, F.col("test_rows"))), F.lit(0)).alias("fallback_rows"),
     )
 
 
@@ -540,6 +559,43 @@ FROM p
 """
 
 
+def scoring_drift_report(spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
+    """How far each car park's readings since ``cutoff`` (UTC) drift from its earlier hour-of-week profile.
+
+    The profile comes from earlier training readings. ``usual_mse`` is its
+    error on the earlier test readings, the bar for ``recent_mse``.
+    """
+    clean = with_split(clean_readings(spark, tables_dir)).withColumn("recent", F.col("received_at") >= cal.utc_instant(cutoff))
+    train = clean.filter("not recent and not is_test")
+    scored = profile_predictions(train, clean.filter("recent or is_test"))
+    recent, y = F.col("recent"), F.col("slot_occupancy")
+    error = F.pow(y - F.col("prediction"), 2)
+    report = scored.groupBy("carpark_id").agg(
+        F.count_if(recent).alias("recent_readings"),
+        F.avg(F.when(recent, y)).alias("observed_mean"),
+        F.avg(F.when(recent, F.col("prediction"))).alias("expected_mean"),
+        F.avg(F.when(recent, error)).alias("recent_mse"),
+        F.avg(F.when(~recent, error)).alias("usual_mse"),
+    )
+    return report.filter("recent_readings > 0")
+
+
+def hourly_lag_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean occupancy per car park and hour, with that of one hour, one day and one week before.
+
+    A lag is null when exactly that hour has no clean reading. A car park has
+    one row per hour, so its window stays small however many readings it has.
+    """
+    second = F.col("processing_time")
+    start = (second - F.pmod(second, F.lit(3600))).alias("start")
+    hours = clean_readings(spark, tables_dir).groupBy("carpark_id", start).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("slot_occupancy").alias("occupancy")
+    )
+    by_time = Window.partitionBy("carpark_id").orderBy("start")
+    lag = lambda n: F.first("occupancy").over(by_time.rangeBetween(-3600 * n, -3600 * n)).alias(f"lag_{n}h")
+    return hours.select("carpark_id", F.timestamp_seconds("start").alias("hour_start"), "readings", "occupancy", lag(1), lag(24), lag(168))
+
+
 # ---------------------------------------------------------------------------
 # Scoring requests
 # ---------------------------------------------------------------------------
@@ -570,11 +626,12 @@ FROM r
 def requests_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag requests with missing inputs, unseen car parks or times outside the observed span."""
     requests = distinct_requests(spark, tables_dir)
-    clean = clean_readings(spark, tables_dir).select("carpark_id", "processing_time")
-    known = clean.select("carpark_id").distinct().withColumn("_known", F.lit(True))
-    span = clean.agg(F.struct(F.min("processing_time").alias("lo"), F.max("processing_time").alias("hi"))).scalar()
+    # Repeats change neither the car parks nor the span, so they are left in.
+    clean = tables.observations(spark, tables_dir).filter(is_clean())
     t = F.col("processing_time")
-    flagged = lookup_join(requests, known, "carpark_id", "left")
+    known = clean.groupBy("carpark_id").agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    span = known.agg(F.struct(F.min("_lo").alias("lo"), F.max("_hi").alias("hi"))).scalar()
+    flagged = requests.join(known.select("carpark_id", F.lit(True).alias("_known")), "carpark_id", "left")
     return flagged.select(
         "request_id",
         (t.isNotNull() & F.col("carpark_id").isNotNull()).alias("has_inputs"),

@@ -28,6 +28,7 @@ from parkcast.plans.readings import (
     clean_readings,
     distinct_readings,
     duckdb_calendar,
+    preview_rows,
 )
 from parkcast.session import scratch_path
 from parkcast.sources import csv
@@ -74,11 +75,12 @@ def csv_scan_timestamps(spark: SparkSession, tables_dir: str, export_path: str |
     timestamp format turns the column back into instants during inference.
     """
     path = export_path or scratch_path(spark, "readings-timetext")
-    readings = distinct_readings(spark, tables_dir).filter(F.col("processing_time").isNotNull())
+    readings = distinct_readings(spark, tables_dir)
     t = "processing_time"
     text = F.format_string(
         "%04d/%02d/%02d %02d:%02d:%02d +0000", cal.year(t), cal.month(t), cal.day_of_month(t), cal.hour(t), cal.minute(t), cal.second(t)
     )
+    text = F.when(F.col(t).isNotNull(), text)
     csv.write_csv(readings.select("reading_id", text.alias("processing-time")), path)
     scanned = csv.read_csv(spark, path)
     return scanned.select(F.col("reading_id").cast("long"), F.col("`processing-time`").alias("processing_time"))
@@ -86,7 +88,7 @@ def csv_scan_timestamps(spark: SparkSession, tables_dir: str, export_path: str |
 
 CSV_SCAN_TIMESTAMPS_SQL = (
     f"WITH {DISTINCT_OBS_CTE} SELECT reading_id, make_timestamp(processing_time * 1000000) AS processing_time "
-    "FROM obs WHERE processing_time IS NOT NULL"
+    "FROM obs"
 )
 
 
@@ -209,7 +211,7 @@ TRAIN_TEST_SPLIT_SQL = (
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the calendar table in reading-id order."""
-    return calendar_features(spark, tables_dir).orderBy("reading_id").limit(n)
+    return calendar_table(preview_rows(spark, tables_dir, n).drop("received_at")).orderBy("reading_id")
 
 
 def mse_loss(spark: SparkSession, tables_dir: str, weight_set: str = "a_start") -> DataFrame:

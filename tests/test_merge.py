@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from parkcast.plans.features import merge_new_readings, utc_instant, write_calendar_base
+from parkcast.functions.calendar import utc_instant
+from parkcast.plans.features import merge_new_readings, write_calendar_base
 from parkcast.sources import tables
 from tests.support import data_root
 

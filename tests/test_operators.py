@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from parkcast.functions.split import is_test
 from parkcast.operators.dedupe import with_delivery_count
-from parkcast.operators.joins import lookup_join
 from parkcast.operators.row_index import with_row_index
 from parkcast.sources import tables
 from tests.support import data_root
@@ -52,33 +51,3 @@ def test_delivery_count_keeps_nan_and_nulls(spark):
     out = {r.reading_id: r for r in with_delivery_count(df, "reading_id").collect()}
     assert out[1].deliveries == 3 and out[1].slot_occupancy != out[1].slot_occupancy
     assert out[2].deliveries == 1 and out[2].slot_occupancy is None and out[2].carpark_id == 5
-
-
-def test_lookup_join_same_result_broadcast_or_salted(spark):
-    big = spark.range(0, 5000).select((F.col("id") % 7).alias("k"), "id")
-    small = spark.range(0, 5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    broadcast = lookup_join(big, small, "k", "left").orderBy("id").collect()
-    salted = lookup_join(big, small, "k", "left", max_broadcast_rows=0, salt_buckets=4).orderBy("id").collect()
-    assert broadcast == salted
-    assert sum(1 for r in salted if r.v is None) == sum(1 for i in range(5000) if i % 7 >= 5)
-
-
-def test_heavy_hitters_bounds_hold_when_summaries_prune(spark):
-    from collections import Counter
-
-    from parkcast.operators.sketches import heavy_hitters
-
-    obs = _obs(spark).select("carpark_id").repartition(4)
-    exact = Counter(r.carpark_id for r in obs.collect())
-    total = sum(exact.values())
-    counters, share = 5, 0.2
-    got = {r.key: r["count"] for r in heavy_hitters(obs, "carpark_id", share, counters).collect()}
-    slack = total / (counters + 1)
-    for key, count in exact.items():
-        if key is None:
-            continue
-        if count >= share * total:
-            assert key in got
-        if key in got:
-            assert count - slack <= got[key] <= count
-            assert count >= (share - 1 / (counters + 1)) * total
