@@ -114,7 +114,7 @@ def gram_probabilities(counts: DataFrame) -> DataFrame:
             found = found.withColumn("suffix", _last(k - 1)).join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
             below = F.col("below")
         p = F.when(F.col("total").isNull(), below).otherwise((F.coalesce("own", F.lit(0.0)) + F.col("left_over") * below) / F.col("total"))
-        lower = found.select("gram", p.alias("p"))
+        lower = stored(found.select("gram", p.alias("p")), "probabilities")
     return lower.select("gram", F.log("p").cast("float").alias("log_p"))
 
 
@@ -178,7 +178,7 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     shards = -(-model.count() // SHARD_ROWS)
     docs = docs.withColumn("log_p", F.lit(0.0))
     for shard in range(shards):
-        rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toPandas()
+        rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
         table = _hash_table(rows["gram"].to_numpy().astype(np.uint64), rows["log_p"].to_numpy())
         docs = _add_shard(docs, context.broadcast(table))
     return docs
