@@ -158,14 +158,15 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], grams: np.ndarray) -> np.ndar
     return out
 
 
-def _add_shard(docs: DataFrame, table) -> DataFrame:
+def _add_shard(docs: DataFrame, pairs) -> DataFrame:
     """Add to ``log_p`` what the n-grams in one broadcast shard contribute."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _hash_table(*pairs.value)
         for batch in batches:
             for part in slices(batch):
                 grams, offsets = _grams(part["text"])
-                sums = np.concatenate(([0.0], np.cumsum(_look_up(table.value, grams), dtype=np.float64)))[offsets]
+                sums = np.concatenate(([0.0], np.cumsum(_look_up(table, grams), dtype=np.float64)))[offsets]
                 total = pa.array(part["log_p"].to_numpy() + np.diff(sums))
                 yield pa.record_batch([total if name == "log_p" else x for name, x in zip(part.schema.names, part.columns)], part.schema.names)
 
@@ -179,8 +180,8 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     docs = docs.withColumn("log_p", F.lit(0.0))
     for shard in range(shards):
         rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
-        table = _hash_table(rows["gram"].to_numpy().astype(np.uint64), rows["log_p"].to_numpy())
-        docs = _add_shard(docs, context.broadcast(table))
+        pairs = rows["gram"].to_numpy().astype(np.uint64), rows["log_p"].to_numpy()
+        docs = _add_shard(docs, context.broadcast(pairs))
     return docs
 
 
