@@ -40,6 +40,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` or ``pack`` wrote and that nothing reads any more."""
+    for table in tables:
+        spark = table.sparkSession
+        for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def by_keys(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
     """Join with a table of keys that is broadcast only if it is small.
 

@@ -11,6 +11,7 @@ shard adds. Held-out trusted documents set a perplexity limit per language.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -158,11 +159,30 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], grams: np.ndarray) -> np.ndar
     return out
 
 
-def _add_shard(docs: DataFrame, pairs) -> DataFrame:
+def _squeeze(grams: np.ndarray, log_p: np.ndarray) -> bytes:
+    """A shard in about a byte and a half for each number, as every task writes its own copy to disk.
+
+    Log-probabilities keep three digits, which is far finer than their use.
+    """
+    order = np.argsort(grams)
+    steps = np.diff(grams[order], prepend=0).astype("<u8")
+    # Bytes of equal weight stand together, which leaves long runs of zeros.
+    columns = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
+    return zlib.compress(columns.tobytes() + log_p[order].astype("<f2").tobytes())
+
+
+def _unsqueeze(shard: bytes) -> tuple[np.ndarray, np.ndarray]:
+    raw = zlib.decompress(shard)
+    n = len(raw) // 10
+    steps = np.ascontiguousarray(np.frombuffer(raw, np.uint8, 8 * n).reshape(8, n).T).view("<u8").ravel()
+    return np.cumsum(steps), np.frombuffer(raw, "<f2", n, 8 * n).astype(np.float32)
+
+
+def _add_shard(docs: DataFrame, shard) -> DataFrame:
     """Add to ``log_p`` what the n-grams in one broadcast shard contribute."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _hash_table(*pairs.value)
+        table = _hash_table(*_unsqueeze(shard.value))
         for batch in batches:
             for part in slices(batch):
                 grams, offsets = _grams(part["text"])
@@ -180,8 +200,7 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     docs = docs.withColumn("log_p", F.lit(0.0))
     for shard in range(shards):
         rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
-        pairs = rows["gram"].to_numpy().astype(np.uint64), rows["log_p"].to_numpy()
-        docs = _add_shard(docs, context.broadcast(pairs))
+        docs = _add_shard(docs, context.broadcast(_squeeze(rows["gram"].to_numpy(), rows["log_p"].to_numpy())))
     return docs
 
 

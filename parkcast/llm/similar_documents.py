@@ -117,7 +117,9 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         common = sets.routed.gather(replies, lambda reply, n: np.frombuffer(reply, np.uint8), np.uint8)
         yield _prefixes(rows, sets, common, percent)
 
-    return B.stored(B.conclude(blocks, B.answer(B.ask(blocks, questions), _commonness), finish, _SETS), "shingle-sets")
+    sets = B.stored(B.conclude(blocks, B.answer(B.ask(blocks, questions), _commonness), finish, _SETS), "shingle-sets")
+    B.discard(blocks)
+    return sets
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -142,7 +144,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
 
     of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b")
-    return B.stored(both.mapInArrow(run, "a binary, b binary"), "similar-pairs")
+    similar = B.stored(both.mapInArrow(run, "a binary, b binary"), "similar-pairs")
+    B.discard(pairs, compared, sets)
+    return similar
 
 
 def similar_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -162,10 +166,12 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     roots = B.stored(components(near), "first-groups")
 
     # Shingles whose documents are still apart. Equal sizes and places are looked at once for all their documents.
-    index = index.join(hubs.select("token"), "token", "left_semi").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    index = B.stored(index, "grouped-index")
-    apart = index.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("token")
-    index = B.stored(index.join(apart, "token", "left_semi"), "index-apart")
+    grouped = index.join(hubs.select("token"), "token", "left_semi").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = B.stored(grouped, "grouped-index")
+    B.discard(index)
+    apart = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("token")
+    index = B.stored(grouped.join(apart, "token", "left_semi"), "index-apart")
+    B.discard(grouped)
     kinds = index.groupBy("token", "n", "place").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     x, y = kinds.alias("x"), kinds.alias("y")
     order = F.struct("x.n", "x.place") <= F.struct("y.n", "y.place")
@@ -175,7 +181,9 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     ends = index.select("token", F.col("n").alias("m"), F.col("place").alias("other"), F.col("node").alias("b"), F.col("root").alias("root_b"))
     pairs = meet.join(index, ["token", "n", "place"]).join(ends, ["token", "m", "other"]).filter("root != root_b")
     pairs = pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-    return near.union(_similar(pairs, nodes, sets, percent))
+    links = near.union(_similar(pairs, nodes, sets, percent))
+    B.discard(nodes, index)
+    return links
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,6 +200,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     roots = components(similar_links(sets, percent))
     members = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = B.stored(members, "members")
+    B.discard(sets)
     smallest = members.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return members.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
