@@ -20,7 +20,16 @@ SLICE_BYTES = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
-_powers: list[np.ndarray] = []
+
+
+class _Tables(list):
+    """Tables that each process works out for itself; they don't travel with the functions that use them."""
+
+    def __reduce__(self):
+        return _Tables, ()
+
+
+_powers = _Tables()
 
 
 def byte_class(*spans: tuple[int, int]) -> np.ndarray:
