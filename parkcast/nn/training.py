@@ -63,8 +63,8 @@ def _add_up(parts: DataFrame, size: int, tasks: int = FAN_IN**2) -> np.ndarray:
     while tasks > 1:
         parts = parts.groupBy(F.floor(F.col("part") / FAN_IN).alias("group")).applyInArrow(add, _SUMS_SCHEMA)
         tasks = -(-tasks // FAN_IN)
-    row = parts.first()
-    return np.array(row["sums"]) if row else np.zeros(size)
+    rows = parts.collect()  # one at most
+    return np.array(rows[0]["sums"]) if rows else np.zeros(size)
 
 
 def gradient_pass(data: DataFrame, spec: NetSpec, theta: np.ndarray) -> tuple[np.ndarray, float, int]:
