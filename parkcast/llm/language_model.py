@@ -30,6 +30,8 @@ from parkcast.session import table_path
 ORDER = 5
 #: N-grams in a shard of the model; a shard takes about 100 MB in a task.
 SHARD_ROWS = 2_000_000
+#: Shards that one pass over the documents adds up (about 150 MB squeezed), and bytes of text that wait for them in a task.
+SHARDS_PER_PASS, HELD_BYTES = 16, 32 << 20
 #: Distinct n-grams that a task gathers before it hands them on.
 GATHERED = 2_000_000
 #: Share of held-out trusted documents of a language that pass its limit.
@@ -178,29 +180,52 @@ def _unsqueeze(shard: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps), np.frombuffer(raw, "<f2", n, 8 * n).astype(np.float32)
 
 
-def _add_shard(docs: DataFrame, shard) -> DataFrame:
-    """Add to ``log_p`` what the n-grams in one broadcast shard contribute."""
+def _held(parts: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Lists of consecutive slices with about ``HELD_BYTES`` of text."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += pa.compute.sum(pa.compute.binary_length(part["text"])).as_py() or 0
+        if size >= HELD_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _add_shards(docs: DataFrame, shards: list) -> DataFrame:
+    """Add to ``log_p`` what the n-grams in the broadcast shards contribute, with one shard's table at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _hash_table(*_unsqueeze(shard.value))
-        for batch in batches:
-            for part in slices(batch):
-                grams, offsets = _grams(part["text"])
-                sums = np.concatenate(([0.0], np.cumsum(_look_up(table, grams), dtype=np.float64)))[offsets]
-                total = pa.array(part["log_p"].to_numpy() + np.diff(sums))
-                yield pa.record_batch([total if name == "log_p" else x for name, x in zip(part.schema.names, part.columns)], part.schema.names)
+        for held in _held(part for batch in batches for part in slices(batch)):
+            totals = [part["log_p"].to_numpy() for part in held]
+            for shard in shards:
+                table = _hash_table(*_unsqueeze(shard.value))
+                for k, part in enumerate(held):
+                    grams, offsets = _grams(part["text"])
+                    sums = np.concatenate(([0.0], np.cumsum(_look_up(table, grams), dtype=np.float64)))[offsets]
+                    totals[k] = totals[k] + np.diff(sums)
+            for part, total in zip(held, totals):
+                yield pa.record_batch([pa.array(total) if name == "log_p" else x for name, x in zip(part.schema.names, part.columns)], part.schema.names)
 
     return docs.mapInArrow(run, docs.schema)
 
 
 def score(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``log_p``, the log-probability of the whole text, shard by shard of the model."""
+    """Add ``log_p``, the log-probability of the whole text, shard by shard of the model.
+
+    Each pass over the documents runs in a Python process of its own, which
+    keeps its squeezed shards; so a pass takes several of them, but not all.
+    """
     context = docs.sparkSession.sparkContext
-    shards = -(-model.count() // SHARD_ROWS)
+    count = -(-model.count() // SHARD_ROWS)
     docs = docs.withColumn("log_p", F.lit(0.0))
-    for shard in range(shards):
-        rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
-        docs = _add_shard(docs, context.broadcast(_squeeze(rows["gram"].to_numpy(), rows["log_p"].to_numpy())))
+    for first in range(0, count, SHARDS_PER_PASS):
+        shards = []
+        for shard in range(first, min(first + SHARDS_PER_PASS, count)):
+            rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(count)) == shard).toArrow()
+            shards.append(context.broadcast(_squeeze(rows["gram"].to_numpy(), rows["log_p"].to_numpy())))
+        docs = _add_shards(docs, shards)
     return docs
 
 
