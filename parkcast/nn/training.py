@@ -2,8 +2,9 @@
 
 The training rows never leave the executors. Each pass is one Spark job in
 which every task runs the NumPy kernel over its own rows and makes one vector
-of sums, as long as the network has parameters. The vectors are added up on the
-executors in the order of their partitions, so the driver gets a single row.
+of sums, as long as the network has parameters. The vectors are added up in the
+order of their partitions: on the executors until a few hundred at most are left,
+which go to the driver. Few tasks need no shuffle for it.
 
 In ``adam_epochs`` every shard takes mini-batch Adam steps of its own from the
 same start, and the resulting parameters and moments are averaged by row count.
@@ -51,20 +52,21 @@ def _sums(values: np.ndarray, part: int | None = None) -> pa.RecordBatch:
 
 
 def _add_up(parts: DataFrame, size: int, tasks: int = FAN_IN**2) -> np.ndarray:
-    """Sum of the tasks' vectors, added on the executors in partition order."""
+    """Sum of the tasks' vectors in partition order, added on the executors until ``FAN_IN`` at most are left."""
+
+    def total(table: pa.Table) -> np.ndarray:
+        out = np.zeros(size)
+        for sums in table.sort_by("part")["sums"]:
+            out += sums.values.to_numpy()
+        return out
 
     def add(table: pa.Table) -> pa.Table:
-        ordered = table.sort_by("part")
-        total = np.zeros(len(ordered["sums"][0]))
-        for sums in ordered["sums"]:
-            total += sums.values.to_numpy()
-        return pa.Table.from_batches([_sums(total, ordered["part"][0].as_py() // FAN_IN)])
+        return pa.Table.from_batches([_sums(total(table), table["part"][0].as_py() // FAN_IN)])
 
-    while tasks > 1:
+    while tasks > FAN_IN:
         parts = parts.groupBy(F.floor(F.col("part") / FAN_IN).alias("group")).applyInArrow(add, _SUMS_SCHEMA)
         tasks = -(-tasks // FAN_IN)
-    rows = parts.collect()  # one at most
-    return np.array(rows[0]["sums"]) if rows else np.zeros(size)
+    return total(parts.toArrow())
 
 
 def gradient_pass(data: DataFrame, spec: NetSpec, theta: np.ndarray) -> tuple[np.ndarray, float, int]:
