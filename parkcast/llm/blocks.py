@@ -10,6 +10,7 @@ blocks are a written table, so a lost executor costs no recomputed questions.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -59,6 +60,18 @@ def by_keys(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") ->
     return df.join(F.broadcast(keys) if small else keys, on, how)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task.
+
+    Spark keeps Python workers for later stages, and the C library would keep
+    what large arrays took there, a few hundred megabytes in each worker.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries than glibc lack it
+    if trim:
+        trim(0)
+
+
 def _unpack(rows: bytes) -> pa.RecordBatch:
     with pa.ipc.open_stream(rows) as stream:
         table = stream.read_all()
@@ -79,6 +92,7 @@ def pack(docs: DataFrame, order: str = "doc_id") -> DataFrame:
                 rows = pa.array([sink.getvalue().to_pybytes()], pa.binary())
                 yield pa.record_batch([pa.array([(partition << 32) + count], pa.int64()), rows], ["block", "rows"])
                 count += 1
+        release_memory()
 
     spark = docs.sparkSession
     path = scratch_path(spark, "blocks")
@@ -127,6 +141,7 @@ def ask(blocks: DataFrame, questions: Callable[[pa.RecordBatch], Iterator[tuple[
                     buckets, payloads = zip(*sent)
                     columns = [pa.array(buckets, pa.int32()), pa.array([block] * len(sent), pa.int64()), pa.array(payloads, pa.binary())]
                     yield pa.record_batch(columns, ["bucket", "block", "payload"])
+        release_memory()
 
     return blocks.mapInArrow(run, "bucket int, block long, payload binary")
 
@@ -136,6 +151,7 @@ def answer(asked: DataFrame, answers: Callable[[list[bytes]], list[bytes]]) -> D
 
     def run(table: pa.Table) -> pa.Table:
         replies = answers(table["payload"].to_pylist())
+        release_memory()
         return pa.table({"block": table["block"], "bucket": table["bucket"], "reply": pa.array(replies, pa.binary())})
 
     return asked.groupBy("bucket").applyInArrow(run, "block long, bucket int, reply binary")
@@ -159,6 +175,7 @@ def conclude(
             for block, rows, got in zip(batch["block"].to_pylist(), batch["rows"], batch["replies"]):
                 replies = {x["bucket"]: x["reply"] for x in got.as_py() or ()}
                 yield from work(_unpack(rows.as_py()), replies, *[block] * with_block)
+        release_memory()
 
     return blocks.join(back, "block", "left").select("block", "rows", "replies").mapInArrow(run, schema)
 

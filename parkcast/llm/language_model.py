@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkcast.llm.blocks import by_keys, stored
+from parkcast.llm.blocks import by_keys, release_memory, stored
 from parkcast.llm.text import slices, texts_of
 from parkcast.llm.trusted import trusted_ids, with_role
 from parkcast.session import table_path
@@ -205,8 +205,10 @@ def _add_shards(docs: DataFrame, shards: list) -> DataFrame:
                     grams, offsets = _grams(part["text"])
                     sums = np.concatenate(([0.0], np.cumsum(_look_up(table, grams), dtype=np.float64)))[offsets]
                     totals[k] = totals[k] + np.diff(sums)
+                del table
             for part, total in zip(held, totals):
                 yield pa.record_batch([pa.array(total) if name == "log_p" else x for name, x in zip(part.schema.names, part.columns)], part.schema.names)
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)
 
