@@ -1,14 +1,17 @@
 """Quality rules: counts over a whole text, and how much its n-grams resemble trusted text.
 
-Word unigrams and bigrams are hashed into a fixed number of slots. Their
-frequencies in trusted documents and in the whole corpus form two multinomials;
-a document's score is its mean log-likelihood ratio between the two. Every
-document is judged by the same fixed limit, taken from held-out trusted ones.
+Every word unigram and bigram is counted in trusted documents and in the whole
+corpus, in hash buckets whose number grows with the corpus. A document's score
+is its mean log-likelihood ratio between the two. Most n-grams are too rare to
+tell trusted text from other text; their chance differences would drown the few
+words that do, so they count as zero. Every document is judged by the same fixed
+limit, taken from held-out trusted ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkcast.llm.blocks import stored
+from parkcast.llm.blocks import release_memory, stored
 from parkcast.llm.text import SPACED, Texts, Words, byte_class, covered, mix, slices, span_hash, split_words, texts_of, word_hashes, word_windows
 from parkcast.llm.trusted import trusted_ids, with_role
 from parkcast.session import table_path
 
-#: Slots that n-grams are hashed into; the model is two numbers for each.
-SLOTS = 1 << 14
+#: Occurrences of n-grams for each bucket that counts them; a bucket tells 2**32 n-grams apart.
+BUCKET_GRAMS = 4_000_000
+#: Distinct n-grams that a task gathers before it hands them on.
+GATHERED = 2_000_000
+#: Standard deviations by which an n-gram's trusted share must differ from that of all text to count.
+TOLD_APART = 3
 #: Share of held-out trusted documents that fall below the limit on the score.
 QUANTILE = 0.002
 #: The limit is lowered by this many usual spreads over the root of the number of texts that it rests on.
@@ -38,37 +45,104 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def _features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and text of every word and of every pair of neighbouring words."""
+    """Hash and text of every word and of every pair of neighbouring words."""
     at, pairs = word_windows(hashes, words, 2)
-    slots = np.concatenate((hashes, mix(pairs))) & np.uint64(SLOTS - 1)
     owner = words.owner
-    return slots.astype(np.int64), np.concatenate((owner, owner[at]))
+    return np.concatenate((hashes, mix(pairs))), np.concatenate((owner, owner[at]))
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SLOTS), np.int64)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """N-grams of each slice, and whether each stands in a trusted training text."""
     for batch in batches:
         for part in slices(batch):
             texts = texts_of(part["text"])
             words = split_words(texts)
-            slots, owner = _features(words, word_hashes(texts, words))
-            counts[0] += np.bincount(slots, minlength=SLOTS)
-            train = np.array(part["role"].to_pylist()) == "train"
-            counts[1] += np.bincount(slots[train[owner]], minlength=SLOTS)
-    yield pa.record_batch([pa.array(np.arange(SLOTS)), *map(pa.array, counts)], ["slot", "corpus", "trusted"])
-
-
-def likelihood_ratios(docs: DataFrame) -> np.ndarray:
-    """Log-ratio of each slot's frequency in trusted training texts and in all texts; zeros without trusted text."""
-    counts = docs.select("text", "role").mapInArrow(_slot_counts, "slot long, corpus long, trusted long")
-    rows = counts.groupBy("slot").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toPandas()
-    table = np.zeros((2, SLOTS))
-    table[:, rows["slot"]] = rows[["corpus", "trusted"]].to_numpy().T
-    if not table[1].sum():
-        return np.zeros(SLOTS)
-    table += 0.5
-    frequency = table / table.sum(axis=1, keepdims=True)
-    return np.log(frequency[1] / frequency[0])
+            grams, owner = _features(words, word_hashes(texts, words))
+            yield grams, (np.array(part["role"].to_pylist()) == "train")[owner]
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    corpus = trusted = 0
+    for grams, train in _parts(batches):
+        corpus, trusted = corpus + len(grams), trusted + int(train.sum())
+    yield pa.record_batch([pa.array([corpus]), pa.array([trusted])], ["corpus", "trusted"])
+
+
+def _merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct n-grams in order, with the sums of their two counts."""
+    grams, *counts = (np.concatenate(x) for x in zip(*parts))
+    distinct, inverse = np.unique(grams, return_inverse=True)
+    return distinct, *(np.bincount(inverse, x, len(distinct)).astype(np.int64) for x in counts)
+
+
+def _squeeze(grams: np.ndarray, corpus: np.ndarray, trusted: np.ndarray) -> bytes:
+    """N-grams of a bucket and their counts in about three bytes each."""
+    low = (grams & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    order = np.argsort(low)
+    # Bytes of equal weight stand together, which leaves long runs of equal ones.
+    columns = np.stack([np.diff(low[order], prepend=0), corpus[order], trusted[order]]).astype("<u4")
+    return zlib.compress(np.ascontiguousarray(columns.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def _unsqueeze(payload: bytes) -> tuple[np.ndarray, ...]:
+    raw = np.frombuffer(zlib.decompress(payload), np.uint8)
+    steps, corpus, trusted = np.ascontiguousarray(raw.reshape(4, -1).T).view("<u4").reshape(3, -1).astype(np.int64)
+    return np.cumsum(steps), corpus, trusted
+
+
+def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each n-gram by the upper half of its hash; it rises with the hash."""
+    return ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def likelihood_ratios(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Log-ratio of an n-gram's frequency in trusted training texts and in all texts, where the two surely differ.
+
+    Returns a table of ``bucket``, ``low`` (the lower half of the hash) and ``ratio``, which has
+    no rows without trusted text, and the number of buckets.
+    """
+    docs = docs.select("text", "role")
+    sizes = docs.mapInArrow(_sizes, "corpus long, trusted long").agg(F.sum("corpus"), F.sum("trusted")).first()
+    corpus_size, trusted_size = (x or 0 for x in sizes)
+    buckets = 1 + corpus_size // BUCKET_GRAMS
+    share = trusted_size / max(1, corpus_size)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> pa.RecordBatch:
+            grams, corpus, trusted = _merge(parts)
+            numbers, starts = np.unique(_bucket(grams, buckets), return_index=True)
+            spans = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(grams)])]
+            payloads = [_squeeze(grams[x], corpus[x], trusted[x]) for x in spans]
+            return pa.record_batch([pa.array(numbers), pa.array(payloads, pa.binary())], ["bucket", "payload"])
+
+        parts, held = [], 0
+        for grams, train in _parts(batches):
+            parts.append(_merge([(grams, np.ones(len(grams)), train)]))
+            held += len(parts[-1][0])
+            if held > GATHERED:
+                parts = [_merge(parts)]
+                held = len(parts[0][0])
+                if held > GATHERED // 2:
+                    yield packed()
+                    parts, held = [], 0
+        if parts:
+            yield packed()
+        release_memory()
+
+    def compare(table: pa.Table) -> pa.Table:
+        low, corpus, trusted = _merge([_unsqueeze(x) for x in table["payload"].to_pylist()])
+        usual = corpus * share
+        sure = np.abs(trusted - usual) > TOLD_APART * np.sqrt(usual * (1 - share))
+        ratio = np.log((trusted[sure] + share) / (corpus[sure] + 1) / share)
+        number = np.full(len(ratio), table["bucket"][0].as_py())
+        release_memory()
+        return pa.table({"bucket": number, "low": low[sure], "ratio": ratio})
+
+    schema = "bucket long, low long, ratio double"
+    if not trusted_size:
+        return docs.sparkSession.createDataFrame([], schema), buckets
+    sent = docs.mapInArrow(send, "bucket long, payload binary")
+    return stored(sent.groupBy("bucket").applyInArrow(compare, schema), "likelihood-ratios"), buckets
 
 
 def _per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -95,7 +169,25 @@ def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     return _per_text(covered(at, at + REPEAT_WINDOW, len(hashes)), words.first)
 
 
-def measure(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def ratio_lookup(ratios: DataFrame, buckets: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Give every task the ratios; the n-grams that it lacks have 0."""
+    rows = ratios.toArrow()
+    keys = rows["bucket"].to_numpy().astype(np.uint64) << np.uint64(32) | rows["low"].to_numpy().astype(np.uint64)
+    order = np.argsort(keys)
+    # One more key that no n-gram has stands behind the last.
+    table = np.append(keys[order], ~np.uint64(0)), np.append(rows["ratio"].to_numpy()[order], 0.0)
+    sent = ratios.sparkSession.sparkContext.broadcast(table)
+
+    def look_up(grams: np.ndarray) -> np.ndarray:
+        keys, values = sent.value
+        wanted = _bucket(grams, buckets).astype(np.uint64) << np.uint64(32) | grams & np.uint64(0xFFFFFFFF)
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, values[at], 0.0)
+
+    return look_up
+
+
+def measure(docs: DataFrame, ratio_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Add the counts and ``score``, the length-normalised log-likelihood ratio, to every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +204,8 @@ def measure(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                     _repeated_lines(texts),
                     _repeated_words(words, hashes),
                 ]
-                slots, owner = _features(words, hashes)
-                total = np.bincount(owner, ratios[slots], len(part))
+                grams, owner = _features(words, hashes)
+                total = np.bincount(owner, ratio_of(grams), len(part))
                 score = total / (np.bincount(owner, minlength=len(part)) + PRIOR_NGRAMS)
                 columns = [*part.columns, *(pa.array(x.astype(np.int64)) for x in found), pa.array(score)]
                 yield pa.record_batch(columns, [*part.schema.names, *_COUNTS, "score"])
@@ -134,12 +226,12 @@ def judge_by_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     docs = docs.drop(*_COUNTS, "score", "base_failed", "kept")
     inputs = with_role(docs.select("doc_id", "text"), trusted)
-    ratios = likelihood_ratios(inputs)
-    held = stored(measure(inputs.filter("role = 'held'").select("text"), ratios).select("n_words", "score"), "held-out-scores")
+    ratio_of = ratio_lookup(*likelihood_ratios(inputs))
+    held = stored(measure(inputs.filter("role = 'held'").select("text"), ratio_of).select("n_words", "score"), "held-out-scores")
     low, middle = F.percentile("score", F.lit(QUANTILE)), F.percentile("score", F.lit(0.5))
     limit = held.filter(F.col("n_words") >= MIN_WORDS).agg(low - (middle - low) * MARGIN / F.sqrt(F.count("*"))).first()[0]
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    judged = measure(docs, ratios).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated)
+    judged = measure(docs, ratio_of).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated)
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.lit(limit).cast("double"), F.lit(True)))
 
 

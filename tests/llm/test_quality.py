@@ -1,9 +1,11 @@
 """Both quality judges on made-up trusted text and junk, and their counts against plain Python."""
 
+import os
 import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from parkcast.llm import language_model
 from parkcast.llm.language_model import gram_probabilities, judge_by_perplexity
@@ -35,6 +37,15 @@ def test_both_judges_keep_good_text_and_reject_junk(spark, monkeypatch):
     assert whole[340] == (None, True) and whole[341] == (None, True) and not rules[340]
 
 
+def test_rules_reject_prose_with_a_few_toxic_words(spark):
+    """Labelled toxic documents of a large vocabulary, whose labels the judge doesn't see."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
+    judged = judge_by_rules(docs.select("doc_id", "text"), trusted_ids(labels)).filter("not base_failed").join(labels, "doc_id")
+    rejected = {r.toxic: r.share for r in judged.filter("quality = 1").groupBy("toxic").agg(F.avg((~F.col("kept")).cast("int")).alias("share")).collect()}
+    assert rejected[1] > 0.7 and rejected[0] < 0.01
+
+
 def test_without_trusted_text_or_rows(spark):
     docs, labels = corpus(spark)
     none = trusted_ids(labels.limit(0))
