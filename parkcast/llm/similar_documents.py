@@ -10,6 +10,10 @@ Equal sets count as one. A shingle's documents first meet only the one that
 has fewest rarer shingles; nearly equal copies by the thousand join in that
 way without all their pairs. What stays apart is compared pair by pair, as far
 as sizes and positions in the prefixes leave it possible.
+
+Links between documents are counted afterwards. They all lie within a group, so
+the sets of each group are dealt to parts, and every part is compared with every
+other one of its group.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ MOST_SHARED = 6
 COMPARE_COST = 20
 #: Commonness travels as a byte: this many steps for each doubling.
 STEPS = 8
+#: Sets in a part of a group, and shingles that are compared at once, when links are counted.
+PART_SETS, COMPARED_SHINGLES = 256, 8192
 
 _SETS = "doc_id long, n_shingles long, node binary, asked int, tokens array<long>, places array<int>, shingles binary"
 
@@ -186,7 +192,48 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share."""
+    distinct, inverse = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(inverse, kind="stable")
+    owner, rank = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order], inverse[order]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, len(distinct), COMPARED_SHINGLES):
+        a, b = np.searchsorted(rank, (first, first + COMPARED_SHINGLES))
+        has = np.zeros((len(sets), min(COMPARED_SHINGLES, len(distinct) - first)), np.float32)
+        has[owner[a:b], rank[a:b] - first] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared
+
+
+def count_links(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Number of other documents that each set's documents are linked with, as ``(node, n_links)``.
+
+    The work grows with the square of a group's different sets; equal sets count as one.
+    """
+    copies = B.stored(sets.filter("node is not null").groupBy("node").agg(F.count("*").alias("copies")), "copies")
+    parts = B.stored(roots.groupBy("root").agg(F.ceil(F.count("*") / PART_SETS).alias("parts")), "parts")
+    grouped = sets.select("node", "shingles").join(roots, "node").dropDuplicates(["node"]).join(copies, "node")
+    grouped = B.by_keys(grouped, parts, "root", "inner").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    met = grouped.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    met = met.select("root", "node", "copies", "shingles", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+    def run(table: pa.Table) -> pa.Table:
+        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        size, part = np.array([len(x) for x in found]), table["part"].to_numpy()
+        shared = _shared(found)
+        linked = 100 * shared >= percent * (size[:, None] + size - shared)
+        if table["low"][0] == table["high"][0]:
+            np.fill_diagonal(linked, False)
+        else:
+            linked &= part[:, None] != part
+        return pa.table({"node": table["node"], "links": linked @ table["copies"].to_numpy()})
+
+    links = met.groupBy("root", "low", "high").applyInArrow(run, "node binary, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    return copies.join(links, "node", "left").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+
+
+def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, with_links: bool = False) -> DataFrame:
     """Size of each document's shingle set and the smallest id that links lead to.
 
     ``docs`` has ``doc_id`` and ``text``. Two documents are linked if their sets
@@ -194,17 +241,22 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     union. A text with fewer words is one shingle; a null text or one without
     words is linked with nothing. Returns ``doc_id``, ``n_shingles`` and
     ``component_id`` for each row; rows without an id keep none and are not
-    counted as the smallest.
+    counted as the smallest. ``with_links`` adds ``n_links``, the number of
+    other rows that a row is linked with directly.
     """
     sets = shingle_sets(docs, width, percent)
     roots = components(similar_links(sets, percent))
+    columns = ["doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")]
+    if with_links:
+        roots = count_links(sets, roots, percent).join(roots, "node", "left")
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
     members = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = B.stored(members, "members")
     B.discard(sets)
     smallest = members.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    return members.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return members.join(smallest, "root", "left").select(columns)
 
 
 def similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word shingles."""
-    return group_similar(spark.read.parquet(table_path(tables_dir, "documents")), width=3, percent=90)
+    """Groups of documents that share nine tenths of their three-word shingles, and each document's number of links."""
+    return group_similar(spark.read.parquet(table_path(tables_dir, "documents")), width=3, percent=90, with_links=True)

@@ -1,10 +1,11 @@
 """Similarity groups against a brute-force comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from parkcast.llm import blocks
+from parkcast.llm import blocks, similar_documents
 from parkcast.llm.components import components
 from parkcast.llm.similar_documents import group_similar
 from tests.llm.cases import documents, made_up_texts, split
@@ -31,8 +32,9 @@ def expected(rows, width, percent):
         sets[i] = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
     ids = sorted(sets)
     similar = lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
-    roots = smallest_reached(ids, [(a, b) for k, a in enumerate(ids) for b in ids[k + 1 :] if similar(a, b)])
-    return {i: (len(sets[i]), roots[i]) for i in ids}
+    links = [(a, b) for k, a in enumerate(ids) for b in ids[k + 1 :] if similar(a, b)]
+    roots, degrees = smallest_reached(ids, links), Counter(i for link in links for i in link)
+    return {i: (len(sets[i]), roots[i], degrees[i]) for i in ids}
 
 
 def edited_copies(seed: int) -> list[str]:
@@ -54,15 +56,18 @@ def edited_copies(seed: int) -> list[str]:
 @pytest.mark.parametrize("width, percent, block_bytes", [(3, 90, 3000), (5, 80, 8 << 20)])
 def test_matches_brute_force(spark, monkeypatch, width, percent, block_bytes):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(similar_documents, "PART_SETS", 7)
+    monkeypatch.setattr(similar_documents, "COMPARED_SHINGLES", 50)
     docs = documents(spark, [*made_up_texts(80), *edited_copies(1), *edited_copies(2), "A b", "a B", "a b c", "c"])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(docs, width, percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in group_similar(docs, width, percent, with_links=True).collect()}
     assert got == expected([(r.doc_id, r.text) for r in docs.collect()], width, percent)
 
 
 def test_odd_tables(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "a b c d e f", None], [None, 5, 5, 7])
     assert sorted((r.doc_id or 0, r.component_id) for r in group_similar(docs).collect()) == [(0, 5), (5, 5), (5, 5), (7, 7)]
-    assert group_similar(docs.limit(0)).count() == 0
+    assert sorted(r.n_links for r in group_similar(docs, with_links=True).collect()) == [0, 2, 2, 2]
+    assert group_similar(docs.limit(0), with_links=True).count() == 0
 
 
 def test_components_of_paths_and_stars(spark):
