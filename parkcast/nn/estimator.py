@@ -12,10 +12,17 @@ round-trips doubles exactly) and restored from the path alone.
 Training details
 ----------------
 * Rows with a null input or label are rejected before anything else.
-* Shards: rows are hash-partitioned by a seeded hash of ``keyCol`` (or of the
+* Shards: rows are dealt by a seeded hash of ``keyCol`` (or of the
   row's input position) and sorted by it, one shard for each ``rowsPerShard``
-  rows whatever the cluster, so a seeded fit repeats on the same data. The
+  rows whatever the cluster, so a seeded fit repeats on the same data. A task
+  holds several shards where there are more than ``spark.sql.shuffle.partitions``. The
   table is read once and packed into float64 blocks, which are persisted.
+* With ``categories`` the first input column is a category number, as
+  ``StringIndexer`` gives it, and the first layer learns a row of weights for each
+  category. Training starts from the categories' mean labels. A category without
+  training rows gets the average row, so it is predicted like an average one.
+* Fitting several parameter maps (``fit(df, [map, ...])``, or through a Spark ML
+  validator) packs the rows once and trains the networks side by side.
 * Each epoch is one Spark job: every shard takes Adam steps on consecutive
   mini-batches of ``batchSize`` rows; parameters and Adam moments are then
   averaged by row count. A single shard has nothing to average, so its epochs
@@ -33,9 +40,12 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, HasSeed
@@ -48,8 +58,10 @@ from parkcast.nn import kernel, training
 from parkcast.nn.network import (
     ACTIVATIONS,
     InvalidWeightsError,
+    LayerSpec,
     NetSpec,
     Weights,
+    category_weights,
     glorot_uniform,
     parameter_frame,
 )
@@ -83,6 +95,10 @@ class _TrainingParams(_NetworkParams, HasLabelCol, HasSeed):
     rowsPerShard = Param(
         Params._dummy(), "rowsPerShard", "training rows that take their steps in one task", TypeConverters.toInt
     )
+    categories = Param(
+        Params._dummy(), "categories", "categories of the first input column; 0 if it is a number", TypeConverters.toInt
+    )
+    parallelism = Param(Params._dummy(), "parallelism", "networks that train at the same time", TypeConverters.toInt)
     standardize = Param(Params._dummy(), "standardize", "train on standardised inputs", TypeConverters.toBoolean)
     scaleLabel = Param(Params._dummy(), "scaleLabel", "train on a scaled label", TypeConverters.toBoolean)
     keyCol = Param(Params._dummy(), "keyCol", "unique row key for shard assignment; empty uses the row's input position",
@@ -108,6 +124,8 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             beta2=0.999,
             epsilon=1e-8,
             rowsPerShard=100_000,
+            categories=0,
+            parallelism=4,
             standardize=False,
             scaleLabel=False,
             keyCol="",
@@ -134,14 +152,20 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             raise ValueError("the last layer must have one unit")
         if len(self.getInputCols()) != spec.inputs:
             raise ValueError(f"{len(self.getInputCols())} input columns for a network of {spec.inputs} inputs")
+        categories = self.getOrDefault(self.categories)
+        if categories:
+            first = spec.layers[0]
+            wide = LayerSpec(first.fan_in - 1 + categories, first.fan_out, first.activation)
+            spec = NetSpec(spec.name, (wide, *spec.layers[1:]))
         return spec
 
-    def _start_weights(self, spec: NetSpec, scaling: _Scaling) -> Weights:
+    def _start_weights(self, spec: NetSpec, scaling: _Scaling, totals: np.ndarray | None) -> Weights:
         """Starting weights in the space training runs in.
 
         Given weights act on raw inputs and labels, so they are converted into
         the scaled space (the network's function is unchanged); random
-        Glorot-uniform weights are drawn for the scaled space directly.
+        Glorot-uniform weights are drawn for the scaled space directly, and the
+        categories' mean labels are scaled.
         """
         if self.isDefined(self.initialWeights) and self.getOrDefault(self.initialWeights):
             w = Weights.from_json(self.getOrDefault(self.initialWeights))
@@ -150,11 +174,15 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
                     f"initial weights of shape {w.spec.to_json()} do not fit the network {spec.to_json()}"
                 )
             return scaling.to_scaled(w)
-        return glorot_uniform(spec, int(self.getOrDefault(self.seed)))
-
-    def _fit(self, dataset: DataFrame) -> MLPRegressionModel:
-        spark = dataset.sparkSession
-        spec = self._spec()
+        seed = int(self.getOrDefault(self.seed))
+        if totals is None:
+            return glorot_uniform(spec, seed)
+        rows, labels = totals
+        means = np.where(rows > 0, labels / np.maximum(rows, 1), labels.sum() / max(1, rows.sum()))
+        return category_weights(spec, (means - scaling.shift[-1]) / scaling.scale[-1], seed)
+
+    def _pack(self, dataset: DataFrame) -> _Packed:
+        """The training rows in persisted shards, with the moments of their columns."""
         inputs = list(self.getInputCols())
         label = self.getLabelCol()
         key = self.getOrDefault(self.keyCol)
@@ -166,36 +194,56 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
         order = F.xxhash64(F.lit(seed), F.col(key) if key else F.monotonically_increasing_id())
         frame = training.training_frame(rows, [F.col(c) for c in inputs], F.col(label), [order.alias("_order")])
         frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        n_shards = max(1, math.ceil(frame.count() / self.getOrDefault(self.rowsPerShard)))
-        x_names = [c for c in frame.columns if c.startswith("x")]
-        shards = training.pack_blocks(
-            frame.repartition(n_shards, "_order").sortWithinPartitions("_order", *x_names, "y").drop("_order")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            count, means, deviations = training.column_moments(shards, len(inputs) + 1, n_shards)
-            frame.unpersist()
-            scaling = _Scaling(
-                count,
-                means,
-                deviations,
-                self.getOrDefault(self.standardize),
-                self.getOrDefault(self.scaleLabel),
-                spec.layers[-1].activation,
-            )
-            return self._train(spark, spec, shards, scaling, n_shards)
+            n_shards = max(1, math.ceil(frame.count() / self.getOrDefault(self.rowsPerShard)))
+            tasks = min(n_shards, int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            x_names = [c for c in frame.columns if c.startswith("x")]
+            dealt = frame.withColumn("shard", F.pmod("_order", F.lit(n_shards)))
+            dealt = dealt.repartitionById(tasks, F.floor(F.col("shard") * tasks / n_shards).cast("int"))
+            shards = training.pack_blocks(dealt.sortWithinPartitions("shard", "_order", *x_names, "y"))
+            shards = shards.persist(StorageLevel.MEMORY_AND_DISK)
+            width, categories = len(inputs) + 1, self.getOrDefault(self.categories)
+            moments = training.column_moments(shards, width, tasks)
+            totals = training.category_totals(shards, width, tasks, categories) if categories else None
+            return _Packed(shards, n_shards, tasks, moments, totals)
         finally:
             frame.unpersist()
-            shards.unpersist()
+
+    def _fit(self, dataset: DataFrame) -> MLPRegressionModel:
+        self._spec()
+        packed = self._pack(dataset)
+        try:
+            return self._train(packed)
+        finally:
+            packed.shards.unpersist()
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, MLPRegressionModel]]:
+        """One model per parameter map, all trained on one packed copy of the rows.
+
+        Maps that change which rows are packed, or how, are fitted one by one.
+        """
+        packing = {self.inputCols, self.labelCol, self.keyCol, self.seed, self.rowsPerShard, self.categories}
+        if any(packing & set(changes) for changes in paramMaps):
+            return super().fitMultiple(dataset, paramMaps)
+        packed = self._pack(dataset)
+        train = inheritable_thread_target(dataset.sparkSession)(lambda changes: self.copy(changes)._train(packed))
+        try:
+            with ThreadPool(max(1, min(len(paramMaps), self.getOrDefault(self.parallelism)))) as pool:
+                return iter(list(enumerate(pool.map(train, paramMaps, chunksize=1))))
+        finally:
+            packed.shards.unpersist()
 
     def _identity(self, spec: NetSpec, scaling: _Scaling) -> dict:
         """What a saved training state must agree with to be resumed."""
         g = self.getOrDefault
-        names = ("inputCols", "labelCol", "seed", "batchSize", "rowsPerShard", "stepSize", "standardize", "scaleLabel")
+        names = ("inputCols", "labelCol", "seed", "batchSize", "rowsPerShard", "stepSize", "standardize", "scaleLabel", "categories")
         data = {"rows": scaling.rows, "means": scaling.means.tolist(), "deviations": scaling.deviations.tolist()}
         return {"layers": spec.to_json()} | {name: g(getattr(self, name)) for name in names} | data
 
-    def _train(self, spark, spec, shards, scaling, n_shards) -> MLPRegressionModel:
+    def _train(self, packed: _Packed) -> MLPRegressionModel:
         g = self.getOrDefault
+        spark, spec = packed.shards.sparkSession, self._spec()
+        scaling = _Scaling(*packed.moments, g(self.standardize), g(self.scaleLabel), spec.layers[-1].activation, g(self.categories))
         ckpt = g(self.checkpointPath)
         identity = self._identity(spec, scaling)
         state = _load_checkpoint(spark, ckpt) if ckpt else None
@@ -207,13 +255,13 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             history = [tuple(h) for h in state["history"]]
             done = state["epoch"]
         else:
-            theta = self._start_weights(spec, scaling).flat()
+            theta = self._start_weights(spec, scaling, packed.category_totals).flat()
             moments, history, done = {}, [], 0
         adam = kernel.AdamState(theta.shape[0], g(self.stepSize), g(self.beta1), g(self.beta2), g(self.epsilon), **moments)
         while done < g(self.maxEpoch):
-            count = g(self.maxEpoch) - done if n_shards == 1 and not ckpt else 1
+            count = g(self.maxEpoch) - done if packed.n_shards == 1 and not ckpt else 1
             results = training.adam_epochs(
-                shards, n_shards, spec, theta, adam, g(self.batchSize), scaling.shift, scaling.scale, count
+                packed.shards, packed.n_shards, packed.tasks, spec, theta, adam, g(self.batchSize), scaling.shift, scaling.scale, count
             )
             for res in results:
                 done += 1
@@ -223,6 +271,10 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             if ckpt:
                 _save_checkpoint(spark, ckpt, done, theta, adam, history, identity)
         fitted = scaling.to_raw(Weights.from_flat(spec, theta))
+        if packed.category_totals is not None:
+            rows = packed.category_totals[0]
+            own = fitted.W[0][: len(rows)]
+            own[rows == 0] = rows @ own / max(1, rows.sum())
         model = MLPRegressionModel(
             inputCols=list(self.getInputCols()),
             predictionCol=self.getPredictionCol(),
@@ -269,22 +321,37 @@ class MLPRegressionModel(Model, _NetworkParams, DefaultParamsReadable, DefaultPa
         return with_prediction(dataset, list(self.getInputCols()), self.network(), self.getPredictionCol())
 
 
+@dataclass
+class _Packed:
+    """Persisted training rows and what is known of them before training."""
+
+    shards: DataFrame
+    n_shards: int
+    tasks: int
+    moments: tuple[int, np.ndarray, np.ndarray]
+    category_totals: np.ndarray | None
+
+
 # ---------------------------------------------------------------------------
 # Input and label scaling, folded in and out of the weights
 # ---------------------------------------------------------------------------
 
 
 class _Scaling:
-    """Shift and scale of the input columns and the label, from their moments."""
+    """Shift and scale of the input columns and the label, from their moments; a category stays as it is."""
 
-    def __init__(self, rows, means, deviations, standardize, scale_label, output_activation):
+    def __init__(self, rows, means, deviations, standardize, scale_label, output_activation, categories=0):
         self.rows, self.means, self.deviations = rows, means, deviations
         self.standardize, self.scale_label = standardize, scale_label
         self.center_label = scale_label and output_activation == "linear"
+        self.numbers = slice(1 if categories else 0, -1)
+        self.first_number = categories
 
     @property
     def _used(self) -> np.ndarray:
-        return np.array([self.standardize] * (len(self.means) - 1) + [self.scale_label])
+        used = np.array([self.standardize] * (len(self.means) - 1) + [self.scale_label])
+        used[: self.numbers.start] = False
+        return used
 
     @property
     def shift(self) -> np.ndarray:
@@ -303,8 +370,9 @@ class _Scaling:
 
     def to_scaled(self, w: Weights) -> Weights:
         w, shift, scale = w.copy(), self.shift, self.scale
-        w.b[0] = w.b[0] + shift[:-1] @ w.W[0]
-        w.W[0] = w.W[0] * scale[:-1, None]
+        numbers = w.W[0][self.first_number :]
+        w.b[0] = w.b[0] + shift[self.numbers] @ numbers
+        numbers *= scale[self.numbers, None]
         w.W[-1] = w.W[-1] / scale[-1]
         w.b[-1] = (w.b[-1] - shift[-1]) / scale[-1]
         return w
@@ -313,8 +381,9 @@ class _Scaling:
         w, shift, scale = w.copy(), self.shift, self.scale
         w.W[-1] = w.W[-1] * scale[-1]
         w.b[-1] = w.b[-1] * scale[-1] + shift[-1]
-        w.W[0] = w.W[0] / scale[:-1, None]
-        w.b[0] = w.b[0] - shift[:-1] @ w.W[0]
+        numbers = w.W[0][self.first_number :]
+        numbers /= scale[self.numbers, None]
+        w.b[0] = w.b[0] - shift[self.numbers] @ numbers
         return w
 
 

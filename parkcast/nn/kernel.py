@@ -13,10 +13,31 @@ import numpy as np
 from parkcast.nn.network import NetSpec, Weights
 
 
+class CategoryRows:
+    """Rows whose first column is a category number, for a first layer with a row of weights per category.
+
+    They multiply as if the category were one-hot encoded, without the zeros.
+    """
+
+    def __init__(self, X: np.ndarray, categories: int):
+        self.category, self.numbers, self.categories = X[:, 0].astype(np.int64), X[:, 1:], categories
+
+    def __matmul__(self, W: np.ndarray) -> np.ndarray:
+        return W[self.category] + self.numbers @ W[self.categories :]
+
+    def weight_gradient(self, delta: np.ndarray) -> np.ndarray:
+        own = [np.bincount(self.category, column, self.categories) for column in delta.T]
+        return np.concatenate([np.stack(own, axis=1), self.numbers.T @ delta])
+
+
 def forward(weights: Weights, X: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Pre-activations and activations of every layer; ``acts[0]`` is the input."""
-    zs, acts = [], [X]
-    a = X
+    """Pre-activations and activations of every layer; ``acts[0]`` is the input.
+
+    A first layer with more rows than ``X`` has columns takes the first column as a category.
+    """
+    extra = weights.W[0].shape[0] - X.shape[1]
+    a = CategoryRows(X, extra + 1) if extra else X
+    zs, acts = [], [a]
     for W, b, act in zip(weights.W, weights.b, weights.activations):
         z = a @ W + b
         a = np.maximum(z, 0.0) if act == "relu" else z
@@ -44,7 +65,7 @@ def sse_gradient(spec: NetSpec, theta: np.ndarray, X: np.ndarray, y: np.ndarray)
     for k in range(len(spec.layers) - 1, -1, -1):
         if weights.activations[k] == "relu":
             delta = delta * (zs[k] > 0.0)
-        grads_W.append(acts[k].T @ delta)
+        grads_W.append(acts[k].weight_gradient(delta) if isinstance(acts[k], CategoryRows) else acts[k].T @ delta)
         grads_b.append(delta.sum(axis=0))
         if k:
             delta = delta @ weights.W[k].T

@@ -116,6 +116,29 @@ def glorot_uniform(spec: NetSpec, seed: int) -> Weights:
     return Weights(Ws, bs, list(spec.activations))
 
 
+def category_weights(spec: NetSpec, levels: np.ndarray, seed: int) -> Weights:
+    """Starting weights of a network that predicts the level of each category before any training.
+
+    The first layer has a row for each of the ``levels`` before those of the
+    other inputs. The first unit of every layer hands the level on, the other
+    units start at random and see it too, so training begins with what tells
+    the categories apart instead of having to find it.
+    """
+    first, n = spec.layers[0], len(levels)
+    numbers = LayerSpec(first.fan_in - n + 1, first.fan_out, first.activation)
+    weights, rng = glorot_uniform(NetSpec(spec.name, (numbers, *spec.layers[1:])), seed), np.random.default_rng(seed)
+    own = levels[:, None] * rng.uniform(-0.8, 0.8, first.fan_out)
+    weights.W[0] = np.concatenate([own, weights.W[0][1:]])
+    least = levels.min(initial=0.0) if len(spec.layers) > 1 else 0.0
+    weights.W[0][:, 0] = 0.0
+    weights.W[0][:n, 0] = levels - least
+    for W in weights.W[1:]:
+        W[:, 0] = 0.3 * W[:, 0] if W is weights.W[-1] else 0.0
+        W[0, 0] = 1.0
+    weights.b[-1][0] = least
+    return weights
+
+
 # ---------------------------------------------------------------------------
 # Reading architectures and weight sets from their tables
 # ---------------------------------------------------------------------------

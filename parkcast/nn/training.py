@@ -8,12 +8,14 @@ which go to the driver. Few tasks need no shuffle for it.
 
 In ``adam_epochs`` every shard takes mini-batch Adam steps of its own from the
 same start, and the resulting parameters and moments are averaged by row count.
+A task takes its shards in turn, so their number doesn't bound the tasks'.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -85,14 +87,14 @@ class EpochResult:
     loss: float
 
 
-_BLOCK_SCHEMA = "rows int, block binary"
+_BLOCK_SCHEMA = "shard long, rows int, block binary"
 
 
 def pack_blocks(shards: DataFrame) -> DataFrame:
     """Each partition's rows as blocks of packed float64 ``[x0.. y]`` rows, in partition order.
 
-    A block holds one Arrow batch (``spark.sql.execution.arrow.maxRecordsPerBatch``
-    rows). Training passes read the blocks zero-copy instead of converting
+    A block holds the rows of one ``shard`` in an Arrow batch (of
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows). Training passes read the blocks zero-copy instead of converting
     every row to Arrow again in every epoch; partitioning and row order are
     those of ``shards``.
     """
@@ -106,28 +108,29 @@ def pack_blocks(shards: DataFrame) -> DataFrame:
             m = np.column_stack([rb.column(i).to_numpy(zero_copy_only=False) for i in range(n_in + 1)]).astype(
                 np.float64
             )
+            shard = rb.column(n_in + 1).to_numpy()
+            starts = np.flatnonzero(np.diff(shard, prepend=shard[0] - 1))
+            parts = np.split(m, starts[1:])
             yield pa.RecordBatch.from_pydict(
-                {"rows": [m.shape[0]], "block": [np.ascontiguousarray(m).tobytes()]},
-                schema=pa.schema([("rows", pa.int32()), ("block", pa.binary())]),
+                {"shard": shard[starts], "rows": [len(x) for x in parts], "block": [x.tobytes() for x in parts]},
+                schema=pa.schema([("shard", pa.int64()), ("rows", pa.int32()), ("block", pa.binary())]),
             )
 
-    return shards.select(*names, "y").mapInArrow(task, _BLOCK_SCHEMA)
+    return shards.select(*names, "y", "shard").mapInArrow(task, _BLOCK_SCHEMA)
 
 
 class _Block:
-    """One packed block: a float64 matrix of ``[x0.. y]`` rows."""
+    """One packed block: a float64 matrix of ``[x0.. y]`` rows of a shard."""
 
-    def __init__(self, matrix: np.ndarray):
-        self.matrix = matrix
+    def __init__(self, matrix: np.ndarray, shard: int):
+        self.matrix, self.shard = matrix, shard
         self.num_rows = matrix.shape[0]
 
 
 def _unpack(batches, width: int):
     for rb in batches:
-        rows = rb.column(0).to_numpy(zero_copy_only=False)
-        blocks = rb.column(1).to_pylist()
-        for n, blob in zip(rows, blocks):
-            yield _Block(np.frombuffer(blob, dtype=np.float64).reshape(int(n), width))
+        for shard, n, blob in zip(*(column.to_pylist() for column in rb.columns)):
+            yield _Block(np.frombuffer(blob, dtype=np.float64).reshape(n, width), shard)
 
 
 def column_moments(shards: DataFrame, width: int, tasks: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -152,8 +155,22 @@ def column_moments(shards: DataFrame, width: int, tasks: int) -> tuple[int, np.n
     return rows, means, np.sqrt(moments(means)[width + 1 :] / max(1, rows - 1))
 
 
+def category_totals(shards: DataFrame, width: int, tasks: int, categories: int) -> np.ndarray:
+    """Rows and summed labels of each category, which is the first packed column."""
+
+    def task(batches):
+        total = np.zeros((2, categories))
+        for block in _unpack(batches, width):
+            category = block.matrix[:, 0].astype(np.int64)
+            total += [np.bincount(category, weights, categories) for weights in (None, block.matrix[:, -1])]
+        yield _sums(total.ravel())
+
+    return _add_up(shards.mapInArrow(task, _SUMS_SCHEMA), 2 * categories, tasks).reshape(2, categories)
+
+
 def adam_epochs(
     shards: DataFrame,
+    n_shards: int,
     tasks: int,
     spec: NetSpec,
     theta: np.ndarray,
@@ -169,27 +186,33 @@ def adam_epochs(
     in one job keep the shard in memory and don't exchange parameters between
     them, which leaves a single shard's result the same.
     """
-    size, n_in = len(theta), spec.inputs
+    size, n_in = len(theta), len(shift) - 1
     m0, v0, t0 = adam.m.copy(), adam.v.copy(), adam.t
     rate, b1, b2, eps = adam.rate, adam.beta1, adam.beta2, adam.epsilon
 
-    def task(batches):
+    def train(blocks) -> np.ndarray:
         state = kernel.AdamState(size, rate, b1, b2, eps, m=m0, v=v0, t=t0)
-        blocks = (_Block((x.matrix - shift) / scale) for x in _unpack(batches, n_in + 1))
+        blocks = (_Block((x.matrix - shift) / scale, x.shard) for x in blocks)
         blocks = list(blocks) if epochs > 1 else blocks
         th, total = theta.copy(), []
         for _ in range(epochs):
             th, rows, loss, _ = kernel.local_adam_pass(spec, th, state, blocks, n_in, batch_size)
-            share = rows if tasks > 1 else 1.0
+            share = rows if n_shards > 1 else 1.0
             total += [[rows, loss, share * state.t], share * th, share * state.m, share * state.v]
-        yield _sums(np.concatenate(total))
+        return np.concatenate(total)
+
+    def task(batches):
+        total = np.zeros(epochs * (3 + 3 * size))
+        for _, blocks in groupby(_unpack(batches, n_in + 1), lambda block: block.shard):
+            total += train(blocks)
+        yield _sums(total)
 
     total = _add_up(shards.mapInArrow(task, _SUMS_SCHEMA), epochs * (3 + 3 * size), tasks).reshape(epochs, -1)
     results = []
     for rows, loss, steps, *rest in total:
         if rows == 0:
             raise ValueError("no training rows")
-        share = rows if tasks > 1 else 1.0
+        share = rows if n_shards > 1 else 1.0
         th, m, v = np.array(rest).reshape(3, size) / share
         results.append(EpochResult(th, m, v, round(steps / share), int(rows), float(loss / rows)))
     return results

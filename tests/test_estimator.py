@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parkcast.nn import training
+from parkcast.nn import kernel, training
 from parkcast.nn.estimator import MLPRegressor
 from parkcast.nn.network import InvalidWeightsError, NetSpec, glorot_uniform
 
@@ -129,3 +129,55 @@ def test_a_state_of_another_fit_is_refused(learnable, tmp_path, change, named):
     settings = change if isinstance(change, dict) else {}
     with pytest.raises(ValueError, match=named):
         _regressor(maxEpoch=2, checkpointPath=path, **settings).fit(rows.get(change, learnable) if isinstance(change, str) else learnable)
+
+
+def test_tasks_take_several_shards_in_turn(spark, learnable):
+    shards = spark.conf.get("spark.sql.shuffle.partitions")
+    expected = _params(_regressor(maxEpoch=3, rowsPerShard=500).fit(learnable))
+    try:
+        for tasks in ("3", "1"):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            found = _params(_regressor(maxEpoch=3, rowsPerShard=500).fit(learnable))
+            np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-12)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shards)
+
+
+def test_several_parameter_maps_share_the_packed_rows(learnable, monkeypatch):
+    packed = []
+    pack = training.pack_blocks
+    monkeypatch.setattr(training, "pack_blocks", lambda rows: packed.append(rows) or pack(rows))
+    regressor = _regressor(maxEpoch=3)
+    maps = [{regressor.stepSize: rate, regressor.batchSize: size} for rate in (0.01, 0.001) for size in (128, 256)]
+    models = regressor.fit(learnable, maps)
+    assert len(packed) == 1 and len({tuple(_params(m)) for m in models}) == 4
+    alone = _regressor(maxEpoch=3, stepSize=0.001, batchSize=128).fit(learnable)
+    assert np.array_equal(_params(models[2]), _params(alone))
+
+
+def test_category_gradient_is_that_of_one_hot_inputs():
+    rng = np.random.default_rng(2)
+    spec = NetSpec.dense("", [7, 4, 1])
+    theta = glorot_uniform(spec, 1).flat()
+    category, numbers, y = rng.integers(0, 5, 30), rng.normal(size=(30, 2)), rng.normal(size=30)
+    short = kernel.sse_gradient(spec, theta, np.column_stack([category, numbers]), y)
+    whole = kernel.sse_gradient(spec, theta, np.column_stack([np.eye(5)[category], numbers]), y)
+    np.testing.assert_allclose(short[0], whole[0])
+    assert short[1] == pytest.approx(whole[1])
+
+
+def test_categories_are_told_apart(spark):
+    # Made-up rows: each category has a level and a slope of its own, unrelated to its number.
+    rng = np.random.default_rng(5)
+    level, slope = rng.uniform(0, 500, 40), rng.uniform(-20, 20, 40)
+    rows = [(i, int(c), float(x), float(level[c] + slope[c] * x)) for i, (c, x) in enumerate(zip(rng.integers(0, 40, 4000), rng.uniform(0, 9, 4000)))]
+    table = spark.createDataFrame(rows, "reading_id long, x0 int, x1 double, label double")
+    start = _regressor(categories=42, maxEpoch=0).fit(table)
+    apart = F.avg(F.pow(F.col("prediction") - F.col("label"), 2))
+    means = table.groupBy("x0").agg(F.avg("label").alias("prediction"))
+    by_mean = table.join(means, "x0").agg(apart).first()[0]
+    assert start.transform(table).agg(apart).first()[0] < 1.5 * by_mean
+    model = _regressor(categories=42, maxEpoch=40).fit(table)
+    assert model.transform(table).agg(apart).first()[0] < 0.5 * by_mean
+    unseen = model.transform(spark.createDataFrame([(41, 3.0)], "x0 int, x1 double")).first().prediction
+    assert level.min() - 200 < unseen < level.max() + 200
