@@ -141,7 +141,7 @@ def _record(length: int) -> np.dtype:
     return np.dtype([("seed", "<u8"), ("block", "<i8"), ("part", "<i4"), ("at", "<i8"), ("left", "<i4"), ("right", "<i4"), ("alone", "?"), ("before", "u1", length), ("after", "u1", length)])
 
 
-def _surroundings(anchors: _Anchors, flags: np.ndarray, block: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _surroundings(anchors: _Anchors, flags: np.ndarray, block: int, buckets: int) -> list[tuple[int, bytes]]:
     """Text before (backwards) and after the anchors that are to be compared, by the bucket of their hash."""
     kinds = np.flatnonzero(flags & COMPARED)
     chosen, length = anchors.first[kinds], anchors.length
@@ -158,10 +158,7 @@ def _surroundings(anchors: _Anchors, flags: np.ndarray, block: int, buckets: int
             for name, where, size in (("before", at - 1 - steps, records["left"]), ("after", at + steps, records["right"])):
                 inside = steps < size[some, None]
                 records[name][some] = np.where(inside, texts.data[np.where(inside, where, 0)], 255)
-    spans = B.Routed(records["seed"], buckets).spans
-    if spans:
-        payloads = pa.array([records[span].tobytes() for span in spans.values()], pa.binary())
-        yield pa.record_batch([pa.array(list(spans), pa.int32()), pa.array([block] * len(spans), pa.int64()), payloads], ["bucket", "block", "payload"])
+    return [(number, records[span].tobytes()) for number, span in B.Routed(records["seed"], buckets).spans.items()]
 
 
 def repeats_in_group(before: list[bytes], after: list[bytes], least: int) -> Iterator[tuple[int, int, int]]:
@@ -206,9 +203,9 @@ def repeats_in_group(before: list[bytes], after: list[bytes], least: int) -> Ite
         yield from join(stack[-1][1], items, closed)
 
 
-def _compare(table: pa.Table, length: int, number: int) -> pa.Table:
+def _compare(payloads: list[bytes], length: int, number: int) -> Iterator[tuple[int, int, bytes]]:
     """Spans of repeated strings around the anchors of a bucket, one reply for each block."""
-    records = np.concatenate([np.frombuffer(x, _record(length)) for x in table["payload"].to_pylist()])
+    records = np.concatenate([np.frombuffer(x, _record(length)) for x in payloads])
     records = records[np.argsort(records["seed"], kind="stable")]
     spans: dict[int, list[tuple[int, int, int]]] = {}
     for group in np.split(records, np.flatnonzero(np.diff(records["seed"])) + 1):
@@ -220,8 +217,8 @@ def _compare(table: pa.Table, length: int, number: int) -> pa.Table:
             left, right = min(left, most_left), min(right, most_right)
             if alone and left + right >= length:
                 spans.setdefault(block, []).append((part, at - left, at + right))
-    replies = [np.array(x, np.int64).tobytes() for x in spans.values()]
-    return pa.table({"block": pa.array(list(spans), pa.int64()), "bucket": pa.array([-1 - number] * len(spans), pa.int32()), "reply": pa.array(replies, pa.binary())})
+    for block, found in spans.items():
+        yield block, -1 - number, np.array(found, np.int64).tobytes()
 
 
 def _again(payloads: list[bytes]) -> list[bytes]:
@@ -246,29 +243,25 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     blocks = B.pack(docs)
     buckets = B.bucket_count(docs.sparkSession, blocks)
-    questions = B.ask(blocks, lambda rows: _Anchors(rows, length, buckets).questions())
-    verdicts = B.stored(B.answer(questions, _judge), "anchor-verdicts")
+    questions = B.ask(blocks, buckets, lambda rows: _Anchors(rows, length, buckets).questions())
+    verdicts = B.stored(B.answer(questions, buckets, _judge), "anchor-verdicts")
 
     def surroundings(rows: pa.RecordBatch, replies: dict[int, bytes], block: int) -> Iterator[pa.RecordBatch]:
         anchors = _Anchors(rows, length, buckets)
         flags = anchors.flags(replies)
-        yield from _surroundings(anchors, flags, block, buckets)
+        sent = _surroundings(anchors, flags, block, buckets)
         hashes = [x for _, _, x in anchors.spread_strings(flags)]
         distinct, counts = np.unique(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), return_counts=True)
-        sent = [(-1 - number, np.int64(len(span)).tobytes() + (counts[span] > 1).tobytes() + B.short_hashes(distinct[span])) for number, span in B.Routed(distinct, buckets).spans.items()]
-        if sent:
-            numbers, payloads = zip(*sent)
-            yield pa.record_batch([pa.array(numbers, pa.int32()), pa.array([block] * len(sent), pa.int64()), pa.array(payloads, pa.binary())], ["bucket", "block", "payload"])
+        sent += [(-1 - number, np.int64(len(span)).tobytes() + (counts[span] > 1).tobytes() + B.short_hashes(distinct[span])) for number, span in B.Routed(distinct, buckets).spans.items()]
+        yield from B.post(sent, block, buckets)
 
-    def settle(table: pa.Table) -> pa.Table:
-        number = table["bucket"][0].as_py()
+    def settle(number: int, blocks: list[int], payloads: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
         if number >= 0:
-            return _compare(table, length, number)
-        replies = pa.array(_again(table["payload"].to_pylist()), pa.binary())
-        return pa.table({"block": table["block"], "bucket": pa.array([buckets - 1 - number] * len(table), pa.int32()), "reply": replies})
+            return _compare(payloads, length, number)
+        return zip(blocks, [buckets - 1 - number] * len(blocks), _again(payloads))
 
-    compared = B.conclude(blocks, verdicts, surroundings, "bucket int, block long, payload binary", with_block=True)
-    settled = compared.groupBy("bucket").applyInArrow(settle, "block long, bucket int, reply binary")
+    compared = B.conclude(blocks, verdicts, surroundings, B.POSTED, with_block=True)
+    settled = B.exchange(compared, buckets, settle)
 
     def finish(rows: pa.RecordBatch, replies: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
         anchors = _Anchors(rows, length, buckets)

@@ -102,7 +102,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
     blocks = B.pack(docs)
     buckets = B.bucket_count(docs.sparkSession, blocks)
-    asked = B.ask(blocks, lambda rows: _Windows(rows, width, buckets).sent())
+    asked = B.ask(blocks, buckets, lambda rows: _Windows(rows, width, buckets).sent())
 
     def finish(rows: pa.RecordBatch, replies: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(rows, width, buckets)
@@ -117,7 +117,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13) -> DataFrame:
             yield pa.record_batch([*columns, *counts], [*part.schema.names, "n_words", "n_removed"])
 
     schema = T.StructType(list(docs.schema)).add("n_words", T.LongType()).add("n_removed", T.LongType())
-    return B.conclude(blocks, B.answer(asked, _earlier), finish, schema)
+    return B.conclude(blocks, B.answer(asked, buckets, _earlier), finish, schema)
 
 
 def repeated_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         common = sets.routed.gather(replies, lambda reply, n: np.frombuffer(reply, np.uint8), np.uint8)
         yield _prefixes(rows, sets, common, percent)
 
-    sets = B.stored(B.conclude(blocks, B.answer(B.ask(blocks, questions), _commonness), finish, _SETS), "shingle-sets")
+    sets = B.stored(B.conclude(blocks, B.answer(B.ask(blocks, buckets, questions), buckets, _commonness), finish, _SETS), "shingle-sets")
     B.discard(blocks)
     return sets
 
