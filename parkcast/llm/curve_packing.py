@@ -25,7 +25,9 @@ from parkcast.session import table_path
 #: Dimensions of a document's vector, and bits for each on the curve.
 DIMENSIONS, BITS = 5, 8
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
+#: New words that are tokenised in one call.
+JOINED = 4000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -73,30 +75,43 @@ class _WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        # A token of its own that words are joined with, since calls for single words are slow.
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.mark = max(added, default=None)
+        self.mark_text = added[self.mark].content if added else None
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.keys = np.zeros(0, np.uint64)
+        self.begins, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        if self.mark is None or any(self.mark_text in text for text in texts):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+        ids = np.array(self.tokenizer.encode_batch_fast([self.mark_text.join(texts)], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
 
     def __call__(self, data: np.ndarray, words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each word has."""
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        if len(self.keys) > REMEMBERED:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        place = np.searchsorted(self.keys, distinct)
+        new = np.flatnonzero(np.append(self.keys, 0)[place] != distinct) if len(self.keys) else np.arange(len(distinct))
+        if len(new):
             raw = data.tobytes()
             texts = [raw[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self.known.update(zip([keys[i] for i in new], range(len(self.sizes), len(self.sizes) + len(new))))
-            self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, found), np.int64, len(found))))
-            self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32)))
-        places = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
-        begins = np.cumsum(self.sizes) - self.sizes
-        sizes = self.sizes[places][inverse]
-        at = np.repeat(begins[places][inverse] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+            ids, sizes = map(np.concatenate, zip(*(self.encode(texts[at : at + JOINED]) for at in range(0, len(texts), JOINED))))
+            begins = len(self.ids) + np.cumsum(sizes) - sizes
+            self.ids = np.concatenate((self.ids, ids))
+            for name, values in (("keys", distinct[new]), ("begins", begins), ("sizes", sizes)):
+                setattr(self, name, np.insert(getattr(self, name), place[new], values))
+            place = np.searchsorted(self.keys, distinct)
+        sizes = self.sizes[place][inverse]
+        at = np.repeat(self.begins[place][inverse] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         return self.ids[at], sizes
 
 
