@@ -9,7 +9,9 @@ and only unfinished classes are shuffled again.
 
 Copies that lie next to each other in the input are bundled before the first
 shuffle. A text that a third of all documents share is thus shuffled once for
-each batch of input rows, not for each document.
+each batch of input rows, not for each document. Different texts may share
+their start as often, such as a licence. Such hot classes are counted with
+partial sums and broadcast, so that their rows need not meet in one task.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ FIRST_DIGIT = 32
 WIDER = 16
 #: Bytes of text within which copies are bundled.
 BUNDLE_BYTES = 16 << 20
+#: Classes that may be hot in a round, and bytes of their digits.
+HOT_CLASSES = 1000
+HOT_BYTES = 64 << 20
 
 
 def _bundled(docs: DataFrame) -> DataFrame:
@@ -59,31 +64,33 @@ def group_equal_texts(docs: DataFrame) -> DataFrame:
     the smallest. Other columns of ``docs`` are left out. An empty table gives
     an empty table.
     """
-    texts = _bundled(docs).select(
-        F.col("text").cast("binary").alias("text"),
-        "members",
-        F.array_max("members").alias("last"),
-        F.size("members").cast("long").alias("copies"),
-        F.lit(0).cast("long").alias("class"),
-    )
-    finished, open_rows, start, width = [], texts, 1, FIRST_DIGIT
+    texts = _bundled(docs).select(F.col("text").cast("binary").alias("text"), "members", F.lit(0).cast("long").alias("class"))
+    finished, open_rows, start, width = [], stored(texts, "bundled-texts"), 1, FIRST_DIGIT
     while True:
-        digit = F.substring("text", start, width)
-        alike = Window.partitionBy("class", digit)
-        # Rows of one class that agree in this digit are a new class, named after its last row.
-        split = stored(
-            open_rows.select(
-                "text",
-                "members",
-                F.max("last").over(alike).alias("last"),
-                F.sum("copies").over(alike).alias("copies"),
-                F.max("last.row").over(alike).alias("class"),
-                ((F.count("*").over(alike) == 1) | (F.octet_length("text") < start - 1 + width)).alias("finished"),
-            ),
-            "equal-starts",
+        n = open_rows.count()
+        own_last, own_copies = F.array_max("members"), F.size("members").cast("long")
+        rows = open_rows.select("*", F.substring("text", start, width).alias("digit"), own_last.alias("last"), own_copies.alias("copies"))
+        # Fewer than ``hot_classes`` classes can hold more rows than this, so they may be broadcast.
+        hot_classes = max(1, min(HOT_CLASSES, HOT_BYTES // width))
+        totals = (F.count("*").alias("rows"), F.max("last").alias("hot_last"), F.sum("copies").alias("hot_copies"))
+        hot = rows.groupBy("class", "digit").agg(*totals).filter(F.col("rows") > n // hot_classes + 1).drop("rows")
+        rows = rows.join(F.broadcast(hot), ["class", "digit"], "left")
+
+        # Rows of one class that agree in this digit are a new class, named after its last row. Rows of
+        # hot classes know it already and are spread.
+        alike = Window.partitionBy("class", "digit", F.when(F.col("hot_last").isNotNull(), F.col("last.row")))
+        last = F.coalesce("hot_last", F.max("last").over(alike))
+        alone = F.col("hot_last").isNull() & (F.count("*").over(alike) == 1)
+        split = rows.select(
+            "text",
+            "members",
+            last.alias("last"),
+            F.coalesce("hot_copies", F.sum("copies").over(alike)).alias("copies"),
+            (alone | (F.octet_length("digit") < width)).alias("finished"),
         )
+        split = stored(split, "equal-starts")
         finished.append(split.filter("finished"))
-        open_rows = split.filter("NOT finished").withColumn("copies", F.size("members").cast("long")).withColumn("last", F.array_max("members"))
+        open_rows = split.filter("NOT finished").select("text", "members", F.col("last.row").alias("class"))
         if open_rows.isEmpty():
             break
         start, width = start + width, width * WIDER

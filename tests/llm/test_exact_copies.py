@@ -11,13 +11,14 @@ from parkcast.llm.exact_copies import EQUAL_TEXT_REPORT_SQL, equal_text_report,
 from tests.llm.cases import documents, made_up_texts
 
 
-@pytest.mark.parametrize("digit, bundle", [(1, 200), (32, 16 << 20)])
-def test_groups_match_equal_texts(spark, monkeypatch, digit, bundle):
+@pytest.mark.parametrize("digit, bundle, hot", [(1, 200, 1), (8, 200, 1000), (32, 16 << 20, 5)])
+def test_groups_match_equal_texts(spark, monkeypatch, digit, bundle, hot):
+    monkeypatch.setattr(exact_copies, "HOT_CLASSES", hot)
     monkeypatch.setattr(exact_copies, "FIRST_DIGIT", digit)
     monkeypatch.setattr(exact_copies, "BUNDLE_BYTES", bundle)
     long = "long text " * 3000
     # Texts that differ in the last byte only, end at the edge of a digit, or begin another text.
-    texts = [*made_up_texts(120), long, long, long + "a", long + "b", *("x" * n for n in (31, 32, 33, 32, 544, 544, 545)), *["hot"] * 200]
+    texts = [*made_up_texts(120), long, long, long + "a", long + "b", *("x" * n for n in (31, 32, 33, 32, 544, 544, 545)), *["hot"] * 200, *(f"common start {n % 40}" for n in range(100))]
     random.Random(1).shuffle(texts)
     docs = documents(spark, texts)
     expected = {}
