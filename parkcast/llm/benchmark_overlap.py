@@ -36,34 +36,37 @@ def _smallest(pieces: np.ndarray, at: np.ndarray) -> np.ndarray:
     return kept
 
 
-class _Items:
-    """Runs of the items in one part of the benchmark, by the length of the run."""
-
-    def __init__(self, names: list[str], texts: pa.Array):
-        texts = texts_of(texts)
-        words = split_words(texts, ALPHANUMERIC)
-        hashes, sizes, owner = word_hashes(texts, words, lower=True), np.diff(words.first), words.owner
-        self.names, self.runs = names, {}
-        for width in np.unique(np.minimum(sizes[sizes > 0], RUN)).tolist():
-            at, runs = word_windows(hashes, words, width)
-            chosen = sizes[owner[at]] >= RUN if width == RUN else sizes[owner[at]] == width
-            at, runs = at[chosen], runs[chosen]
-            order = np.argsort(runs, kind="stable")
-            self.runs[width] = (runs[order], owner[at][order])
-            if width == RUN:
-                self.fingerprints = np.unique(_smallest(rolling(hashes, PIECE), at))
-                self.sieve = np.zeros(1 << 22, bool)
-                self.sieve[self.fingerprints & np.uint64(len(self.sieve) - 1)] = True
-
-    def meet(self, hashes: np.ndarray, words, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """First words and hashes of the documents' runs that some item may have."""
+def _index(names: list[str], texts: pa.Array) -> dict:
+    """Runs of the items in one part of the benchmark, by the length of the run.
+
+    It is broadcast, so it holds plain arrays only: workers may lack this package.
+    """
+    texts = texts_of(texts)
+    words = split_words(texts, ALPHANUMERIC)
+    hashes, sizes, owner = word_hashes(texts, words, lower=True), np.diff(words.first), words.owner
+    index = {"names": names, "runs": {}}
+    for width in np.unique(np.minimum(sizes[sizes > 0], RUN)).tolist():
         at, runs = word_windows(hashes, words, width)
-        if width == RUN and len(at):
-            kept = _smallest(rolling(hashes, PIECE), at)
-            near = np.flatnonzero(self.sieve[kept & np.uint64(len(self.sieve) - 1)])
-            near = near[np.isin(kept[near], self.fingerprints)]
-            at, runs = at[near], runs[near]
-        return at, runs
+        chosen = sizes[owner[at]] >= RUN if width == RUN else sizes[owner[at]] == width
+        at, runs = at[chosen], runs[chosen]
+        order = np.argsort(runs, kind="stable")
+        index["runs"][width] = (runs[order], owner[at][order])
+        if width == RUN:
+            index["fingerprints"] = np.unique(_smallest(rolling(hashes, PIECE), at))
+            index["sieve"] = np.zeros(1 << 22, bool)
+            index["sieve"][index["fingerprints"] & np.uint64(len(index["sieve"]) - 1)] = True
+    return index
+
+
+def _meet(index: dict, hashes: np.ndarray, words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the documents' runs that some item may have."""
+    at, runs = word_windows(hashes, words, width)
+    if width == RUN and len(at):
+        kept, sieve = _smallest(rolling(hashes, PIECE), at), index["sieve"]
+        near = np.flatnonzero(sieve[kept & np.uint64(len(sieve) - 1)])
+        near = near[np.isin(kept[near], index["fingerprints"])]
+        at, runs = at[near], runs[near]
+    return at, runs
 
 
 def _mark(docs: DataFrame, items) -> DataFrame:
@@ -80,14 +83,14 @@ def _mark(docs: DataFrame, items) -> DataFrame:
                 starts = [np.array([x + words.first[i] for i, xs in enumerate(before[0]) for x in xs], np.int64)]
                 ends = [np.array([x + words.first[i] for i, xs in enumerate(before[1]) for x in xs], np.int64)]
                 found = [set(x) for x in before[2]]
-                for width, (runs, items_of) in known.runs.items():
-                    at, own = known.meet(hashes, words, width)
+                for width, (runs, items_of) in known["runs"].items():
+                    at, own = _meet(known, hashes, words, width)
                     low, high = np.searchsorted(runs, own, "left"), np.searchsorted(runs, own, "right")
                     hit = np.flatnonzero(high > low)
                     starts.append(at[hit])
                     ends.append(at[hit] + width)
                     for doc, a, b in set(zip(owner[at[hit]].tolist(), low[hit].tolist(), high[hit].tolist())):
-                        found[doc].update(known.names[i] for i in items_of[a:b].tolist())
+                        found[doc].update(known["names"][i] for i in items_of[a:b].tolist())
                 marked = np.zeros(len(hashes) + 2, np.int8)
                 marked[1:-1] = covered(np.concatenate(starts), np.concatenate(ends), len(hashes))
                 # A text's first word begins a span of its own, even after one that ends the text before.
@@ -123,7 +126,7 @@ def mark_benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.withColumns(none)
     for part in range(max(1, parts)):
         rows = tests.filter(F.pmod(F.xxhash64("item_id"), F.lit(max(1, parts))) == part).toPandas()
-        docs = _mark(docs, context.broadcast(_Items(rows["item_id"].tolist(), pa.array(rows["text"], pa.string()))))
+        docs = _mark(docs, context.broadcast(_index(rows["item_id"].tolist(), pa.array(rows["text"], pa.string()))))
     return docs
 
 
