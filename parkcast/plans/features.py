@@ -60,10 +60,6 @@ REFINED_EXPORT_TYPES = {
 }
 
 
-def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
-
-
 def calendar_table(readings: DataFrame, parts: Sequence[str] = cal.CALENDAR_PARTS) -> DataFrame:
     """Readings with calendar parts of ``processing_time`` appended and the time dropped."""
     return cal.with_calendar(readings, "processing_time", parts, drop=True)
@@ -81,9 +77,12 @@ def _export(
 
 
 def read_feature_export(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
-    """Read an exported feature CSV with inferred types; the unnamed index becomes ``row_index``."""
-    back = csv.read_csv(spark, path).withColumnRenamed(csv.INDEX_READ_NAME, "row_index")
-    return _typed(back, types) if types else back
+    """Read an exported feature CSV; the unnamed index becomes ``row_index``.
+
+    With ``types``, the export's columns in order, nothing is inferred, which saves a pass over the files.
+    """
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items()) if types else None
+    return csv.read_csv(spark, path, schema).withColumnRenamed(csv.INDEX_READ_NAME, "row_index")
 
 
 def export_calendar_features(spark: SparkSession, observations_path: str, output_path: str) -> DataFrame:
