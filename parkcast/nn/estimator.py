@@ -179,7 +179,10 @@ class MLPRegressor(Estimator, _TrainingParams, DefaultParamsReadable, DefaultPar
             return glorot_uniform(spec, seed)
         rows, labels = totals
         means = np.where(rows > 0, labels / np.maximum(rows, 1), labels.sum() / max(1, rows.sum()))
-        return category_weights(spec, (means - scaling.shift[-1]) / scaling.scale[-1], seed)
+        weights = category_weights(spec, (means - scaling.shift[-1]) / scaling.scale[-1], seed)
+        # Nothing is learned of an input that never varies, so it must not count when it does later.
+        weights.W[0][len(rows) :][scaling.deviations[scaling.numbers] == 0] = 0.0
+        return weights
 
     def _pack(self, dataset: DataFrame) -> _Packed:
         """The training rows in persisted shards, with the moments of their columns."""
