@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parkcast.llm.blocks import stored
+from parkcast.llm.blocks import release_memory, stored
 from parkcast.llm.text import SPACED, slices, split_words, texts_of, word_hashes
 from parkcast.session import table_path
 
@@ -139,6 +139,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 columns = [pa.array(np.arange(row, row + len(part))), part["doc_id"], pa.array(keys), pa.array(np.diff(ends) // kind().itemsize), packed]
                 yield pa.record_batch(columns, ["row", "doc_id", "key", "doc_tokens", "ids"])
                 row += len(part)
+        del ids_of
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "row long, doc_id long, key long, doc_tokens long, ids binary"), kind
 

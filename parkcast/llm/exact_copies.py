@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parkcast.llm.blocks import release_memory, stored
+from parkcast.llm.blocks import discard, release_memory, stored
 from parkcast.llm.text import slices
 from parkcast.session import table_path
 
@@ -65,7 +65,8 @@ def group_equal_texts(docs: DataFrame) -> DataFrame:
     an empty table.
     """
     texts = _bundled(docs).select(F.col("text").cast("binary").alias("text"), "members", F.lit(0).cast("long").alias("class"))
-    finished, open_rows, start, width = [], stored(texts, "bundled-texts"), 1, FIRST_DIGIT
+    bundled = stored(texts, "bundled-texts")
+    finished, open_rows, start, width = [], bundled, 1, FIRST_DIGIT
     while True:
         n = open_rows.count()
         own_last, own_copies = F.array_max("members"), F.size("members").cast("long")
@@ -94,6 +95,7 @@ def group_equal_texts(docs: DataFrame) -> DataFrame:
         if open_rows.isEmpty():
             break
         start, width = start + width, width * WIDER
+    discard(bundled)
 
     rows = reduce(DataFrame.union, finished).select("text", "last", "copies", F.explode("members").alias("member"))
     return rows.select(
