@@ -139,5 +139,5 @@ def shard_report(spark: SparkSession, tables_dir: str, shards: int = 40) -> Data
     """Shard and slot of every document, under the law that shards have nearly equal bytes."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     text = F.coalesce("text", F.lit(""))
-    sized = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.md5("text").alias("group"))
+    sized = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("group"))
     return shard_by_size(sized, shards).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
