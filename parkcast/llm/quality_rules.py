@@ -2,10 +2,11 @@
 
 Every word unigram and bigram is counted in trusted documents and in the whole
 corpus, in hash buckets whose number grows with the corpus. A document's score
-is its mean log-likelihood ratio between the two. Most n-grams are too rare to
-tell trusted text from other text; their chance differences would drown the few
-words that do, so they count as zero. Every document is judged by the same fixed
-limit, taken from held-out trusted ones.
+is its mean log-likelihood ratio between the two. Only n-grams that trusted
+texts avoid count: those common enough to be expected there which are seldom or
+never found. The chance differences of all others would drown them. Every
+document is judged by the same limit, taken from the usual spread of held-out
+trusted ones, which doesn't depend on how many there are.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +29,12 @@ from parkcast.session import table_path
 BUCKET_GRAMS = 4_000_000
 #: Distinct n-grams that a task gathers before it hands them on.
 GATHERED = 2_000_000
-#: Standard deviations by which an n-gram's trusted share must differ from that of all text to count.
-TOLD_APART = 3
-#: Share of held-out trusted documents that fall below the limit on the score.
-QUANTILE = 0.002
-#: The limit is lowered by this many usual spreads over the root of the number of texts that it rests on.
-MARGIN = 4
+#: An n-gram is avoided if trusted texts were to have it this often at least, and have at most this share of that.
+EXPECTED, AVOIDED_SHARE = 4, 0.3
+#: The limit lies this many usual spreads (from the median to the lowest tenth) below the held-out median.
+SPREADS = 4
+#: Least spread, for tables in which hardly any held-out text has an avoided n-gram.
+LEAST_SPREAD = 0.002
 #: N-grams of average score that are added to each document, so that a few words can't decide.
 PRIOR_NGRAMS = 60
 #: Fewest words, and highest percentage of words in repeated windows, that a text may have.
@@ -96,7 +97,7 @@ def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def likelihood_ratios(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Log-ratio of an n-gram's frequency in trusted training texts and in all texts, where the two surely differ.
+    """Log-ratio of an n-gram's frequency in trusted training texts and in all texts, for n-grams that trusted texts avoid.
 
     Returns a table of ``bucket``, ``low`` (the lower half of the hash) and ``ratio``, which has
     no rows without trusted text, and the number of buckets.
@@ -132,11 +133,11 @@ def likelihood_ratios(docs: DataFrame) -> tuple[DataFrame, int]:
     def compare(table: pa.Table) -> pa.Table:
         low, corpus, trusted = _merge([_unsqueeze(x) for x in table["payload"].to_pylist()])
         usual = corpus * share
-        sure = np.abs(trusted - usual) > TOLD_APART * np.sqrt(usual * (1 - share))
-        ratio = np.log((trusted[sure] + share) / (corpus[sure] + 1) / share)
+        avoided = (usual >= EXPECTED) & (trusted <= AVOIDED_SHARE * usual)
+        ratio = np.log((trusted[avoided] + share) / (corpus[avoided] + 1) / share)
         number = np.full(len(ratio), table["bucket"][0].as_py())
         release_memory()
-        return pa.table({"bucket": number, "low": low[sure], "ratio": ratio})
+        return pa.table({"bucket": number, "low": low[avoided], "ratio": ratio})
 
     schema = "bucket long, low long, ratio double"
     if not trusted_size:
@@ -187,6 +188,19 @@ def ratio_lookup(ratios: DataFrame, buckets: int) -> Callable[[np.ndarray], np.n
     return look_up
 
 
+def mean_ratio(words: Words, hashes: np.ndarray, ratio_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Length-normalised log-likelihood ratio of each text."""
+    grams, owner = _features(words, hashes)
+    texts = len(words.first) - 1
+    return np.bincount(owner, ratio_of(grams), texts) / (np.bincount(owner, minlength=texts) + PRIOR_NGRAMS)
+
+
+def lowest_usual(score: str) -> Column:
+    """The limit on ``score`` from those of held-out trusted texts; null without any."""
+    low, middle = F.percentile(score, F.lit(0.1)), F.percentile(score, F.lit(0.5))
+    return middle - SPREADS * F.greatest(middle - low, F.lit(LEAST_SPREAD))
+
+
 def measure(docs: DataFrame, ratio_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Add the counts and ``score``, the length-normalised log-likelihood ratio, to every row."""
 
@@ -204,10 +218,7 @@ def measure(docs: DataFrame, ratio_of: Callable[[np.ndarray], np.ndarray]) -> Da
                     _repeated_lines(texts),
                     _repeated_words(words, hashes),
                 ]
-                grams, owner = _features(words, hashes)
-                total = np.bincount(owner, ratio_of(grams), len(part))
-                score = total / (np.bincount(owner, minlength=len(part)) + PRIOR_NGRAMS)
-                columns = [*part.columns, *(pa.array(x.astype(np.int64)) for x in found), pa.array(score)]
+                columns = [*part.columns, *(pa.array(x.astype(np.int64)) for x in found), pa.array(mean_ratio(words, hashes, ratio_of))]
                 yield pa.record_batch(columns, [*part.schema.names, *_COUNTS, "score"])
 
     schema = T.StructType(list(docs.schema))
@@ -228,8 +239,7 @@ def judge_by_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     inputs = with_role(docs.select("doc_id", "text"), trusted)
     ratio_of = ratio_lookup(*likelihood_ratios(inputs))
     held = stored(measure(inputs.filter("role = 'held'").select("text"), ratio_of).select("n_words", "score"), "held-out-scores")
-    low, middle = F.percentile("score", F.lit(QUANTILE)), F.percentile("score", F.lit(0.5))
-    limit = held.filter(F.col("n_words") >= MIN_WORDS).agg(low - (middle - low) * MARGIN / F.sqrt(F.count("*"))).first()[0]
+    limit = held.filter(F.col("n_words") >= MIN_WORDS).agg(lowest_usual("score")).first()[0]
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     judged = measure(docs, ratio_of).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated)
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.lit(limit).cast("double"), F.lit(True)))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from parkcast.llm import language_model
@@ -37,13 +38,14 @@ def test_both_judges_keep_good_text_and_reject_junk(spark, monkeypatch):
     assert whole[340] == (None, True) and whole[341] == (None, True) and not rules[340]
 
 
-def test_rules_reject_prose_with_a_few_toxic_words(spark):
+@pytest.mark.parametrize("size, least", [("sf0.01", 0.7), ("sf0.1", 0.95)])
+def test_rules_reject_prose_with_a_few_toxic_words(spark, size, least):
     """Labelled toxic documents of a large vocabulary, whose labels the judge doesn't see."""
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    source = os.path.join(os.environ["TEST_DATA_DIR"], size)
     docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
     judged = judge_by_rules(docs.select("doc_id", "text"), trusted_ids(labels)).filter("not base_failed").join(labels, "doc_id")
     rejected = {r.toxic: r.share for r in judged.filter("quality = 1").groupBy("toxic").agg(F.avg((~F.col("kept")).cast("int")).alias("share")).collect()}
-    assert rejected[1] > 0.7 and rejected[0] < 0.01
+    assert rejected[1] > least and rejected[0] < 0.01
 
 
 def test_without_trusted_text_or_rows(spark):
