@@ -7,12 +7,15 @@ Joins on n-grams, contexts and suffixes then give each n-gram of the corpus its
 probability, whether or not the trusted texts have it. That table is cut into
 shards of bounded size; a document's log-probability is the sum of what each
 shard adds. Held-out trusted documents set a perplexity limit per language.
+
+Bytes can't tell an insult from any other well-spelled word. So a document is
+also rejected for words and word pairs that the corpus has but trusted texts avoid.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parkcast.llm.blocks import by_keys, release_memory, stored
-from parkcast.llm.text import slices, texts_of
+from parkcast.llm.quality_rules import MIN_WORDS, likelihood_ratios, lowest_usual, mean_ratio, ratio_lookup
+from parkcast.llm.text import slices, split_words, texts_of, word_hashes
 from parkcast.llm.trusted import trusted_ids, with_role
 from parkcast.session import table_path
 
@@ -193,8 +197,18 @@ def _held(parts: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
         yield held
 
 
-def _add_shards(docs: DataFrame, shards: list) -> DataFrame:
-    """Add to ``log_p`` what the n-grams in the broadcast shards contribute, with one shard's table at a time."""
+def _word_scores(column: pa.Array, ratio_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Words of each text, and how far trusted texts avoid them."""
+    texts = texts_of(column)
+    words = split_words(texts)
+    return np.diff(words.first), mean_ratio(words, word_hashes(texts, words), ratio_of)
+
+
+def _add_shards(docs: DataFrame, shards: list, ratio_of: Callable[[np.ndarray], np.ndarray] | None) -> DataFrame:
+    """Add to ``log_p`` what the n-grams in the broadcast shards contribute, with one shard's table at a time.
+
+    With ``ratio_of`` the pass also fills in ``n_words`` and ``word_score``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _held(part for batch in batches for part in slices(batch)):
@@ -207,27 +221,30 @@ def _add_shards(docs: DataFrame, shards: list) -> DataFrame:
                     totals[k] = totals[k] + np.diff(sums)
                 del table
             for part, total in zip(held, totals):
-                yield pa.record_batch([pa.array(total) if name == "log_p" else x for name, x in zip(part.schema.names, part.columns)], part.schema.names)
+                found = {"log_p": total}
+                if ratio_of:
+                    found["n_words"], found["word_score"] = _word_scores(part["text"], ratio_of)
+                yield pa.record_batch([pa.array(found[name]) if name in found else x for name, x in zip(part.schema.names, part.columns)], part.schema.names)
         release_memory()
 
     return docs.mapInArrow(run, docs.schema)
 
 
-def score(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``log_p``, the log-probability of the whole text, shard by shard of the model.
+def score(docs: DataFrame, model: DataFrame, ratio_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add ``log_p``, the log-probability of the whole text, shard by shard of the model, ``n_words`` and ``word_score``.
 
     Each pass over the documents runs in a Python process of its own, which
     keeps its squeezed shards; so a pass takes several of them, but not all.
     """
     context = docs.sparkSession.sparkContext
     count = -(-model.count() // SHARD_ROWS)
-    docs = docs.withColumn("log_p", F.lit(0.0))
+    docs = docs.withColumns({"log_p": F.lit(0.0), "n_words": F.lit(0).cast("long"), "word_score": F.lit(0.0)})
     for first in range(0, count, SHARDS_PER_PASS):
         shards = []
         for shard in range(first, min(first + SHARDS_PER_PASS, count)):
             rows = model.filter(F.pmod(F.xxhash64("gram"), F.lit(count)) == shard).toArrow()
             shards.append(context.broadcast(_squeeze(rows["gram"].to_numpy(), rows["log_p"].to_numpy())))
-        docs = _add_shards(docs, shards)
+        docs = _add_shards(docs, shards, None if first else ratio_of)
     return docs
 
 
@@ -236,37 +253,45 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``, ``trusted`` the ids of
     trusted documents. Adds ``perplexity`` (per byte; null without text),
-    ``limit`` and ``kept``. A language's limit is a high quantile among its
-    held-out trusted documents, or among all of them where it has none; with no
-    trusted text everything is kept. Null and empty texts are kept, since
-    nothing speaks against them. A null language is a language of its own.
+    ``limit``, ``word_score`` (below 0 for words that trusted texts avoid) and
+    ``kept``; other columns stay as they are. A language's limit is a high quantile
+    among its held-out trusted documents, or among all of them where it has none;
+    the limit on ``word_score`` is the same for all. With no trusted text everything
+    is kept. Null and empty texts are kept, since nothing speaks against them. A null
+    language is a language of its own.
     """
-    docs = docs.drop("log_p", "perplexity", "limit", "kept")
+    docs = docs.drop("perplexity", "limit", "word_score", "kept")
     inputs = with_role(docs.select("doc_id", "text", "lang"), trusted)
     counts = stored(inputs.select("text", "role").mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     model = stored(gram_probabilities(counts), "gram-probabilities")
+    ratio_of = ratio_lookup(*likelihood_ratios(inputs))
 
-    language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("none"))
-    held = score(inputs.filter("role = 'held'").select("text", language.alias("language")), model)
+    language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("none")).alias("language")
     size = F.octet_length("text")
-    held = stored(held.select("language", "log_p", size.alias("size")).filter("size > 0"), "held-out-scores")
+    held = score(inputs.filter("role = 'held'").select("text", language), model, ratio_of)
+    held = stored(held.select("language", "log_p", "n_words", "word_score", size.alias("size")).filter("size > 0"), "held-out-scores")
     usual = held.agg(F.sum("log_p") / F.sum("size")).first()[0]
+    lowest = held.filter(F.col("n_words") >= MIN_WORDS).agg(lowest_usual("word_score")).first()[0]
     rates = held.groupBy("language").agg((F.sum("log_p") / F.sum("size")).alias("rate"))
-    loss = lambda rate: -(F.col("log_p") + PRIOR_BYTES * rate) / (F.col("size") + PRIOR_BYTES)
-    held = held.join(rates, "language").withColumn("loss", loss(F.col("rate")))
+    loss = lambda rate, size: -(F.col("log_p") + PRIOR_BYTES * rate) / (size + PRIOR_BYTES)
+    held = held.join(rates, "language").withColumn("loss", loss(F.col("rate"), F.col("size")))
     highest = F.percentile("loss", F.lit(QUANTILE))
     spread, limit_of_all = held.agg(F.percentile(F.col("loss") + F.col("rate"), F.lit(QUANTILE)), highest).first()
     margin = F.lit(spread).cast("double") * MARGIN / F.sqrt(F.count("*"))
     limits = stored(held.groupBy("language").agg(F.first("rate").alias("rate"), (highest + margin).alias("highest")), "limits")
 
-    judged = by_keys(score(docs, model).withColumn("language", language), limits, "language", "left").withColumn("size", size)
-    own = loss(F.coalesce("rate", F.lit(usual).cast("double")))
+    # The other columns travel in one, so that their names can't clash with those used here.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    judged = by_keys(score(docs.select(others, "text", language), model, ratio_of), limits, "language", "left")
+    own = loss(F.coalesce("rate", F.lit(usual).cast("double")), size)
     limit = F.coalesce("highest", F.lit(limit_of_all).cast("double"))
+    fluent = F.coalesce((size == 0) | (own <= limit), F.lit(True))
     return judged.select(
-        *[judged[c] for c in docs.columns],
-        F.when(F.col("size") > 0, F.exp(-F.col("log_p") / F.col("size"))).alias("perplexity"),
+        *[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns],
+        F.when(size > 0, F.exp(-F.col("log_p") / size)).alias("perplexity"),
         F.exp(limit).alias("limit"),
-        F.coalesce((F.col("size") == 0) | (own <= limit), F.lit(True)).alias("kept"),
+        "word_score",
+        (fluent & F.coalesce(F.col("word_score") >= F.lit(lowest).cast("double"), F.lit(True))).alias("kept"),
     )
 
 
