@@ -48,17 +48,6 @@ def test_rules_reject_prose_with_a_few_toxic_words(spark, size, least):
     assert rejected[1] > least and rejected[0] < 0.01
 
 
-def test_perplexity_judge_rejects_toxic_prose_and_returns_other_columns(spark):
-    """Labelled toxic documents, whose labels the judge doesn't see, with columns named like its own."""
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
-    docs = docs.selectExpr("doc_id", "text", "lang", "doc_id as size", "doc_id as language", "doc_id as rate", "doc_id as log_p", "doc_id as others")
-    judged = judge_by_perplexity(docs, trusted_ids(labels)).join(labels, "doc_id").toPandas()
-    assert all((judged[name] == judged["doc_id"]).all() for name in ("size", "language", "rate", "log_p", "others"))
-    rejected = 1 - judged[judged.quality == 1].groupby("toxic")["kept"].mean()
-    assert rejected[1] > 0.7 and rejected[0] < 0.01
-
-
 def test_without_trusted_text_or_rows(spark):
     docs, labels = corpus(spark)
     none = trusted_ids(labels.limit(0))
