@@ -181,3 +181,28 @@ def test_categories_are_told_apart(spark):
     assert model.transform(table).agg(apart).first()[0] < 0.5 * by_mean
     unseen = model.transform(spark.createDataFrame([(41, 3.0)], "x0 int, x1 double")).first().prediction
     assert level.min() - 200 < unseen < level.max() + 200
+
+
+def test_batches_larger_than_a_piece_take_one_step_on_their_mean_gradient():
+    rng = np.random.default_rng(4)
+    spec, rows = NetSpec.dense("", [3, 4, 1]), kernel.PIECE * 2 + 900
+    theta, columns = glorot_uniform(spec, 1).flat(), list(rng.normal(size=(4, rows)))
+    blocks = [[c[:3000] for c in columns], [c[3000:] for c in columns]]
+    adam, alone = kernel.AdamState(len(theta)), kernel.AdamState(len(theta))
+    gradient, batch = kernel.Gradient(spec, 3, kernel.PIECE), kernel.PIECE * 2 + 100
+    found, seen, _ = kernel.local_adam_pass(gradient, theta, adam, blocks, batch, np.full(4, 0.5), np.full(4, 2.0))
+    X, expected = (np.column_stack(columns) - 0.5) / 2, theta
+    for part in (X[:batch], X[batch:]):
+        expected = alone.step(expected, kernel.sse_gradient(spec, expected, part[:, :3], part[:, 3])[0] / len(part))
+    assert seen == rows and adam.t == 2
+    np.testing.assert_allclose(found, expected, rtol=1e-9)
+
+
+def test_packed_rows_take_the_bytes_their_values_need(spark):
+    columns = ["double(id % 60) as x0", "double(2000 + id % 30) as x1", "double(1700000000 + id) as x2", "id / 7 as y", "id % 2 as shard"]
+    packed = training.pack_blocks(spark.range(0, 5000, 1, 1).selectExpr(*columns).sort("shard")).toArrow()
+    assert sum(map(len, packed["block"].to_pylist())) < 5000 * 16
+    blocks = [c for _, c in training._unpack(packed.to_batches())]
+    ids = np.concatenate([c[2] for c in blocks]).astype(np.float64) - 1_700_000_000
+    assert sorted(ids) == list(range(5000))
+    assert np.array_equal(np.concatenate([c[3] for c in blocks]), ids / 7)
