@@ -206,3 +206,12 @@ def test_packed_rows_take_the_bytes_their_values_need(spark):
     ids = np.concatenate([c[2] for c in blocks]).astype(np.float64) - 1_700_000_000
     assert sorted(ids) == list(range(5000))
     assert np.array_equal(np.concatenate([c[3] for c in blocks]), ids / 7)
+
+
+def test_long_vectors_are_added_up_before_they_reach_the_driver(spark, monkeypatch):
+    rows = spark.range(0, 5000, 1, 25).selectExpr("double(id * 6) as x0", "double(id) as y", "0L as shard")
+    sent, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda self: sent.append(to_arrow(self)) or sent[-1])
+    counts, labels = training.category_totals(training.pack_blocks(rows), 25, 30_000)
+    assert np.array_equal(np.flatnonzero(counts), np.arange(5000) * 6) and np.array_equal(labels[::6], np.arange(5000))
+    assert sum(len(x) for table in sent for x in table["sums"].to_pylist()) == 60_000
