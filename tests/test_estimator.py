@@ -198,6 +198,34 @@ def test_batches_larger_than_a_piece_take_one_step_on_their_mean_gradient():
     np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
+def test_columns_are_converted_for_many_small_batches_at_once():
+    class Column(list):
+        read = 0
+
+        def __getitem__(self, rows):
+            Column.read += 1
+            return np.array(super().__getitem__(rows))
+
+    spec, rng = NetSpec.dense("", [3, 4, 1]), np.random.default_rng(6)
+    theta, values = glorot_uniform(spec, 1).flat(), rng.normal(size=(4, 10_000))
+    blocks = [[Column(c[a : a + 5000]) for c in values] for a in (0, 5000)]
+    adam, alone = kernel.AdamState(len(theta)), kernel.AdamState(len(theta))
+    found, seen, _ = kernel.local_adam_pass(kernel.Gradient(spec, 3, 60), theta, adam, blocks, 60, np.zeros(4), np.ones(4))
+    for a in range(0, 10_000, 60):
+        part = values[:, a : a + 60]
+        theta = alone.step(theta, kernel.sse_gradient(spec, theta, part[:3].T, part[3])[0] / part.shape[1])
+    assert seen == 10_000 and adam.t == 167 and Column.read <= 4 * 4
+    np.testing.assert_allclose(found, theta, rtol=1e-9)
+
+
+def test_one_number_sorts_rows_by_shard_and_order(spark):
+    for shards in (1, 7, 4000):
+        rows = spark.range(20_000).select(F.xxhash64("id").alias("order")).withColumn("shard", F.pmod("order", F.lit(shards)))
+        table = rows.withColumn("place", training.place(F.col("shard"), F.col("order"), shards)).toPandas()
+        assert table["place"].is_unique and table["place"].min() >= 0
+        assert table.sort_values("place").index.equals(table.sort_values(["shard", "order"]).index)
+
+
 def test_packed_rows_take_the_bytes_their_values_need(spark):
     columns = ["double(id % 60) as x0", "double(2000 + id % 30) as x1", "double(1700000000 + id) as x2", "id / 7 as y", "id % 2 as shard"]
     packed = training.pack_blocks(spark.range(0, 5000, 1, 1).selectExpr(*columns).sort("shard")).toArrow()
