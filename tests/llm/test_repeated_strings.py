@@ -1,5 +1,6 @@
 """Removal of repeated strings against a brute-force version."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -48,5 +49,17 @@ def test_repeats_reach_beyond_neighbours():
         assert {i: reach(x) for i, x in got.items()} == {i: reach(x) for i, x in pairs.items()}
 
 
+def test_report_has_the_text_that_is_left(spark, tmp_path):
+    # Made-up texts: the repeated string begins inside the two bytes of a character.
+    shared = "\u00a9" + "abcdefg " * 60
+    docs = documents(spark, ["first " + shared, "other \u00e9" + shared[1:], "alone", None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = {i: kept for i, (_, _, _, kept) in expected([(r.doc_id, r.text) for r in docs.collect()], 400).items()}
+    rows = repeated_strings.repeated_string_report(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: kept.decode(errors="replace") for i, kept in want.items()}
+    assert {r.doc_id: r.kept_sha256 for r in rows} == {i: hashlib.sha256(kept).hexdigest() for i, kept in want.items()}
+    assert any("\ufffd" in r.text for r in rows)
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, ["a"]).limit(0)).count() == 0
