@@ -243,3 +243,18 @@ def test_long_vectors_are_added_up_before_they_reach_the_driver(spark, monkeypat
     counts, labels = training.category_totals(training.pack_blocks(rows), 25, 30_000)
     assert np.array_equal(np.flatnonzero(counts), np.arange(5000) * 6) and np.array_equal(labels[::6], np.arange(5000))
     assert sum(len(x) for table in sent for x in table["sums"].to_pylist()) == 60_000
+
+
+def test_equal_places_are_settled_by_order_and_values(spark):
+    # Made-up rows: four to a place, across the borders of small batches.
+    rows = spark.range(0, 40, 1, 1).selectExpr(
+        "double(id * 7 % 4) AS x0", "double(id % 3) AS y", "0L AS shard", "id div 4 AS place", "id div 2 * 5 % 7 AS _order"
+    )
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        blocks = training.pack_blocks(rows).toArrow().to_batches()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    packed = np.concatenate([np.stack(columns, axis=1) for _, columns in training._unpack(blocks)])
+    expected = [[r.x0, r.y] for r in sorted(rows.collect(), key=lambda r: (r.place, r._order, r.x0, r.y))]
+    assert packed.tolist() == expected
