@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from parkcast.nn import training
 from parkcast.nn.estimator import MLPRegressionModel
 from parkcast.plans import networks
 from tests.support import data_root
@@ -129,3 +130,10 @@ def test_holdout_fit_records_split_counts(spark, folder, tmp_path):
     clean = networks._clean_model_rows(spark, folder)
     assert counts["train"] + counts["test"] == clean.count()
     assert counts["test"] == clean.filter(networks.is_test("reading_id")).count()
+
+
+def test_compared_networks_share_the_packed_rows(spark, folder, monkeypatch):
+    packed, pack = [], training.pack_blocks
+    monkeypatch.setattr(training, "pack_blocks", lambda rows: packed.append(rows) or pack(rows))
+    assert networks.two_input_net_comparison(spark, folder).count() == 4
+    assert len(packed) == 1
