@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parkcast.nn import kernel, training
+from parkcast.nn import estimator, kernel, training
 from parkcast.nn.estimator import MLPRegressor
 from parkcast.nn.network import InvalidWeightsError, NetSpec, glorot_uniform
 
@@ -258,3 +258,15 @@ def test_equal_places_are_settled_by_order_and_values(spark):
     packed = np.concatenate([np.stack(columns, axis=1) for _, columns in training._unpack(blocks)])
     expected = [[r.x0, r.y] for r in sorted(rows.collect(), key=lambda r: (r.place, r._order, r.x0, r.y))]
     assert packed.tolist() == expected
+
+
+def test_tasks_of_an_epoch_take_several_shards(spark):
+    cores = spark.sparkContext.defaultParallelism
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 100 * cores)
+    try:
+        assert [estimator._tasks_for(spark, shards) for shards in (1, 2 * cores, 50 * cores, 200 * cores)] == [1, 2 * cores, 3 * cores, 10 * cores]
+        spark.conf.set("spark.sql.shuffle.partitions", 2)
+        assert estimator._tasks_for(spark, 50 * cores) == 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
